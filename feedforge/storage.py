@@ -27,9 +27,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+# Bumped whenever a job's state layout changes, so new code never merges
+# into state written in an older layout.
+STATE_FORMAT = 2
+
+
 def state_dir(spark: SparkSession, job: str, inputs: str) -> str:
     """Folder for ``job``'s state over the input folder ``inputs``: state of
     different inputs never mixes."""
     tag = re.sub(r"[^A-Za-z0-9]+", "-", os.path.basename(os.path.normpath(inputs))).strip("-")
     digest = hashlib.sha1(os.path.abspath(inputs).encode()).hexdigest()[:10]
-    return os.path.join(shared_root(spark), "feedforge-state", f"{tag}-{digest}", job)
+    return os.path.join(shared_root(spark), "feedforge-state", f"{tag}-{digest}", f"{job}-f{STATE_FORMAT}")
