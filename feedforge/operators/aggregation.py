@@ -26,7 +26,8 @@ def last_by_order(value: str, order_cols) -> F.Column:
 
 def pivot_last(entries: DataFrame, keys, kind: str, value: str, order_cols, kinds) -> DataFrame:
     """Turn (kind, value) entries into one column per kind, the last entry
-    of a kind in ``order_cols`` order winning (not summed)."""
-    order = F.struct(*[F.col(c) for c in order_cols])
+    of a kind in ``order_cols`` order winning (not summed).  Entries tied in
+    that order are decided by the greater value, so the result is stable."""
+    order = F.struct(*[F.col(c) for c in order_cols], F.col(value))
     aggs = [F.max_by(F.col(value), F.when(F.col(kind) == k, order)).alias(k) for k in kinds]
     return entries.groupBy(*keys).agg(*aggs)
