@@ -4,8 +4,8 @@ Rows are read with a file stream source and processed in ``foreachBatch``:
 statuses normalized, counts completed, rows of unknown sources set aside,
 repeats within the batch reduced to the first-landed row, then appended to
 the output table unless an earlier batch already wrote that key.  The output
-is partitioned by source and fetch day; the key check joins on those
-partition columns, so it reads only the partitions the batch touches.
+is partitioned by source; within it files are sorted by fetch day, so the
+key check reads only the files whose days the batch can touch.
 
 Replaying a batch after a failure writes nothing twice (the key check), and
 dropped rows are written per batch with overwrite, so the result does not
@@ -62,9 +62,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sources:
     kept, dropped = clean_batch(batch, sources)
     table = os.path.join(out_dir, "readings")
     if _exists(spark, table):
-        existing = spark.read.parquet(table).select("source_id", "fetch_day", *KEY)
-        kept = kept.join(existing, ["source_id", "fetch_day", *KEY], "left_anti")
-    kept.write.mode("append").partitionBy("source_id", "fetch_day").parquet(table)
+        # Keys can only repeat within the same fetch, and fetches land in
+        # time order: files holding only days before this batch's first fetch
+        # day are skipped by the Parquet statistics of the pushed filter.
+        first_day = kept.agg(F.min("fetch_day")).first()[0]
+        if first_day is not None:
+            existing = (spark.read.parquet(table).filter(F.col("fetch_day") >= F.lit(first_day))
+                        .select("source_id", "fetch_day", *KEY))
+            kept = kept.join(existing, ["source_id", "fetch_day", *KEY], "left_anti")
+    (kept.repartition("source_id", "fetch_day").sortWithinPartitions("fetch_day")
+     .write.mode("append").partitionBy("source_id").parquet(table))
     (dropped.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(os.path.join(dropped_dir, f"batch_id={batch_id}")))
 
