@@ -127,13 +127,12 @@ GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE o.capacity <> c.catalog_capacity)
 def occupancy_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lot, free counts in fetch order with the change from the previous
     fetch.  A fetch reporting a lot twice is left out for that lot."""
-    occ = distinct_readings(spark, tables_dir).select(
-        "source_id", "lot_id", "payload_id", "fetched_at", "num_free",
-        F.floor(F.unix_seconds(F.col("fetched_at")) / 3600).alias("__hour"))
-    once = (occ.groupBy("source_id", "lot_id", "__hour", "payload_id")
-            .agg(F.count(F.lit(1)).alias("__n"), F.first("fetched_at").alias("fetched_at"),
-                 F.first("num_free").alias("num_free"))
-            .filter(F.col("__n") == 1).drop("__n"))
+    occ = distinct_readings(spark, tables_dir)
+    once = (occ.groupBy("source_id", "lot_id", "payload_id")
+            .agg(F.count(F.lit(1)).alias("__n"), F.min("fetched_at").alias("fetched_at"),
+                 F.min("num_free").alias("num_free"))
+            .filter(F.col("__n") == 1).drop("__n")
+            .withColumn("__hour", F.floor(F.unix_seconds(F.col("fetched_at")) / 3600)))
     with_prev = previous_in_order(once, ["source_id", "lot_id"], ["fetched_at", "payload_id"],
                                   "num_free", "__hour", out="prev_free")
     return with_prev.select("source_id", "lot_id", "payload_id", "fetched_at", "num_free", "prev_free",
