@@ -14,13 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unicode-aware white space (includes the non-breaking space) at either end.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character Python counts as white space (the non-breaking space
+# included), derived from the rule rather than listed.
+UNICODE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 
 def utrim(col: Column) -> Column:
-    """Trim Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Trim Unicode white space from both ends, as ``str.strip()`` does;
+    null stays null."""
+    return F.btrim(col, F.lit(UNICODE_SPACE))
 
 
 def nullif_empty(col: Column) -> Column:

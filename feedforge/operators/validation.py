@@ -94,3 +94,32 @@ def validate_realtime(df: DataFrame, count_columns) -> DataFrame:
                                     .otherwise(F.lit("UNKNOWN")),
         "errors": collect_errors(*checks),
     })
+
+
+# --------------------------------------------------------------- sites
+
+SITE_TEXT_LIMITS = {"uid": 256, "name": 256, "operator_name": 256, "fee_description": 256, "address": 512,
+                    "opening_hours": 512, "public_url": 4096, "description": 4096}
+
+
+def validate_sites(df: DataFrame, count_columns=()) -> DataFrame:
+    """Static site checks: uid, name, update time and both coordinates are
+    required; texts within their lengths; type in the vocabulary; counts at
+    least 0; latitude within +-90, longitude within +-180 and not (0, 0).
+    Fills ``has_realtime_data`` with false."""
+    checks = [check(F.col("uid").isNull() | (F.length("uid") < 1), "uid", "required"),
+              check(F.col("name").isNull() | (F.length("name") < 1), "name", "required"),
+              check(F.col("static_data_updated_at").isNull(), "static_data_updated_at", "required"),
+              check(F.col("lat").isNull(), "lat", "required"),
+              check(F.col("lon").isNull(), "lon", "required")]
+    checks += [check(F.length(F.col(c)) > n, c, "too_long") for c, n in SITE_TEXT_LIMITS.items() if c in df.columns]
+    checks += [check(~F.col("type").isin(*vocab.SITE_TYPES), "type", "unknown_type"),
+               check(~F.col("lat").between(-90, 90), "lat", "out_of_range"),
+               check(~F.col("lon").between(-180, 180), "lon", "out_of_range"),
+               check((F.col("lat") == 0) & (F.col("lon") == 0), "lat", "null_island")]
+    checks += [check(F.col(c) < 0, c, "negative") for c in count_columns]
+    return df.withColumns({
+        "has_realtime_data": F.coalesce(F.col("has_realtime_data"), F.lit(False))
+        if "has_realtime_data" in df.columns else F.lit(False),
+        "errors": collect_errors(*checks),
+    })

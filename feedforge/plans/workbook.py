@@ -162,3 +162,120 @@ SELECT payload_id, uid, row_num, name, capacity FROM (
          row_number() OVER (PARTITION BY payload_id, trim(uid) ORDER BY row_num) AS rk
   FROM sheet_rows) WHERE rk = 1
 """
+
+
+# ------------------------------------------------------------ site conversion
+
+SITE_COUNT_COLUMNS = ("capacity", "capacity_disabled", "capacity_woman", "capacity_family", "capacity_charging")
+
+
+def _workbook_time(col):
+    """ISO (with or without Z) or dd.MM.yyyy dates of hand-filled sheets, as UTC."""
+    from feedforge.functions.text import utrim as _t
+
+    t = _t(col)
+    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"),
+                 F.try_to_timestamp(F.regexp_replace(F.regexp_replace(t, "Z$", ""), r"\.\d+$", ""),
+                                    F.lit("yyyy-MM-dd'T'HH:mm:ss")))
+    dotted = F.when(t.rlike(r"^\d{1,2}\.\d{1,2}\.\d{4}$"),
+                    F.try_make_timestamp(F.regexp_extract(t, r"\.(\d{4})$", 1).cast("int"),
+                                         F.regexp_extract(t, r"^\d{1,2}\.(\d{1,2})\.", 1).cast("int"),
+                                         F.regexp_extract(t, r"^(\d{1,2})\.", 1).cast("int"),
+                                         F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+    # try_to_timestamp reads in the session zone; shift it to UTC explicitly.
+    iso_utc = F.to_utc_timestamp(iso, F.current_timezone())
+    return F.coalesce(iso_utc, dotted)
+
+
+def workbook_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook rows typed as static sites (before validation).
+
+    Cells follow the standard workbook, whose ``Breitengrad`` column holds
+    longitudes and ``Längengrad`` latitudes; the columns are read that way.
+    A row without an update date takes its workbook's latest date.
+    """
+    from pyspark.sql import Window
+
+    from feedforge.functions.geo import rounded_decimal
+    from feedforge.functions.numbers import parse_decimal
+    from feedforge.functions.text import missing_token
+    from feedforge.operators.cleaning import opening_hours
+
+    rows = read_table(spark, tables_dir, "sheet_rows")
+    fee, fee_bad = sheet_boolean(F.col("has_fee"))
+    sup, sup_bad = sheet_boolean(F.col("is_supervised"))
+    stay, stay_bad = sheet_duration(F.col("max_stay"))
+    uid_num = sheet_integer_id(F.col("uid"))
+    updated = _workbook_time(F.col("updated_at"))
+    sites = rows.select(
+        "payload_id", "source_id", "row_num",
+        F.coalesce(uid_num.cast("string"), missing_token(F.col("uid"))).alias("uid"),
+        missing_token(F.col("name")).alias("name"),
+        missing_token(F.col("operator_name")).alias("operator_name"),
+        site_type(F.col("type_text")).alias("type"),
+        missing_token(F.col("address")).alias("address"),
+        missing_token(F.col("public_url")).alias("public_url"),
+        missing_token(F.col("description")).alias("description"),
+        rounded_decimal(parse_decimal(F.col("laengengrad"))).alias("lat"),
+        rounded_decimal(parse_decimal(F.col("breitengrad"))).alias("lon"),
+        *[parse_int(F.col(c)).alias(c) for c in SITE_COUNT_COLUMNS],
+        fee.alias("has_fee"), missing_token(F.col("fee_description")).alias("fee_description"),
+        sup.alias("is_supervised"), stay.alias("max_stay"),
+        height_cm(F.col("max_height")).alias("max_height"),
+        opening_hours(F.col("open_24_7")).alias("opening_hours"),
+        updated.alias("__updated"),
+        (fee_bad | sup_bad | stay_bad).alias("__bad_cells"))
+    latest = F.max("__updated").over(Window.partitionBy("payload_id"))
+    return sites.withColumn("static_data_updated_at", F.coalesce(F.col("__updated"), latest)).drop("__updated")
+
+
+def checked_workbook_sites(spark: SparkSession, tables_dir: str):
+    """(accepted sites, rejects with uid, field and reason)."""
+    from feedforge.operators.validation import check, collect_errors, quarantine, validate_sites as v3
+
+    sites = v3(workbook_sites(spark, tables_dir), SITE_COUNT_COLUMNS)
+    sites = sites.withColumn("errors", F.concat(
+        F.col("errors"), collect_errors(check(F.col("__bad_cells"), "cells", "unreadable_value")))).drop(
+        "__bad_cells")
+    return quarantine(sites, keys=("payload_id", "source_id", "row_num", "uid"))
+
+
+def convert_workbook_sites(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Validated static sites from pushed standard workbooks; failing rows
+    are set aside with field and reason (written to ``rejects_dir``)."""
+    accepted, rejects = checked_workbook_sites(spark, tables_dir)
+    if rejects_dir:
+        rejects.write.mode("overwrite").parquet(rejects_dir)
+    return accepted
+
+
+def validate_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each workbook site with its first failed check (null when valid)."""
+    from feedforge.operators.validation import first_error_code, validate_sites as v3
+
+    sites = v3(workbook_sites(spark, tables_dir), SITE_COUNT_COLUMNS)
+    return sites.select("payload_id", "row_num", "uid", "name", "type", "lat", "lon", "has_realtime_data",
+                        F.get(F.col("errors"), 0).getField("field").alias("error_field"),
+                        first_error_code(F.col("errors")).alias("error"))
+
+
+def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per workbook import: source details and the number of rejected static
+    records; realtime records are not part of a workbook import, so their
+    count is null.  An import whose every row failed is FAILED."""
+    from feedforge.operators.joins import small_side
+
+    _, rejects = checked_workbook_sites(spark, tables_dir)
+    rows = read_table(spark, tables_dir, "sheet_rows", ["payload_id", "source_id", "row_num"])
+    per = rows.groupBy("payload_id", "source_id").agg(F.count_distinct("row_num").alias("__rows"))
+    bad = rejects.groupBy("payload_id").agg(F.count_distinct("row_num").alias("static_error_count"))
+    feeds = small_side(read_table(spark, tables_dir, "feeds", ["source_id", "name", "public_url",
+                                                               "attribution_license", "attribution_contributor",
+                                                               "attribution_url"]))
+    out = per.join(bad, "payload_id", "left").join(feeds, "source_id", "left")
+    errors = F.coalesce(F.col("static_error_count"), F.lit(0)).cast("bigint")
+    return out.select(
+        "payload_id", "source_id", "name",
+        F.when(errors >= F.col("__rows"), "FAILED").otherwise("ACTIVE").alias("status"),
+        "public_url", "attribution_license", "attribution_contributor", "attribution_url",
+        errors.alias("static_error_count"), F.lit(None).cast("bigint").alias("realtime_error_count"))
