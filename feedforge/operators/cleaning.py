@@ -144,3 +144,47 @@ def sum_parsed(cols) -> tuple[Column, Column]:
     n = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parsed), F.lit(0))
     total = F.when(n > 0, sum((F.coalesce(p, F.lit(0)) for p in parsed), F.lit(0).cast("bigint")))
     return total, n.cast("int")
+
+
+# ---------------------------------------------------------------- names and addresses
+
+# Leading words that name a lot's type, longest first so "Parkhaus" wins over "Park".
+TYPE_WORDS = ("Wanderparkplatz", "Am Straßenrand", "Multistorey", "Tiefgarage", "Parkgarage", "Parkplatz",
+              "Parkhaus", "Parkdeck", "Stellplatz", "Garage", "P+R", "PH", "TG")
+# Abbreviations spelled out after the type word is split off.
+NAME_REPLACEMENTS = (("PH", "Parkhaus"), ("TG", "Tiefgarage"))
+
+
+def normalize_names(col: Column, type_words=TYPE_WORDS, suffixes=(r"(\s+und Erweiterung)+",),
+                    replacements=NAME_REPLACEMENTS):
+    """(clean name, type word, base name) of a lot name.
+
+    White space is collapsed and trimmed; repeated suffixes are cut; a
+    leading type word (or one in trailing parentheses, ``Rathaus (PH)``) is
+    split off and abbreviations spelled out.
+    """
+    clean = F.regexp_replace(utrim(col), r"\s+", " ")
+    for suffix in suffixes:
+        clean = F.regexp_replace(clean, suffix + r"(?=\s+\S+$|$)", "")
+    alt = "|".join(w.replace("+", r"\+") for w in type_words)
+    lead = F.regexp_extract(clean, rf"(?i)^({alt})\s+", 1)
+    trail = F.regexp_extract(clean, rf"(?i)\s*\(({alt})\)", 1)
+    word = F.when(lead != "", lead).when(trail != "", trail)
+    base = F.when(lead != "", F.regexp_replace(clean, rf"(?i)^({alt})\s+", "")).otherwise(
+        F.regexp_replace(clean, rf"(?i)\s*\(({alt})\)", ""))
+    spelled = {w.upper(): w for w in type_words}
+    spelled.update({short.upper(): full for short, full in replacements})
+    canonical = map_values(F.upper(word), spelled)
+    return clean, canonical, base
+
+
+def normalize_address(parts, prefixes=("Adresse:", "Anschrift:")) -> Column:
+    """An address from parts with fallbacks: the first non-empty part wins;
+    URL-encoded text is decoded, known prefixes removed and line breaks
+    joined with ", "."""
+    first = F.coalesce(*[F.when(utrim(p) != "", utrim(p)) for p in parts])
+    decoded = F.when(first.rlike(r"%[0-9A-Fa-f]{2}"), F.coalesce(F.try_url_decode(first), first)).otherwise(first)
+    for prefix in prefixes:
+        decoded = F.regexp_replace(decoded, "^" + prefix.replace("+", r"\+") + r"\s*", "")
+    joined = F.regexp_replace(decoded, r"\s*(\r?\n)+\s*", ", ")
+    return F.when(joined != "", F.regexp_replace(joined, r"[ \t]+", " "))

@@ -70,3 +70,48 @@ def lookup_required(df: DataFrame, dim: DataFrame, left_keys, right_keys) -> Dat
     marked = dim.withColumn("__hit", F.lit(True))
     out = df.join(marked, cond, "left")
     return out.withColumn("matched", F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
+
+
+def choose_catalog(stored: DataFrame, extracted: DataFrame, key: str = "source_id") -> DataFrame:
+    """Per source, the stored catalog when it has rows, else the extracted one."""
+    covered = stored.select(key).distinct()
+    return stored.unionByName(extracted.join(covered, key, "left_anti"), allowMissingColumns=True)
+
+
+def suppress_covered(df: DataFrame, covered: DataFrame, keys) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` a preferred source does not also supply."""
+    return df.join(covered.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def overlay_attributes(layers, keys, fields, defaults: dict | None = None) -> DataFrame:
+    """Layer attribute tables, later layers winning, over ``defaults``.
+
+    A layer supplies a field when it has a row for the key and a column for
+    the field; a supplied field wins even when its value is null (no
+    ``coalesce``).  Rows come from the last layer (the listing).  Each layer
+    must be unique on ``keys``.
+    """
+    keys = list(keys)
+    defaults = defaults or {}
+    *lower, top = layers
+    out = top.select(*keys, *[F.col(f).alias(f"__top_{f}") for f in fields if f in top.columns])
+    order = []
+    for i, layer in enumerate(reversed(lower)):
+        supplied = [f for f in fields if f in layer.columns]
+        tagged = layer.select(*keys, F.lit(True).alias(f"__p{i}"),
+                              *[F.col(f).alias(f"__l{i}_{f}") for f in supplied])
+        out = out.join(tagged, keys, "left")
+        order.append((i, supplied))
+    cols = []
+    for f in fields:
+        if f in top.columns:
+            cols.append(F.col(f"__top_{f}").alias(f))
+            continue
+        expr = None
+        for i, supplied in order:
+            if f in supplied:
+                cond, val = F.col(f"__p{i}").isNotNull(), F.col(f"__l{i}_{f}")
+                expr = F.when(cond, val) if expr is None else expr.when(cond, val)
+        default = F.lit(defaults.get(f))
+        cols.append((default if expr is None else expr.otherwise(default)).alias(f))
+    return out.select(*keys, *cols)

@@ -148,3 +148,56 @@ SELECT 'catalog', source_id, lot_id, count(*) FROM lot_catalog GROUP BY source_i
 UNION ALL
 SELECT 'reading', payload_id, lot_id, count(*) FROM (SELECT DISTINCT * FROM occupancy) GROUP BY payload_id, lot_id HAVING count(*) >= 2
 """
+
+
+# ------------------------------------------------------------ record filters and sub-lot merge
+
+# Record filters: name and the condition under which a reading is dropped.
+DEFAULT_RECORD_RULES = {
+    "unnamed": lambda: F.col("lot_id").isNull() | (F.trim(F.col("lot_id")) == ""),
+    "placeholder": lambda: F.lower(F.col("lot_id")).rlike("unbekannt|unknown|placeholder"),
+    "unfinished": lambda: F.col("num_free").isNull() & F.col("num_occupied").isNull()
+    & F.col("capacity").isNull() & F.col("status").isNull(),
+    "not_live": lambda: F.lower(F.trim(F.col("status"))).isin("offline", "nodata")
+    & F.col("num_free").isNull() & F.col("num_occupied").isNull(),
+}
+
+
+def filter_records(spark: SparkSession, tables_dir: str, rules_by_source: dict | None = None,
+                   dropped_dir: str | None = None) -> DataFrame:
+    """Readings left after dropping unnamed, unfinished, non-live and
+    placeholder records.  ``rules_by_source`` maps a source to the rule names
+    it uses; other sources use all default rules.  Dropped rows carry the
+    first rule that removed them."""
+    occ = read_table(spark, tables_dir, "occupancy")
+    rules_by_source = rules_by_source or {}
+    reason = None
+    for name, rule in DEFAULT_RECORD_RULES.items():
+        applies = F.lit(True)
+        listed = [s for s, names in rules_by_source.items() if name not in names]
+        if listed:
+            applies = ~F.col("source_id").isin(listed)
+        cond = applies & F.coalesce(rule(), F.lit(False))
+        reason = F.when(cond, name) if reason is None else reason.when(cond, name)
+    marked = occ.withColumn("__drop", reason)
+    if dropped_dir:
+        marked.filter(F.col("__drop").isNotNull()).withColumnRenamed("__drop", "reason").write.mode(
+            "overwrite").parquet(dropped_dir)
+    return marked.filter(F.col("__drop").isNull()).drop("__drop")
+
+
+def merge_sublots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counter sub-lots merged into lots by a code map (the alias table maps
+    a sub-lot code to its lot): capacity and occupied are summed, free is
+    recomputed and the first sub-lot's time text is kept.  Unmapped codes
+    are not part of the result."""
+    occ = read_table(spark, tables_dir, "occupancy").dropDuplicates()
+    codes = small_side(read_table(spark, tables_dir, "lot_aliases").groupBy("source_id", "old_id")
+                       .agg(F.min("new_id").alias("new_id")))
+    mapped = occ.join(codes, (occ.source_id == codes.source_id) & (occ.lot_id == codes.old_id)).drop(
+        codes.source_id)
+    merged = mapped.groupBy("payload_id", "source_id", F.col("new_id").alias("lot_id")).agg(
+        F.sum("capacity").alias("capacity"), F.sum("num_occupied").alias("num_occupied"),
+        F.min_by("observed_text", "pos").alias("observed_text"), F.min("fetched_at").alias("fetched_at"),
+        F.count(F.lit(1)).alias("n_sublots"))
+    return merged.withColumn("num_free", F.col("capacity") - F.col("num_occupied"))
