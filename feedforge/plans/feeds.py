@@ -344,7 +344,7 @@ def extract_html_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     class and first link."""
     from feedforge.sources.html import html_table_rows
 
-    return html_table_rows(fetches_of(spark, tables_dir, "html"))
+    return html_table_rows(fetches_of(spark, tables_dir, "html")).drop("links")
 
 
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
