@@ -75,14 +75,6 @@ _RFC822 = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d{1,2}) (" + "|".join(_MONTHS)
            + r") (\d{4}) (\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$")
 
 
-def _grp(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _num(text: Column, pattern: str, idx: int) -> Column:
-    return _grp(text, pattern, idx).try_cast("int")
-
-
 def _wall(y, mo, d, h, mi, s) -> Column:
     """Wall-clock fields as epoch seconds read in UTC; null for impossible dates."""
     return F.unix_seconds(F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
@@ -97,41 +89,38 @@ def with_parsed_time(df: DataFrame, text: str, tz: str, out: str) -> DataFrame:
     An offset in the text wins; otherwise the time is local to the zone in
     column ``tz``, which must be a known zone name.
 
-    The work is split into three projections (wall clock, zone offsets,
-    instant) so that each stays small enough for whole-stage code generation.
+    The text is split once into its digit runs and each format reads its
+    fields by position, which keeps the generated code small.
     """
     t = F.col(text)
     month_map = F.create_map(*[x for i, m in enumerate(_MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    is_iso = t.rlike(_ISO)
-    iso_off = _grp(t, _ISO, 8)
-    wall = (F.when(is_iso, _wall(*[_num(t, _ISO, i) for i in range(1, 7)]))
-            .when(t.rlike(_SPACED), _wall(*[_num(t, _SPACED, i) for i in range(1, 7)]))
-            .when(t.rlike(_DOTTED), _wall(_num(t, _DOTTED, 3), _num(t, _DOTTED, 2),
-                                          _num(t, _DOTTED, 1), _num(t, _DOTTED, 4),
-                                          _num(t, _DOTTED, 5), F.lit(0)))
-            .when(t.rlike(_RFC822), _wall(_num(t, _RFC822, 3),
-                                          F.try_element_at(month_map, _grp(t, _RFC822, 2)),
-                                          _num(t, _RFC822, 1), _num(t, _RFC822, 4),
-                                          _num(t, _RFC822, 5), _num(t, _RFC822, 6))))
-    offset = (F.when(is_iso & (iso_off == "Z"), F.lit(0))
-              .when(is_iso & (iso_off != ""),
-                    F.when(_grp(t, _ISO, 9) == "-", -1).otherwise(1)
-                    * (_num(t, _ISO, 10) * 3600 + _num(t, _ISO, 11) * 60))
-              .when(t.rlike(_RFC822),
-                    F.when(_grp(t, _RFC822, 7) == "-", -1).otherwise(1)
-                    * (_num(t, _RFC822, 8) * 3600 + _num(t, _RFC822, 9) * 60)))
-    w, o, z = f"__{out}_wall", f"__{out}_off", f"__{out}_zone"
-    staged = df.withColumns({
-        w: wall,
-        o: offset,
-        z: F.when(known_zone(F.col(tz)), F.col(tz)),
-    })
+    kind = (F.when(t.rlike(_ISO), F.lit(1)).when(t.rlike(_SPACED), F.lit(2))
+            .when(t.rlike(_DOTTED), F.lit(3)).when(t.rlike(_RFC822), F.lit(4)))
+    w, o, z, k, d = (f"__{out}_{x}" for x in ("wall", "off", "zone", "kind", "digits"))
+    staged = df.withColumns({k: kind, d: F.split(F.regexp_replace(t, r"^\D+", ""), r"\D+")})
+
+    def n(i):
+        return F.get(F.col(d), i).try_cast("int")
+
+    kc = F.col(k)
+    iso_like = _wall(n(0), n(1), n(2), n(3), n(4), n(5))
+    dotted = _wall(n(2), n(1), n(0), n(3), n(4), F.lit(0))
+    rfc = _wall(n(1), F.try_element_at(month_map, F.regexp_extract(t, r" ([A-Z][a-z]{2}) ", 1)), n(0),
+                n(2), n(3), n(4))
+    wall = (F.when(kc.isin(1, 2), iso_like).when(kc == 3, dotted).when(kc == 4, rfc))
+    tail = F.regexp_extract(t, r"(Z|[+-]\d{2}:?\d{2})$", 1)
+    sign = F.when(F.substring(tail, 1, 1) == "-", -1).otherwise(1)
+    hhmm = F.regexp_replace(tail, r"[^0-9]", "")
+    offset = (F.when(kc.isin(1, 4) & (tail == "Z"), F.lit(0))
+              .when(kc.isin(1, 4) & (tail != ""),
+                    sign * (F.substring(hhmm, 1, 2).cast("int") * 3600 + F.substring(hhmm, 3, 2).cast("int") * 60)))
+    staged = staged.withColumns({w: wall, o: offset, z: F.when(known_zone(F.col(tz)), F.col(tz))})
     staged = staged.withColumn(
         out,
         F.when(F.col(z).isNotNull(),
                F.when(F.col(o).isNotNull(), F.col(w) - F.col(o))
                .otherwise(local_to_epoch(F.col(w), F.col(z)))))
-    return staged.drop(w, o, z)
+    return staged.drop(w, o, z, k, d)
 
 
 def utc_iso(ts: Column, suffix: str = "Z", micros: bool = True) -> Column:
