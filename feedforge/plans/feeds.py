@@ -14,10 +14,23 @@ from feedforge.sources.payloads import PAYLOAD_COLUMNS, scan_payloads
 from feedforge.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Parsing payloads costs far more CPU than reading them, so a scan with
+    fewer partitions than the cluster has cores (a few large files) is spread
+    over all cores; a scan that is already wide is left alone (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2, "payload_id")
+    return df
+
+
 def fetches_of(spark: SparkSession, tables_dir: str, kind: str | None) -> DataFrame:
-    """Payloads of one format (the filter reaches the Parquet scan)."""
+    """Payloads of one format (the filter reaches the Parquet scan), spread
+    over the cluster's cores for parsing."""
     df = read_table(spark, tables_dir, "fetches", PAYLOAD_COLUMNS)
-    return df if kind is None else df.filter(F.col("format") == kind)
+    if kind is not None:
+        df = df.filter(F.col("format") == kind)
+    return spread(df)
 
 
 def _write(df: DataFrame | None, path: str | None) -> None:
