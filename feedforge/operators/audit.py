@@ -107,11 +107,11 @@ def completeness_findings(pool: DataFrame, lots: DataFrame, failures: DataFrame)
     errs = failures.select("payload_id", "source_id", F.lit("errors").alias("path"),
                            F.lit(None).cast("int").alias("lot_index"), F.lit(0).alias("priority"),
                            F.col("reason").alias("code"))
-    attr = attribution_findings(pool.select("source_id", "attribution_license", "attribution_contributor",
-                                            "attribution_url"))
-    attr = (pool.select("payload_id", "source_id").join(attr, "source_id")
-            .select("payload_id", "source_id", "path", F.lit(None).cast("int").alias("lot_index"),
-                    "priority", F.lit("missing").alias("code")))
+    fields = ("attribution_license", "attribution_contributor", "attribution_url")
+    missing = F.array_compact(F.array(*[F.when(_attr_missing(c), F.lit(f"pool.{c}")) for c in fields]))
+    attr = pool.select("payload_id", "source_id", F.explode(missing).alias("path")).select(
+        "payload_id", "source_id", "path", F.lit(None).cast("int").alias("lot_index"), F.lit(3).alias("priority"),
+        F.lit("missing").alias("code"))
 
     def p(field):
         return F.concat(F.lit("lots."), F.col("lot_index").cast("string"), F.lit("." + field))

@@ -34,10 +34,9 @@ def audit_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     (priority 0), else the completeness findings, with path and priority."""
     pool, lots, failures = _snapshot_tables(spark, tables_dir)
     structural = structure_findings(pool, lots)
-    healthy_pool = pool.join(structural.select("payload_id"), "payload_id", "left_anti")
-    healthy_lots = lots.join(structural.select("payload_id"), "payload_id", "left_anti")
-    healthy_failures = failures.join(structural.select("payload_id"), "payload_id", "left_anti")
-    complete = completeness_findings(healthy_pool, healthy_lots, healthy_failures)
+    # A snapshot with a structural violation gets no completeness findings.
+    complete = completeness_findings(pool, lots, failures).join(
+        structural.select("payload_id"), "payload_id", "left_anti")
     return structural.unionByName(complete)
 
 
