@@ -361,3 +361,42 @@ def test_import_datex_status(spark, tables):
     got = [(g.payload_id, g.pos, g.id, g.num_free, g.num_occupied, g.lot_timestamp, g.status)
            for g in feeds.import_datex_status(spark, tables).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+# ---------------------------------------------------------------- CSV
+
+def test_import_csv_sites(spark, tables):
+    import csv
+    import io
+
+    required = ["id", "name", "kategorie", "y-koord", "x-koord", "strasse", "stellplaetze", "frei"]
+
+    def num(v):
+        v = (v or "").strip()
+        return float(v.replace(",", ".")) if re.fullmatch(r"[+-]?(\d+([.,]\d*)?|[.,]\d+)", v) else None
+
+    want = []
+    for r in payloads(tables, "csv"):
+        text = decoded(r["content"]).lstrip("﻿")
+        rows = [row for row in csv.reader(io.StringIO(text, newline=""), delimiter=";")
+                if any(c.strip() for c in row)]
+        if not rows:
+            continue
+        header = [h.strip() for h in rows[0]]
+        if any(h not in header for h in required):
+            continue
+        idx = {h: header.index(h) for h in required}
+        for pos, row in enumerate(rows[1:]):
+            def cell(h):
+                i = idx[h]
+                return row[i] if i < len(row) and row[i] != "" else None
+            kat = cell("kategorie")
+            street = cell("strasse")
+            want.append((r["payload_id"], pos, cell("id"), cell("name"),
+                         "garage" if kat is not None and kat.strip() == "Parkhaus" else None,
+                         num(cell("y-koord")), num(cell("x-koord")),
+                         None if street is None else re.sub(r"\r?\n", ", ", street),
+                         as_int(cell("stellplaetze")), as_int(cell("frei"))))
+    got = [(g.payload_id, g.pos, g.id, g.name, g.type, g.latitude, g.longitude, g.address, g.capacity, g.num_free)
+           for g in feeds.import_csv_sites(spark, tables).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
