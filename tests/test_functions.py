@@ -42,7 +42,7 @@ def _utc(df):
             for r in staged.select("s").collect()]
 
 
-def test_reference_date_cases(spark):
+def test_documented_date_cases(spark):
     rows = [("2000-01-01T00:00:00", "UTC"), ("2000-01-01X00:00:00", "UTC"), ("No Date", "UTC"),
             ("2000-01-01T00:00:00", "Europe/Berlin"), ("2000-01-01T00:00:00+0100", "UTC"),
             ("2000-01-01T00:00:00+0100", "US/Pacific")]
