@@ -36,7 +36,9 @@ def _too_long(col: Column, n: int) -> Column:
 
 def pool_violations(pool: DataFrame) -> DataFrame:
     """Structural violations of each source record, in schema order."""
-    p = lambda f: F.lit(f"pool.{f}")
+    def p(field: str) -> Column:
+        return F.lit(f"pool.{field}")
+
     checks = [
         _rule(F.col("source_id").isNull(), p("id"), "required", 1),
         _rule(~F.col("source_id").rlike(POOL_ID) | _too_long(F.col("source_id"), 64), p("id"), "pattern", 2),

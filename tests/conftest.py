@@ -1,3 +1,4 @@
+import importlib
 import os
 import sys
 import tempfile
@@ -6,7 +7,9 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from feedforge.session import build_session  # noqa: E402
+
+def build_session(*args, **kwargs):
+    return importlib.import_module("feedforge.session").build_session(*args, **kwargs)
 
 
 def data_root() -> str:
