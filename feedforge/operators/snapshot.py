@@ -42,7 +42,7 @@ def isolate_failures(readings: DataFrame, bad_sources: DataFrame, mode: str = "p
     ranked = readings.withColumn("__rank", F.row_number().over(w))
     repeat = F.min(F.when(F.col("__rank") == 2, F.col("pos"))).over(Window.partitionBy("payload_id"))
     marked = ranked.withColumn("__cut", repeat).drop("__rank")
-    marked = marked.join(F.broadcast(bad_sources.withColumn("__bad_source", F.lit(True))),
+    marked = marked.join(small_side(bad_sources.withColumn("__bad_source", F.lit(True))),
                          "source_id", "left")
     bad_source = F.coalesce(F.col("__bad_source"), F.lit(False))
     if mode == "payload":
