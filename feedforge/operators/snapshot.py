@@ -18,6 +18,7 @@ from feedforge.functions.text import nullif_empty
 from feedforge.functions.times import whole_seconds
 from feedforge.operators.cleaning import complete_counts, counts_conflict, normalize_status
 from feedforge.operators.joins import small_side
+from feedforge.storage import materialize
 
 CATALOG_FIELDS = ("name", "type", "address", "latitude", "longitude", "has_live_capacity")
 
@@ -31,12 +32,15 @@ class Snapshot(NamedTuple):
     failures: DataFrame   # payload_id, source_id, reason, cut_pos
 
 
-def isolate_failures(readings: DataFrame, bad_sources: DataFrame, mode: str = "prefix"):
+def isolate_failures(readings: DataFrame, bad_sources: DataFrame, mode: str = "prefix",
+                     shared: bool = False):
     """Confine fatal errors to their fetch.
 
     A fetch whose source is in ``bad_sources`` keeps no rows.  A fetch that
     reports one ID twice keeps, in ``prefix`` mode, the rows before the first
     repeat; in ``payload`` mode it keeps none.  Returns (kept, failures).
+    With ``shared`` the marked readings are computed once and materialized,
+    so the kept rows and the failures do not each recompute them.
     """
     w = Window.partitionBy("payload_id", "lot_id").orderBy("pos")
     ranked = readings.withColumn("__rank", F.row_number().over(w))
@@ -44,6 +48,8 @@ def isolate_failures(readings: DataFrame, bad_sources: DataFrame, mode: str = "p
     marked = ranked.withColumn("__cut", repeat).drop("__rank")
     marked = marked.join(small_side(bad_sources.withColumn("__bad_source", F.lit(True))),
                          "source_id", "left")
+    if shared:
+        marked = materialize(marked)
     bad_source = F.coalesce(F.col("__bad_source"), F.lit(False))
     if mode == "payload":
         keep = ~bad_source & F.col("__cut").isNull()
@@ -61,7 +67,7 @@ def isolate_failures(readings: DataFrame, bad_sources: DataFrame, mode: str = "p
 
 
 def build_snapshot(readings: DataFrame, lots: DataFrame, sources: DataFrame,
-                   mode: str = "prefix") -> Snapshot:
+                   mode: str = "prefix", shared: bool = False) -> Snapshot:
     """Snapshot lots for every fetch.
 
     ``readings``: at least payload_id, source_id, fetched_at, pos, lot_id,
@@ -80,7 +86,7 @@ def build_snapshot(readings: DataFrame, lots: DataFrame, sources: DataFrame,
 
     dup_catalog = (lots.groupBy("source_id", "lot_id").count().filter("count > 1")
                    .select("source_id").distinct())
-    kept, failures = isolate_failures(occ, dup_catalog, mode)
+    kept, failures = isolate_failures(occ, dup_catalog, mode, shared)
 
     kept = complete_counts(kept.withColumn("status", normalize_status(F.col("status"))))
     kept = kept.withColumn("counts_conflict",

@@ -11,17 +11,7 @@ from feedforge.functions.times import with_parsed_time
 from feedforge.operators.cleaning import normalize_status
 from feedforge.sources.json_feeds import keyed_records, parse_body, records_at, vget, vint
 from feedforge.sources.payloads import PAYLOAD_COLUMNS, scan_payloads
-from feedforge.sources.tables import read_table
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Parsing payloads costs far more CPU than reading them, so a scan with
-    fewer partitions than the cluster has cores (a few large files) is spread
-    over all cores; a scan that is already wide is left alone (no shuffle)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * 2, "payload_id")
-    return df
+from feedforge.sources.tables import read_table, spread
 
 
 def fetches_of(spark: SparkSession, tables_dir: str, kind: str | None) -> DataFrame:
@@ -30,7 +20,7 @@ def fetches_of(spark: SparkSession, tables_dir: str, kind: str | None) -> DataFr
     df = read_table(spark, tables_dir, "fetches", PAYLOAD_COLUMNS)
     if kind is not None:
         df = df.filter(F.col("format") == kind)
-    return spread(df)
+    return spread(df, "payload_id")
 
 
 def _write(df: DataFrame | None, path: str | None) -> None:

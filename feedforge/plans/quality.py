@@ -12,6 +12,7 @@ from feedforge.operators.export import KEEP_NULLS, write_partitioned_text
 from feedforge.operators.joins import small_side
 from feedforge.plans.snapshots import snapshot_run
 from feedforge.sources.tables import read_table
+from feedforge.storage import materialize
 
 POOL_FIELDS = ("source_id", "name", "public_url", "source_url", "timezone", "attribution_license",
                "attribution_url", "attribution_contributor")
@@ -19,11 +20,12 @@ POOL_FIELDS = ("source_id", "name", "public_url", "source_url", "timezone", "att
 
 def _snapshot_tables(spark: SparkSession, tables_dir: str):
     """(pool rows per fetch, snapshot lots with lot_index, failed fetches)."""
-    snap = snapshot_run(spark, tables_dir)
+    snap = snapshot_run(spark, tables_dir, shared=True)
     feeds = read_table(spark, tables_dir, "feeds", list(POOL_FIELDS)).withColumn(
         "timezone", F.coalesce(F.trim(F.col("timezone")), F.lit(DEFAULT_ZONE)))
-    lots = snap.lots.withColumn(
-        "lot_index", (F.row_number().over(Window.partitionBy("payload_id").orderBy("pos")) - 1).cast("int"))
+    # The lots feed several audits and documents: compute them once.
+    lots = materialize(snap.lots.withColumn(
+        "lot_index", (F.row_number().over(Window.partitionBy("payload_id").orderBy("pos")) - 1).cast("int")))
     fetch_ids = (read_table(spark, tables_dir, "occupancy", ["payload_id", "source_id"]).distinct())
     pool = fetch_ids.join(small_side(feeds), "source_id", "left")
     return pool, lots, snap.failures

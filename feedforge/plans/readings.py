@@ -11,7 +11,7 @@ from feedforge.operators.cleaning import mask_sentinels as mask
 from feedforge.operators.joins import remap_ids, small_side
 from feedforge.operators.validation import first_error_code, quarantine, validate_readings as check
 from feedforge.plans.realtime import realtime_status
-from feedforge.sources.tables import read_table
+from feedforge.sources.tables import read_table, spread
 
 
 def mask_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +87,8 @@ def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sources' own reading times to UTC whole seconds; ``bad`` marks texts
     that cannot be read (format, impossible date, unknown zone, a local time
     that does not exist or is ambiguous)."""
-    occ = read_table(spark, tables_dir, "occupancy", ["payload_id", "pos", "lot_id", "source_id",
-                                                      "observed_text"])
+    occ = spread(read_table(spark, tables_dir, "occupancy", ["payload_id", "pos", "lot_id", "source_id",
+                                                             "observed_text"]), "payload_id")
     zones = read_table(spark, tables_dir, "feeds", ["source_id", "timezone"]).select(
         "source_id", F.coalesce(utrim(F.col("timezone")), F.lit(DEFAULT_ZONE)).alias("__zone"))
     joined = occ.join(small_side(zones), "source_id", "left").withColumns({

@@ -15,12 +15,14 @@ SNAPSHOT_COLUMNS = ("payload_id", "pos", "source_id", "id", "timestamp", "status
                     "longitude", "has_live_capacity", "source_url", "in_catalog")
 
 
-def snapshot_run(spark: SparkSession, tables_dir: str) -> Snapshot:
+def snapshot_run(spark: SparkSession, tables_dir: str, shared: bool = False) -> Snapshot:
+    """The snapshot of every fetch; ``shared`` materializes the deduplicated
+    readings once, for jobs that read both the lots and the failures."""
     # Identical repeats are judged on every column, so read them all.
     readings = read_table(spark, tables_dir, "occupancy")
     lots = read_table(spark, tables_dir, "lot_catalog")
     sources = read_table(spark, tables_dir, "feeds")
-    return build_snapshot(readings, lots, sources)
+    return build_snapshot(readings, lots, sources, shared=shared)
 
 
 def write_snapshot(snap: Snapshot, out_dir: str) -> None:

@@ -41,3 +41,18 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     if columns:
         df = df.select(*columns)
     return df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread CPU-bound per-row work over all cores.
+
+    Parsing text costs far more than reading it, so a scan with fewer
+    partitions than the cluster has cores (a few large files or row groups)
+    is hash-partitioned by ``keys`` into twice as many partitions as cores;
+    a scan that is already wide, as on a cluster, is left alone (no shuffle).
+    The keys must not concentrate rows: a fetch (``payload_id``) is bounded.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2, *keys)
+    return df

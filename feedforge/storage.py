@@ -12,7 +12,7 @@ import hashlib
 import os
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _KEY = "spark.checkpoint.dir"
 
@@ -27,6 +27,20 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are written to the shared checkpoint folder (a reliable
+    checkpoint, which keeps the plan's partitioning), so a job that reads
+    them from several branches, or retries after losing an executor, does
+    not recompute the plan that produced them.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
+
+
 # Bumped whenever a job's state layout changes, so new code never merges
 # into state written in an older layout.
 STATE_FORMAT = 2
