@@ -33,14 +33,31 @@ def geojson_feature(id_col="id", lon="longitude", lat="latitude") -> Column:
 
 def geojson_collections(lots: DataFrame, group: str = "source_id") -> DataFrame:
     """One FeatureCollection document per ``group`` value, features sorted by
-    ID in binary order.  Columns: group, n_features, doc."""
-    grouped = lots.groupBy(group).agg(
-        F.array_sort(F.collect_list(geojson_feature())).alias("__features"),
-        F.count(F.lit(1)).alias("n_features"))
-    features = F.transform(F.col("__features"), lambda f: f.dropFields("__sort"))
-    doc = F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), features.alias("features")),
-                    KEEP_NULLS)
-    return grouped.select(group, "n_features", doc.alias("doc"))
+    ID in binary order.  Columns: group, n_features, doc.
+
+    Features are range-partitioned by (group, ID), so a group with very many
+    lots spans many tasks; each task renders and sorts its own run of
+    features into one chunk of text.  Only the concatenation of a group's
+    ready chunks, in ID order, happens once per group: the document itself is
+    the one value that has to be whole.
+    """
+    feature = geojson_feature()
+    rendered = lots.select(
+        F.col(group), F.col("id").alias("__id"),
+        F.to_json(feature.dropFields("__sort"), KEEP_NULLS).alias("__json"))
+    chunks = (rendered.repartitionByRange(F.col(group), F.col("__id"))
+              .groupBy(group, F.spark_partition_id().alias("__part"))
+              .agg(F.array_sort(F.collect_list(F.struct("__id", "__json"))).alias("__run"),
+                   F.count(F.lit(1)).alias("__n"))
+              .select(group, "__n",
+                      F.col("__run")[0]["__id"].alias("__first"),
+                      F.array_join(F.transform("__run", lambda f: f["__json"]), ",").alias("__text")))
+    docs = chunks.groupBy(group).agg(
+        F.array_sort(F.collect_list(F.struct("__first", "__text"))).alias("__chunks"),
+        F.sum("__n").alias("n_features"))
+    body = F.array_join(F.transform("__chunks", lambda c: c["__text"]), ",")
+    doc = F.concat(F.lit('{"type":"FeatureCollection","features":['), body, F.lit("]}"))
+    return docs.select(group, "n_features", doc.alias("doc"))
 
 
 def record_documents(df: DataFrame, exclude=(), time_columns=()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Generic operators on small hand-made tables."""
 
+from pyspark.sql import functions as F
 
 from feedforge.operators.joins import overlay_attributes, reconcile_catalog, remap_ids
 from feedforge.operators.ordered import dedupe_ordered, fold_cells, previous_in_order
@@ -56,3 +57,46 @@ def test_remap_one_hop_least_new_id(spark):
                                     "source_id string, old_id string, new_id string")
     got = sorted((r.source_id, r.lot_id, r.renamed) for r in remap_ids(df, aliases).collect())
     assert got == [("s", "keep", False), ("s", "mid", True), ("s", "new", True), ("t", "old", False)]
+
+
+def test_geojson_collections_chunked_equals_plain_document(spark):
+    """A source spread over many range partitions still yields one document
+    with every feature in binary ID order, as a plain JSON build does."""
+    import json
+
+    from feedforge.operators.export import geojson_collections
+
+    # Made-up lots: a large source, a one-lot source, null coordinates and
+    # IDs whose binary order differs from case-insensitive order.
+    rows = [("big", f"L{i:04d}", f"Lot {i}", None if i % 7 == 0 else 8.5 + i / 1000, 49.0, i)
+            for i in range(300)]
+    rows += [("big", "a-lower", "lower", 8.0, 49.0, 1), ("big", "Z", "upper", None, None, None),
+             ("one", "x", "only", 7.0, 48.0, 3)]
+    lots = spark.createDataFrame(rows, "source_id string, id string, name string, longitude double, "
+                                       "latitude double, capacity int").withColumns({
+        "type": F.lit("garage"), "public_url": F.lit(None).cast("string"),
+        "source_url": F.lit(None).cast("string"), "address": F.lit(None).cast("string"),
+        "has_live_capacity": F.lit(None).cast("boolean")})
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chunks = (lots.repartitionByRange("source_id", "id")
+                  .select(F.spark_partition_id().alias("p")).distinct().count())
+        got = {r.source_id: (r.n_features, json.loads(r.doc)) for r in geojson_collections(lots).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert chunks > 5
+
+    def feature(r):
+        _, lot_id, name, lon, lat, cap = r
+        geometry = {"type": "Point", "coordinates": [lon, lat]} if lon is not None and lat is not None else None
+        props = {"id": lot_id, "name": name, "type": "garage", "public_url": None, "source_url": None,
+                 "address": None, "capacity": cap, "has_live_capacity": None}
+        return {"type": "Feature", "properties": props, "geometry": geometry}
+
+    want = {}
+    for src in ("big", "one"):
+        mine = sorted((r for r in rows if r[0] == src), key=lambda r: r[1].encode())
+        want[src] = (len(mine), {"type": "FeatureCollection", "features": [feature(r) for r in mine]})
+    assert got == want
