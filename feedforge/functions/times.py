@@ -47,14 +47,21 @@ def zone_offset(seconds: Column, tz: Column) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(ts, tz)) - seconds
 
 
-def known_zone(tz: Column) -> Column:
-    return tz.isin(*KNOWN_ZONES)
+# The zone names as one SQL list: the IN predicate is built in a single call
+# and the optimizer turns it into a hash-set lookup.
+_ZONE_LIST = ", ".join(f"'{z}'" for z in KNOWN_ZONES)
+
+
+def known_zone(tz: str) -> Column:
+    """Whether column ``tz`` (a name) holds a known zone name."""
+    return F.expr(f"`{tz}` IN ({_ZONE_LIST})")
 
 
 def local_to_epoch(wall: Column, tz: Column) -> Column:
     """Epoch seconds of wall-clock ``wall`` (seconds, as if UTC) in zone ``tz``;
-    null when the wall time does not exist or is ambiguous in that zone."""
-    zone = F.when(known_zone(tz), tz).otherwise(F.lit("UTC"))
+    null when the wall time does not exist or is ambiguous in that zone.
+    ``tz`` must be a known zone name (see ``known_zone``) or null (UTC)."""
+    zone = F.coalesce(tz, F.lit("UTC"))
     before = zone_offset(wall - DAY, zone)
     after = zone_offset(wall + DAY, zone)
     cand_a = wall - before
@@ -114,7 +121,7 @@ def with_parsed_time(df: DataFrame, text: str, tz: str, out: str) -> DataFrame:
     offset = (F.when(kc.isin(1, 4) & (tail == "Z"), F.lit(0))
               .when(kc.isin(1, 4) & (tail != ""),
                     sign * (F.substring(hhmm, 1, 2).cast("int") * 3600 + F.substring(hhmm, 3, 2).cast("int") * 60)))
-    staged = staged.withColumns({w: wall, o: offset, z: F.when(known_zone(F.col(tz)), F.col(tz))})
+    staged = staged.withColumns({w: wall, o: offset, z: F.when(known_zone(tz), F.col(tz))})
     staged = staged.withColumn(
         out,
         F.when(F.col(z).isNotNull(),
