@@ -18,14 +18,17 @@ POOL_FIELDS = ("source_id", "name", "public_url", "source_url", "timezone", "att
                "attribution_url", "attribution_contributor")
 
 
-def _snapshot_tables(spark: SparkSession, tables_dir: str):
-    """(pool rows per fetch, snapshot lots with lot_index, failed fetches)."""
-    snap = snapshot_run(spark, tables_dir, shared=True)
+def _snapshot_tables(spark: SparkSession, tables_dir: str, shared: bool = False):
+    """(pool rows per fetch, snapshot lots with lot_index, failed fetches).
+    With ``shared`` the snapshot is computed once and materialized, for jobs
+    that read the lots in several branches."""
+    snap = snapshot_run(spark, tables_dir, shared=shared)
     feeds = read_table(spark, tables_dir, "feeds", list(POOL_FIELDS)).withColumn(
         "timezone", F.coalesce(F.trim(F.col("timezone")), F.lit(DEFAULT_ZONE)))
-    # The lots feed several audits and documents: compute them once.
-    lots = materialize(snap.lots.withColumn(
-        "lot_index", (F.row_number().over(Window.partitionBy("payload_id").orderBy("pos")) - 1).cast("int")))
+    lots = snap.lots.withColumn(
+        "lot_index", (F.row_number().over(Window.partitionBy("payload_id").orderBy("pos")) - 1).cast("int"))
+    if shared:
+        lots = materialize(lots)
     fetch_ids = (read_table(spark, tables_dir, "occupancy", ["payload_id", "source_id"]).distinct())
     pool = fetch_ids.join(small_side(feeds), "source_id", "left")
     return pool, lots, snap.failures
@@ -34,7 +37,8 @@ def _snapshot_tables(spark: SparkSession, tables_dir: str):
 def audit_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings of every fetch's snapshot: the first structural violation
     (priority 0), else the completeness findings, with path and priority."""
-    pool, lots, failures = _snapshot_tables(spark, tables_dir)
+    # Structural and completeness audits both read the lots: build them once.
+    pool, lots, failures = _snapshot_tables(spark, tables_dir, shared=True)
     structural = structure_findings(pool, lots)
     # A snapshot with a structural violation gets no completeness findings.
     complete = completeness_findings(pool, lots, failures).join(
