@@ -12,8 +12,13 @@ from feedforge.sources.tables import read_table
 
 
 def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings with identical repeated rows counted once."""
-    return read_table(spark, tables_dir, "occupancy").dropDuplicates()
+    """Readings with identical repeated rows counted once.
+
+    Identical rows share their fetch, so one shuffle by ``payload_id`` (a
+    bounded key) both removes repeats and leaves the readings grouped by
+    fetch for per-fetch aggregates; a narrow scan is spread over all cores.
+    """
+    return read_table(spark, tables_dir, "occupancy").repartition("payload_id").dropDuplicates()
 
 
 def _lag_micros():
