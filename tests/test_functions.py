@@ -120,3 +120,15 @@ def test_complete_counts_and_conflicts(spark):
                                "capacity int, num_free int, num_occupied int")
     got = [tuple(r) for r in cleaning.complete_counts(df).collect()]
     assert got == [(100, 60, 40), (100, 60, 40), (100, 120, -20), (None, 5, None)]
+
+
+def test_known_zone_and_unknown_zone_text(spark):
+    df = spark.createDataFrame([("Europe/Berlin",), ("UTC",), (" Europe/Berlin",), ("Mars/Base",), (None,)],
+                               "tz string")
+    got = [r.k for r in df.select(times.known_zone("tz").alias("k")).collect()]
+    assert got == [True, True, False, False, None]
+    parsed = times.with_parsed_time(
+        df.withColumn("t", F.lit("2024-03-04 12:00:00")), "t", "tz", "secs").collect()
+    # Noon in Berlin in winter is 11:00 UTC; an unknown or missing zone is unreadable.
+    noon_utc = int(dt.datetime(2024, 3, 4, 11, tzinfo=dt.timezone.utc).timestamp())
+    assert [r.secs for r in parsed] == [noon_utc, noon_utc + 3600, None, None, None]

@@ -100,3 +100,19 @@ def test_geojson_collections_chunked_equals_plain_document(spark):
         mine = sorted((r for r in rows if r[0] == src), key=lambda r: r[1].encode())
         want[src] = (len(mine), {"type": "FeatureCollection", "features": [feature(r) for r in mine]})
     assert got == want
+
+
+def test_spread_and_materialize_keep_every_row(spark, capsys):
+    from feedforge.sources.tables import spread
+    from feedforge.storage import materialize
+
+    rows = [(f"p{i % 5}", i, None if i % 4 == 0 else f"v{i}") for i in range(200)] + [("p0", 0, None)]
+    df = spark.createDataFrame(rows, "payload_id string, pos int, v string").coalesce(1)
+    spread_df = spread(df, "payload_id")
+    assert spread_df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    kept = materialize(spread_df.filter(F.col("pos") >= 0))
+    assert sorted(kept.collect()) == sorted(df.collect())
+    # A materialized frame is read back from its checkpoint, not recomputed.
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" in plan and "Filter" not in plan
