@@ -400,3 +400,21 @@ def test_import_csv_sites(spark, tables):
     got = [(g.payload_id, g.pos, g.id, g.name, g.type, g.latitude, g.longitude, g.address, g.capacity, g.num_free)
            for g in feeds.import_csv_sites(spark, tables).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_realtime_status_full_records_keep_sub_capacities(spark, tables, tmp_path):
+    out = str(tmp_path / "accepted")
+    status = realtime.import_realtime_status(spark, tables, out_dir=out)
+    assert tuple(status.columns) == realtime.REALTIME_STATUS_COLUMNS
+    full = spark.read.parquet(out)
+    assert tuple(full.columns) == realtime.REALTIME_COLUMNS
+    source = pq.read_table(os.path.join(tables, "status_records.parquet")).to_pylist()
+    passing = {tuple(r.values()) for r in source
+               if r["uid"] is not None and r["realtime_data_updated_at"] is not None
+               and all(r[c] is None or r[c] >= 0 for c in realtime.REALTIME_COUNT_COLUMNS)}
+    plain = ("payload_id", "source_id", "uid") + realtime.REALTIME_COUNT_COLUMNS
+    names = list(source[0].keys())
+    want = {tuple(row[names.index(c)] for c in plain) for row in passing}
+    got = {tuple(r[c] for c in plain) for r in full.collect()}
+    assert got == want
+    assert full.count() == status.count() == len(passing)
