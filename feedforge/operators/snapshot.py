@@ -28,7 +28,7 @@ READING_COLUMNS = ("payload_id", "source_id", "fetched_at", "pos", "lot_id", "st
 
 
 class Snapshot(NamedTuple):
-    lots: DataFrame       # one row per kept reading, with catalog fields
+    lots: DataFrame       # one row per kept reading, with catalog fields and lot_index
     failures: DataFrame   # payload_id, source_id, reason, cut_pos
 
 
@@ -88,6 +88,10 @@ def build_snapshot(readings: DataFrame, lots: DataFrame, sources: DataFrame,
                    .select("source_id").distinct())
     kept, failures = isolate_failures(occ, dup_catalog, mode, shared)
 
+    # The lot's place in its snapshot, numbered while the readings are still
+    # grouped by fetch (the catalog merge below keeps one row per reading).
+    kept = kept.withColumn(
+        "lot_index", (F.row_number().over(Window.partitionBy("payload_id").orderBy("pos")) - 1).cast("int"))
     kept = complete_counts(kept.withColumn("status", normalize_status(F.col("status"))))
     kept = kept.withColumn("counts_conflict",
                            counts_conflict(F.col("capacity"), F.col("num_free"), F.col("num_occupied")))
@@ -113,5 +117,5 @@ def build_snapshot(readings: DataFrame, lots: DataFrame, sources: DataFrame,
         F.coalesce(nullif_empty(F.col("__lot_source_url")), nullif_empty(F.col("__src_url")),
                    nullif_empty(F.col("__src_public_url"))).alias("source_url"),
         F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog"),
-        "counts_conflict")
+        "counts_conflict", "lot_index")
     return Snapshot(out, failures)

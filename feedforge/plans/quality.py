@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions.times import DEFAULT_ZONE, utc_iso
@@ -25,8 +25,7 @@ def _snapshot_tables(spark: SparkSession, tables_dir: str, shared: bool = False)
     snap = snapshot_run(spark, tables_dir, shared=shared)
     feeds = read_table(spark, tables_dir, "feeds", list(POOL_FIELDS)).withColumn(
         "timezone", F.coalesce(F.trim(F.col("timezone")), F.lit(DEFAULT_ZONE)))
-    lots = snap.lots.withColumn(
-        "lot_index", (F.row_number().over(Window.partitionBy("payload_id").orderBy("pos")) - 1).cast("int"))
+    lots = snap.lots
     if shared:
         lots = materialize(lots)
     fetch_ids = (read_table(spark, tables_dir, "occupancy", ["payload_id", "source_id"]).distinct())
