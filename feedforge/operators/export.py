@@ -75,8 +75,11 @@ def write_documents(docs: DataFrame, out_dir: str, name_col: str, doc_col: str =
     Each task writes its own rows, so documents never pass through the
     driver; ``out_dir`` must be a folder every executor can reach.  A file is
     written under a temporary name first and then renamed, so a retried task
-    leaves no partial file.
+    leaves no partial file.  ``out_dir`` must be new or empty, so every file
+    in it afterwards was written by this call.
     """
+    if os.path.isdir(out_dir) and os.listdir(out_dir):
+        raise FileExistsError(f"document folder is not empty: {out_dir}")
     os.makedirs(out_dir, exist_ok=True)
 
     def write_partition(rows):
@@ -94,4 +97,4 @@ def write_documents(docs: DataFrame, out_dir: str, name_col: str, doc_col: str =
 def write_partitioned_text(docs: DataFrame, out_dir: str, partition_col: str,
                            doc_col: str = "doc") -> None:
     """Write documents as JSON lines, one folder per ``partition_col`` value."""
-    docs.select(partition_col, doc_col).write.mode("overwrite").partitionBy(partition_col).text(out_dir)
+    docs.select(partition_col, doc_col).write.mode("errorifexists").partitionBy(partition_col).text(out_dir)

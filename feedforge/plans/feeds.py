@@ -25,7 +25,7 @@ def fetches_of(spark: SparkSession, tables_dir: str, kind: str | None) -> DataFr
 
 def _write(df: DataFrame | None, path: str | None) -> None:
     if path and df is not None:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
 
 
 def _utc_time(df: DataFrame, text_col, out: str) -> DataFrame:
@@ -44,7 +44,7 @@ def scan_payload_archive(spark: SparkSession, tables_dir: str, rejects_dir: str
     scanned = scan_payloads(fetches_of(spark, tables_dir, None))
     if rejects_dir:
         scanned.filter(~F.col("ok")).select("payload_id", "source_id", "reason").write.mode(
-            "overwrite").parquet(rejects_dir)
+            "errorifexists").parquet(rejects_dir)
     return scanned.select("payload_id", "source_id", "crawl_id", "fetched_at", "kind", "n_bytes", "ok", "text")
 
 

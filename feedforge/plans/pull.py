@@ -76,7 +76,7 @@ def pull_convert_sites(spark: SparkSession, tables_dir: str, out_dir: str | None
     docs = site_docs.unionByName(rt_docs)
     if out_dir:
         write_partitioned_text(docs, f"{out_dir}/documents", "source_id")
-        failures.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        failures.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
     return docs
 
 

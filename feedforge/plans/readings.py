@@ -38,7 +38,7 @@ def validate_readings(spark: SparkSession, tables_dir: str, rejects_dir: str | N
     checked = check(occ)
     if rejects_dir:
         _, rejects = quarantine(checked, keys=("payload_id", "pos", "lot_id"))
-        rejects.write.mode("overwrite").parquet(rejects_dir)
+        rejects.write.mode("errorifexists").parquet(rejects_dir)
     return checked.select("payload_id", "pos", "lot_id", first_error_code(F.col("errors")).alias("error"))
 
 
@@ -182,7 +182,7 @@ def filter_records(spark: SparkSession, tables_dir: str, rules_by_source: dict |
     marked = occ.withColumn("__drop", reason)
     if dropped_dir:
         marked.filter(F.col("__drop").isNotNull()).withColumnRenamed("__drop", "reason").write.mode(
-            "overwrite").parquet(dropped_dir)
+            "errorifexists").parquet(dropped_dir)
     return marked.filter(F.col("__drop").isNull()).drop("__drop")
 
 

@@ -67,9 +67,9 @@ def import_realtime_status(spark: SparkSession, tables_dir: str, rejects_dir: st
     records, sub-capacity counts unchanged, are written too."""
     accepted, rejects = checked_realtime(spark, tables_dir)
     if rejects_dir:
-        rejects.write.mode("overwrite").parquet(rejects_dir)
+        rejects.write.mode("errorifexists").parquet(rejects_dir)
     if out_dir:
-        accepted.select(*REALTIME_COLUMNS).write.mode("overwrite").parquet(out_dir)
+        accepted.select(*REALTIME_COLUMNS).write.mode("errorifexists").parquet(out_dir)
     return accepted.select(*REALTIME_STATUS_COLUMNS)
 
 
@@ -102,7 +102,7 @@ def lookup_required(spark: SparkSession, tables_dir: str, rejects_dir: str | Non
     out = out.select("payload_id", "source_id", "uid", "matched", "catalog_capacity")
     if rejects_dir:
         (out.filter(~F.col("matched")).withColumn("code", F.lit("unknown_lot"))
-         .write.mode("overwrite").parquet(rejects_dir))
+         .write.mode("errorifexists").parquet(rejects_dir))
     return out
 
 

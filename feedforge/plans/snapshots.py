@@ -27,8 +27,8 @@ def snapshot_run(spark: SparkSession, tables_dir: str, shared: bool = False) ->
 
 def write_snapshot(snap: Snapshot, out_dir: str) -> None:
     """Write snapshot lots partitioned by source, and the failed fetches."""
-    snap.lots.write.mode("overwrite").partitionBy("source_id").parquet(f"{out_dir}/snapshot_lots")
-    snap.failures.write.mode("overwrite").parquet(f"{out_dir}/failed_fetches")
+    snap.lots.write.mode("errorifexists").partitionBy("source_id").parquet(f"{out_dir}/snapshot_lots")
+    snap.failures.write.mode("errorifexists").parquet(f"{out_dir}/failed_fetches")
 
 
 def scrape_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -245,7 +245,7 @@ def convert_workbook_sites(spark: SparkSession, tables_dir: str, rejects_dir: st
     are set aside with field and reason (written to ``rejects_dir``)."""
     accepted, rejects = checked_workbook_sites(spark, tables_dir)
     if rejects_dir:
-        rejects.write.mode("overwrite").parquet(rejects_dir)
+        rejects.write.mode("errorifexists").parquet(rejects_dir)
     return accepted
 
 
