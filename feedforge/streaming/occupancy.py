@@ -4,8 +4,8 @@ Rows are read with a file stream source and processed in ``foreachBatch``:
 statuses normalized, counts completed, rows of unknown sources set aside,
 repeats within the batch reduced to the first-landed row, then appended to
 the output table unless an earlier batch already wrote that key.  The output
-is partitioned by source; within it files are sorted by fetch day, so the
-key check reads only the files whose days the batch can touch.
+is partitioned by source; within it files hold sorted runs of fetch days, so
+the key check reads only the files whose days the batch can touch.
 
 Replaying a batch after a failure writes nothing twice (the key check), and
 dropped rows are written per batch with overwrite, so the result does not
@@ -70,7 +70,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sources:
             existing = (spark.read.parquet(table).filter(F.col("fetch_day") >= F.lit(first_day))
                         .select("source_id", "fetch_day", *KEY))
             kept = kept.join(existing, ["source_id", "fetch_day", *KEY], "left_anti")
-    (kept.repartition("source_id", "fetch_day").sortWithinPartitions("fetch_day")
+    # Range partitioning samples the keys, so a source holding a large share
+    # of a day is split over several tasks; each file still covers a narrow,
+    # sorted run of days for the statistics-based skipping above.
+    (kept.repartitionByRange("source_id", "fetch_day", "payload_id")
+     .sortWithinPartitions("source_id", "fetch_day")
      .write.mode("append").partitionBy("source_id").parquet(table))
     (dropped.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(os.path.join(dropped_dir, f"batch_id={batch_id}")))
