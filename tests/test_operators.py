@@ -1,5 +1,6 @@
 """Generic operators on small hand-made tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedforge.operators.joins import overlay_attributes, reconcile_catalog, remap_ids
@@ -116,3 +117,16 @@ def test_spread_and_materialize_keep_every_row(spark, capsys):
     kept.explain()
     plan = capsys.readouterr().out
     assert "ExistingRDD" in plan and "Filter" not in plan
+
+
+def test_write_documents_one_file_per_name_and_never_into_used_folder(spark, tmp_path):
+    from feedforge.operators.export import write_documents
+
+    docs = spark.createDataFrame([("a", '{"n": 1}'), ("b/c", '{"n": 2}'), ("d", "")], "name string, doc string")
+    out = tmp_path / "docs"
+    write_documents(docs, str(out), "name")
+    got = {p.name: p.read_text(encoding="utf-8") for p in out.iterdir()}
+    assert got == {"a.json": '{"n": 1}', "b_c.json": '{"n": 2}', "d.json": ""}
+    with pytest.raises(FileExistsError):
+        write_documents(docs, str(out), "name")
+    assert {p.name for p in out.iterdir()} == set(got)
