@@ -11,7 +11,7 @@ from feedforge.functions.text import map_values, nullif_empty, utrim
 from feedforge.operators.cleaning import (height_cm, opening_hours, sheet_boolean, sheet_duration,
                                           sheet_integer_id, sum_parsed)
 from feedforge.operators.ordered import dedupe_ordered as keep_one
-from feedforge.sources.tables import read_table
+from feedforge.sources.tables import read_table, spread
 
 SECTION_COLUMNS = ("capacity_disabled", "capacity_woman", "capacity_family", "capacity_charging")
 COUNT_COLUMNS = ("capacity",) + SECTION_COLUMNS
@@ -201,7 +201,9 @@ def workbook_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedforge.functions.text import missing_token
     from feedforge.operators.cleaning import opening_hours
 
-    rows = read_table(spark, tables_dir, "sheet_rows")
+    # Typing the cells is CPU-heavy; the window below groups by workbook
+    # anyway, so spreading a narrow scan by payload_id costs no extra shuffle.
+    rows = spread(read_table(spark, tables_dir, "sheet_rows"), "payload_id")
     fee, fee_bad = sheet_boolean(F.col("has_fee"))
     sup, sup_bad = sheet_boolean(F.col("is_supervised"))
     stay, stay_bad = sheet_duration(F.col("max_stay"))
