@@ -33,6 +33,7 @@ CELL_WIDTH = 40
 
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _GAP = re.compile(r"[\t\n\r\f]|  ")
+_CUT_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
 _CONCEALED = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!important\s*)?(?:;|$)", re.I)
 
 
@@ -215,7 +216,8 @@ def render(html: str | None) -> str:
     if not html:
         return ""
     page = _Renderer()
-    page.feed(html)
+    cut = _CUT_TAG.search(html, html.rfind("<")) if "<" in html else None
+    page.feed(html[:cut.start()] if cut else html)
     return page.result()
 
 
