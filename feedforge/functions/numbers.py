@@ -22,9 +22,3 @@ def parse_decimal(col: Column, kind: str = "double") -> Column:
     """A number with a decimal point or comma; null when unreadable."""
     t = utrim(col)
     return F.when(t.rlike(_DECIMAL), F.replace(t, F.lit(","), F.lit(".")).try_cast(kind))
-
-
-def json_int(col: Column) -> Column:
-    """An integer from a JSON scalar given as text: digits (a numeric string
-    counts), otherwise null."""
-    return parse_int(col, "int")

@@ -22,10 +22,6 @@ DAY = 86400
 KNOWN_ZONES = tuple(sorted(zoneinfo.available_timezones() | {"UTC"}))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
 def utc_hour(ts: Column) -> Column:
     """Hour of day, 0-23, of an instant in UTC."""
     return F.pmod(F.floor(F.unix_seconds(ts) / 3600), 24).cast("int")
@@ -75,11 +71,14 @@ def local_to_epoch(wall: Column, tz: Column) -> Column:
 
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|([+-])(\d{2}):?(\d{2}))?$"
-_SPACED = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# Offsets reach from -18:00 to +18:00; a minute has seconds 0 to 59.
+_HOURS, _SIXTY = r"(?:0\d|1[0-8])", r"[0-5]\d"
+_ISO = rf"^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:{_SIXTY}(\.\d+)?(Z|[+-]{_HOURS}:?{_SIXTY})?$"
+_ISO_COLON = rf"^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:{_SIXTY}(\.\d+)?(Z|[+-]{_HOURS}:{_SIXTY})?$"
+_SPACED = rf"^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:{_SIXTY}$"
 _DOTTED = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})$"
 _RFC822 = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d{1,2}) (" + "|".join(_MONTHS)
-           + r") (\d{4}) (\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$")
+           + rf") \d{{4}} \d{{2}}:\d{{2}}:{_SIXTY} [+-]{_HOURS}{_SIXTY}$")
 
 
 def _wall(y, mo, d, h, mi, s) -> Column:
@@ -87,12 +86,13 @@ def _wall(y, mo, d, h, mi, s) -> Column:
     return F.unix_seconds(F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
 
 
-def with_parsed_time(df: DataFrame, text: str, tz: str, out: str) -> DataFrame:
+def with_parsed_time(df: DataFrame, text: str, tz: str, out: str, colon: bool = False) -> DataFrame:
     """Add column ``out``: epoch seconds of the time text in column ``text``,
     null when unreadable.
 
     Accepted: ISO ``yyyy-MM-ddTHH:mm:ss[.f][Z|+HH:mm]``, ``yyyy-MM-dd HH:mm:ss``,
     day-first ``d.M.yyyy H:mm`` and RFC 822 ``EEE, dd MMM yyyy HH:mm:ss +HHmm``.
+    An ISO offset may leave out its colon unless ``colon`` is set.
     An offset in the text wins; otherwise the time is local to the zone in
     column ``tz``, which must be a known zone name.
 
@@ -101,7 +101,7 @@ def with_parsed_time(df: DataFrame, text: str, tz: str, out: str) -> DataFrame:
     """
     t = F.col(text)
     month_map = F.create_map(*[x for i, m in enumerate(_MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    kind = (F.when(t.rlike(_ISO), F.lit(1)).when(t.rlike(_SPACED), F.lit(2))
+    kind = (F.when(t.rlike(_ISO_COLON if colon else _ISO), F.lit(1)).when(t.rlike(_SPACED), F.lit(2))
             .when(t.rlike(_DOTTED), F.lit(3)).when(t.rlike(_RFC822), F.lit(4)))
     w, o, z, k, d = (f"__{out}_{x}" for x in ("wall", "off", "zone", "kind", "digits"))
     staged = df.withColumns({k: kind, d: F.split(F.regexp_replace(t, r"^\D+", ""), r"\D+")})

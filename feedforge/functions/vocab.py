@@ -8,7 +8,6 @@ READING_STATUSES = ("open", "closed", "unknown", "nodata", "error")
 
 # Strict model: site types, park-and-ride kinds, opening states.
 SITE_TYPES = ("ON_STREET", "OFF_STREET_PARKING_GROUND", "UNDERGROUND", "CAR_PARK", "OTHER")
-PARK_AND_RIDE = ("CARPOOL", "TRAIN", "BUS", "TRAM")
 OPENING_STATUSES = ("OPEN", "CLOSED", "UNKNOWN")
 
 # Strict site type to loose lot type; OTHER and null become unknown.

@@ -17,13 +17,6 @@ def repeated_keys(df: DataFrame, scope: str, key: str, parent: str | None) -> Da
                           F.col(key).alias("key"), "n")
 
 
-def last_by_order(value: str, order_cols) -> F.Column:
-    """The value of the row that sorts last by ``order_cols`` (struct order,
-    nulls lowest), skipping rows whose value is null."""
-    order = F.struct(*[F.col(c) for c in order_cols])
-    return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order))
-
-
 def pivot_last(entries: DataFrame, keys, kind: str, value: str, order_cols, kinds) -> DataFrame:
     """Turn (kind, value) entries into one column per kind, the last entry
     of a kind in ``order_cols`` order winning (not summed).  Entries tied in

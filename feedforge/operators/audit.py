@@ -18,7 +18,6 @@ from feedforge.functions import vocab
 URL = r"^[a-z]+://.+"
 POOL_ID = r"^[a-z0-9\-]+$"
 LOT_ID = r"^[a-z0-9\-æøé]+$"
-TIMESTAMP = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 # Lot type and status patterns are unanchored alternations of the vocabularies.
 LOT_TYPE_PATTERN = "|".join(vocab.LOT_TYPES)
 STATUS_PATTERN = "|".join(vocab.READING_STATUSES)
@@ -48,7 +47,7 @@ def pool_violations(pool: DataFrame) -> DataFrame:
         _rule(~F.col("public_url").rlike(URL) | _too_long(F.col("public_url"), 4096), p("public_url"), "pattern", 6),
         _rule(~F.col("source_url").rlike(URL) | _too_long(F.col("source_url"), 4096), p("source_url"), "pattern", 7),
         _rule(_too_long(F.col("timezone"), 64), p("timezone"), "too_long", 8),
-        _rule(~F.col("attribution_url").rlike(URL[1:]), p("attribution_url"), "pattern", 9),
+        _rule(~F.col("attribution_url").rlike(r"[a-z]+://.+"), p("attribution_url"), "pattern", 9),
         _rule(_too_long(F.col("attribution_contributor"), 128), p("attribution_contributor"), "too_long", 10),
     ]
     return pool.withColumn("__v", F.array_compact(F.array(*checks)).cast(FINDING_TYPE))
@@ -140,5 +139,5 @@ def completeness_findings(pool: DataFrame, lots: DataFrame, failures: DataFrame)
 
 def report_order(findings: DataFrame) -> DataFrame:
     """Findings ordered by source, source-level first, lot index, priority, path."""
-    return findings.orderBy(F.col("source_id"), F.col("payload_id"), F.col("lot_index").asc_nulls_first(),
-                            F.col("priority"), F.col("path"))
+    return findings.orderBy(F.col("source_id"), F.col("lot_index").asc_nulls_first(),
+                            F.col("priority"), F.col("path"), F.col("payload_id"))

@@ -28,15 +28,15 @@ def complete_counts(df: DataFrame, capacity="capacity", free="num_free",
     is clamped, so a derived count can be negative."""
     cap, fr, oc = F.col(capacity), F.col(free), F.col(occupied)
     return df.withColumns({
-        free: F.when(fr.isNull() & cap.isNotNull(), cap - oc).otherwise(fr),
-        occupied: F.when(oc.isNull() & cap.isNotNull(), cap - fr).otherwise(oc),
+        free: F.when(fr.isNull() & cap.isNotNull(), F.try_subtract(cap, oc)).otherwise(fr),
+        occupied: F.when(oc.isNull() & cap.isNotNull(), F.try_subtract(cap, fr)).otherwise(oc),
     })
 
 
 def counts_conflict(capacity: Column, free: Column, occupied: Column) -> Column:
     """True when all three counts are known and free + occupied differs from capacity."""
     return (capacity.isNotNull() & free.isNotNull() & occupied.isNotNull()
-            & ((free + occupied) != capacity))
+            & ((free.cast("bigint") + occupied) != capacity))
 
 
 def mask_sentinels(df: DataFrame, status="status", free="num_free",
@@ -132,7 +132,7 @@ def height_cm(col: Column) -> Column:
     negative and unreadable values give null.  Decimal arithmetic avoids the
     binary rounding of doubles (2.01 m is 201 cm, not 200)."""
     cell = F.regexp_replace(utrim(col), r"(?i)\s*m$", "")
-    metres = parse_decimal(cell, "decimal(20,6)")
+    metres = parse_decimal(cell, "decimal(28,16)")
     cm = F.when(metres > 0, F.floor(metres * 100))
     return F.when(cm > 0, cm.try_cast("int"))
 

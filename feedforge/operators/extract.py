@@ -30,7 +30,7 @@ def apply_extractor(payloads: DataFrame, fn, schema: T.StructType) -> DataFrame:
                     rows = list(fn(rec))
                 except Exception as e:  # the payload is rejected with the reason
                     out.append({"payload_id": rec["payload_id"], "source_id": rec["source_id"], "pos": None,
-                                **{f: None for f in fields}, "error": f"{type(e).__name__}: {e}"[:500]})
+                                **{f: None for f in fields}, "error": f"{type(e).__name__}: {e}"})
                     continue
                 for pos, row in enumerate(rows):
                     out.append({"payload_id": rec["payload_id"], "source_id": rec["source_id"], "pos": pos,

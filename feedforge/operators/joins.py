@@ -88,13 +88,15 @@ def overlay_attributes(layers, keys, fields, defaults: dict | None = None) -> Da
 
     A layer supplies a field when it has a row for the key and a column for
     the field; a supplied field wins even when its value is null (no
-    ``coalesce``).  Rows come from the last layer (the listing).  Each layer
+    ``coalesce``).  Where the last layer has a ``supplied`` column, it names the
+    fields that the row itself supplies.  Rows come from the last layer (the listing).  Each layer
     must be unique on ``keys``.
     """
     keys = list(keys)
     defaults = defaults or {}
     *lower, top = layers
-    out = top.select(*keys, *[F.col(f).alias(f"__top_{f}") for f in fields if f in top.columns])
+    partly = "supplied" in top.columns
+    out = top.select(*keys, *([F.col("supplied").alias("__supplied")] if partly else []), *[F.col(f).alias(f"__top_{f}") for f in fields if f in top.columns])
     order = []
     for i, layer in enumerate(reversed(lower)):
         supplied = [f for f in fields if f in layer.columns]
@@ -104,7 +106,7 @@ def overlay_attributes(layers, keys, fields, defaults: dict | None = None) -> Da
         order.append((i, supplied))
     cols = []
     for f in fields:
-        if f in top.columns:
+        if f in top.columns and not partly:
             cols.append(F.col(f"__top_{f}").alias(f))
             continue
         expr = None
@@ -113,5 +115,8 @@ def overlay_attributes(layers, keys, fields, defaults: dict | None = None) -> Da
                 cond, val = F.col(f"__p{i}").isNotNull(), F.col(f"__l{i}_{f}")
                 expr = F.when(cond, val) if expr is None else expr.when(cond, val)
         default = F.lit(defaults.get(f))
-        cols.append((default if expr is None else expr.otherwise(default)).alias(f))
+        value = default if expr is None else expr.otherwise(default)
+        if f in top.columns:
+            value = F.when(F.array_contains("__supplied", f), F.col(f"__top_{f}")).otherwise(value)
+        cols.append(value.alias(f))
     return out.select(*keys, *cols)

@@ -62,7 +62,7 @@ def json_readings(spark: SparkSession, tables_dir: str):
         normalize_status(vget(it, "$.state")).alias("status"),
         vget(it, "$.time").alias("__time"))
     rows = _utc_time(rows, F.col("__time"), "lot_timestamp").drop("__time")
-    rows = rows.withColumn("num_occupied", F.col("capacity") - F.col("num_free"))
+    rows = rows.withColumn("num_occupied", F.try_subtract("capacity", "num_free"))
     return rows.select("payload_id", "source_id", "pos", "id", "num_free", "num_occupied", "capacity",
                        "status", "lot_timestamp"), rejects
 
@@ -103,7 +103,7 @@ def geojson_lots(spark: SparkSession, tables_dir: str):
     bad_features = rows.filter("__bad_geometry").select(
         "payload_id", "source_id", F.lit("geometry_not_point").alias("reason"), "pos")
     rows = rows.filter(~F.col("__bad_geometry")).drop("__bad_geometry").withColumn(
-        "num_occupied", F.col("capacity") - F.col("num_free"))
+        "num_occupied", F.try_subtract("capacity", "num_free"))
     rejects = rejects.withColumn("pos", F.lit(None).cast("int")).unionByName(bad_features)
     return rows.select("payload_id", "source_id", "pos", "id", "name", "address", "capacity", "num_free",
                        "num_occupied", "status", "latitude", "longitude"), rejects
@@ -131,8 +131,8 @@ def keyed_sites(spark: SparkSession, tables_dir: str):
         map_values(typ, vocab.KEYED_JSON_SITE_TYPES).alias("type"),
         typ.alias("__typ"),
         vget(r, "$.stellplaetze", "int").alias("capacity"),
-        F.bround(vget(r, "$.position.lat", "decimal(20,10)"), 7).cast("decimal(10,7)").alias("lat"),
-        F.bround(vget(r, "$.position.lon", "decimal(20,10)"), 7).cast("decimal(10,7)").alias("lon"),
+        F.bround(vget(r, "$.position.lat", "decimal(38,18)"), 7).cast("decimal(10,7)").alias("lat"),
+        F.bround(vget(r, "$.position.lon", "decimal(38,18)"), 7).cast("decimal(10,7)").alias("lon"),
         vget(r, "$.dynamisch.kurzparker_frei", "int").alias("realtime_free_capacity"),
         vget(r, "$.dynamisch.zeit").alias("__zeit"))
     sites = _utc_time(sites, F.col("__zeit"), "realtime_data_updated_at").drop("__zeit")
@@ -182,7 +182,7 @@ def paged_readings(spark: SparkSession, tables_dir: str):
     band = map_values(text, vocab.AVAILABILITY_BANDS)
     no_text = text.isNull() | (text == "")
     rows = rows.select(
-        "crawl_id", "source_id", (F.col("__offset") + F.col("pos")).cast("int").alias("pos"),
+        "crawl_id", "source_id", F.try_add("__offset", "pos").cast("int").alias("pos"),
         vget(it, "$.id").alias("id"), vget(it, "$.capacity", "int").alias("capacity"),
         F.when(valid & no_text, "error").when(valid, "open").otherwise("nodata").alias("status"),
         F.when(no_text, F.lit(None)).otherwise(band).cast("int").alias("num_free"),

@@ -51,7 +51,7 @@ FROM (SELECT DISTINCT * FROM occupancy) GROUP BY 1, 2
 def hourly_occupancy_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lot and UTC hour of day, the mean occupied share of capacity."""
     occ = distinct_readings(spark, tables_dir)
-    occupied = F.coalesce(F.col("num_occupied"), F.col("capacity") - F.col("num_free"))
+    occupied = F.coalesce(F.col("num_occupied"), F.try_subtract("capacity", "num_free"))
     counted = occ.filter((F.col("capacity") > 0) & occupied.isNotNull()).select(
         "source_id", "lot_id", utc_hour(F.col("fetched_at")).alias("hour"),
         (occupied / F.col("capacity")).alias("share"))
@@ -111,7 +111,7 @@ def capacity_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = joined.groupBy("source_id", "lot_id", "catalog_capacity").agg(
         F.sum("__n").alias("n_rows"),
         F.sum(F.when(differs, F.col("__n")).otherwise(0)).alias("n_diff"),
-        F.max(F.abs(F.col("capacity") - F.col("catalog_capacity"))).alias("max_abs_diff"))
+        F.max(F.abs(F.try_subtract("capacity", "catalog_capacity"))).alias("max_abs_diff"))
     return out.filter(F.col("n_diff") > 0).select(
         "source_id", "lot_id", "catalog_capacity", F.col("n_rows").cast("bigint").alias("n_rows"),
         F.col("n_diff").cast("bigint").alias("n_diff"), F.col("max_abs_diff").cast("int").alias("max_abs_diff"))
@@ -141,7 +141,7 @@ def occupancy_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_prev = previous_in_order(once, ["source_id", "lot_id"], ["fetched_at", "payload_id"],
                                   "num_free", "__hour", out="prev_free")
     return with_prev.select("source_id", "lot_id", "payload_id", "fetched_at", "num_free", "prev_free",
-                            (F.col("num_free") - F.col("prev_free")).alias("delta"))
+                            F.try_subtract("num_free", "prev_free").alias("delta"))
 
 
 OCCUPANCY_TIME_SERIES_SQL = """

@@ -123,13 +123,13 @@ def pivot_labels(spark: SparkSession, tables_dir: str, labels=("Stand", "Kapazit
     text = html_page_text(fetches_of(spark, tables_dir, "html"))
     lines = text.select("payload_id", "source_id", F.posexplode(F.split("text", "\n")).alias("__n", "line"))
     pairs = lines.filter(F.col("line").contains(":")).select(
-        "payload_id", "source_id", F.col("__n").alias("__order"),
+        "payload_id", "source_id", F.lit(0).alias("__part"), F.col("__n").alias("__order"),
         utrim(F.substring_index("line", ":", 1)).alias("label"),
         utrim(F.expr("substring(line, instr(line, ':') + 1)")).alias("value"))
     rows = html_table_rows(fetches_of(spark, tables_dir, "html")).filter(F.size("cells") == 2).select(
-        "payload_id", "source_id", (F.col("pos") + 1_000_000).alias("__order"),
+        "payload_id", "source_id", F.lit(1).alias("__part"), F.col("pos").alias("__order"),
         utrim(F.regexp_replace(F.get("cells", 0), ":$", "")).alias("label"), F.get("cells", 1).alias("value"))
-    wide = pivot_last(pairs.unionByName(rows), ["payload_id", "source_id"], "label", "value", ["__order"], labels)
+    wide = pivot_last(pairs.unionByName(rows), ["payload_id", "source_id"], "label", "value", ["__part", "__order"], labels)
     out = wide.select("payload_id", "source_id", *[F.col(lab).alias(lab.lower().replace("ä", "ae"))
                                                     for lab in labels])
     out = _utc_time(out, F.col("stand"), "stand_at")
@@ -192,7 +192,7 @@ def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     web = table_rows_with_header(spark, tables_dir)
     raw = (csv.select("payload_id", "source_id", "pos", F.lit("csv").alias("kind"), F.col("address").alias("raw"))
            .unionByName(rss.select("payload_id", "source_id", "pos", F.lit("rss").alias("kind"),
-                                   F.expr("substring(item.title, instr(item.title, ' / ') + 3)").alias("raw")))
+                                   F.expr("CASE WHEN instr(item.title, ' / ') > 0 THEN substring(item.title, instr(item.title, ' / ') + 3) END").alias("raw")))
            .unionByName(geo.select("payload_id", "source_id", "pos", F.lit("geojson").alias("kind"),
                                    F.col("address").alias("raw")))
            .unionByName(web.select("payload_id", "source_id", "pos", F.lit("html").alias("kind"),

@@ -90,7 +90,7 @@ def route_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = _keyed(spark, tables_dir)
     static_ok = (vget(F.col("rec"), "$.objekt.name").isNotNull() & vget(F.col("rec"), "$.objekt.typ").isNotNull())
     live = vget(F.col("rec"), "$.dynamisch", "variant").isNotNull()
-    routes = F.array_compact(F.array(F.when(static_ok, F.lit("static")), F.when(live, F.lit("realtime"))))
+    routes = F.array_compact(F.array(F.when(static_ok, F.lit("static")), F.when(static_ok & live, F.lit("realtime"))))
     keyed_routes = keyed.select("payload_id", "source_id", F.col("key").alias("record"),
                                 F.explode(routes).alias("route"))
     datex, _ = datex_status(spark, tables_dir)
@@ -119,7 +119,7 @@ def expand_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
               .when(F.col("__offsets") != F.col("__pages"), F.lit("repeated_offset")))
     parents = parents.withColumn("error", reason)
     items, _ = records_at(pages, "$.items")
-    children = items.select("crawl_id", (F.col("__offset") + F.col("pos")).cast("int").alias("pos"),
+    children = items.select("crawl_id", F.try_add("__offset", "pos").cast("int").alias("pos"),
                             vget(F.col("item"), "$.id").alias("id"),
                             vget(F.col("item"), "$.capacity", "int").alias("capacity"))
     good = parents.filter(F.col("error").isNull()).select("crawl_id", "source_id")
@@ -148,8 +148,8 @@ def flat_json_extractor(payload: dict):
 
 
 def apply_extractor(spark: SparkSession, tables_dir: str, fn=flat_json_extractor,
-                    schema: T.StructType = EXTRACTED_READING, kind: str | None = "json") -> DataFrame:
-    """Run an extractor function over every archived payload of ``kind``;
+                    schema: T.StructType = EXTRACTED_READING, kind: str | None = None) -> DataFrame:
+    """Run an extractor function over every archived payload, or those of ``kind``;
     a payload whose extraction raises becomes one row with ``error`` set."""
     from feedforge.operators.extract import apply_extractor as run
 

@@ -95,7 +95,7 @@ def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "__text": utrim(F.col("observed_text")),
         "__zone": F.coalesce(F.col("__zone"), F.lit(DEFAULT_ZONE)),
     })
-    parsed = with_parsed_time(joined, "__text", "__zone", "__secs")
+    parsed = with_parsed_time(joined, "__text", "__zone", "__secs", colon=True)
     return parsed.select("payload_id", "pos", "lot_id",
                          F.timestamp_seconds(F.col("__secs")).alias("observed_at"),
                          F.col("__secs").isNull().alias("bad"))
@@ -196,8 +196,12 @@ def merge_sublots(spark: SparkSession, tables_dir: str) -> DataFrame:
                        .agg(F.min("new_id").alias("new_id")))
     mapped = occ.join(codes, (occ.source_id == codes.source_id) & (occ.lot_id == codes.old_id)).drop(
         codes.source_id)
+    # A sub-lot that landed twice in a fetch counts once, as it landed first.
+    landing = ["ingested_at", "pos", "capacity", "num_occupied", "observed_text", "fetched_at"]
+    mapped = (mapped.groupBy("payload_id", "source_id", "new_id", "lot_id").agg(F.min(F.struct(*landing)).alias("__r"))
+              .select("payload_id", "source_id", "new_id", "__r.*"))
     merged = mapped.groupBy("payload_id", "source_id", F.col("new_id").alias("lot_id")).agg(
         F.sum("capacity").alias("capacity"), F.sum("num_occupied").alias("num_occupied"),
         F.min_by("observed_text", "pos").alias("observed_text"), F.min("fetched_at").alias("fetched_at"),
         F.count(F.lit(1)).alias("n_sublots"))
-    return merged.withColumn("num_free", F.col("capacity") - F.col("num_occupied"))
+    return merged.withColumn("num_free", F.try_subtract("capacity", "num_occupied"))

@@ -30,7 +30,7 @@ def realtime_to_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         whole_seconds(F.col("realtime_data_updated_at")).alias("lot_timestamp"),
         realtime_status(F.col("realtime_opening_status")).alias("status"),
         cap.alias("capacity"), free.alias("num_free"),
-        (cap - free).alias("num_occupied"),
+        F.try_subtract(cap, free).alias("num_occupied"),
         F.coalesce(free >= 0, F.lit(True)).alias("valid"))
 
 

@@ -87,14 +87,15 @@ def site_type(col):
 def recode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map workbook type words to the site type vocabulary (exact, case kept)."""
     rows = _rows(spark, tables_dir, ["type_text"])
-    return rows.select("payload_id", "row_num", "type_text", site_type(F.col("type_text")).alias("type"))
+    return rows.select("payload_id", "row_num", utrim(F.col("type_text")).alias("type_text"),
+                       site_type(F.col("type_text")).alias("type"))
 
 
 _SITE_TYPE_SQL = """CASE trim(type_text) WHEN 'Parkplatz' THEN 'OFF_STREET_PARKING_GROUND'
   WHEN 'Parkhaus' THEN 'CAR_PARK' WHEN 'Tiefgarage' THEN 'UNDERGROUND'
   WHEN 'Am Straßenrand' THEN 'ON_STREET' END"""
 
-RECODE_VALUES_SQL = f"SELECT payload_id, row_num, type_text, {_SITE_TYPE_SQL} AS type FROM sheet_rows"
+RECODE_VALUES_SQL = f"SELECT payload_id, row_num, trim(type_text) AS type_text, {_SITE_TYPE_SQL} AS type FROM sheet_rows"
 
 
 def sites_to_lots(spark: SparkSession, tables_dir: str) -> DataFrame:

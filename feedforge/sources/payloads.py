@@ -35,6 +35,16 @@ def payload_kind(fmt: Column) -> Column:
     return F.when(fmt.isin(*vocab.PAYLOAD_KINDS), fmt)
 
 
+def json_body(text: Column) -> Column:
+    """The text as one JSON value (Variant); null when it is anything else.
+
+    The parser stops after the first value, so the text is read as a list, which must
+    then hold just one.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def scan_payloads(fetches: DataFrame) -> DataFrame:
     """Decide each payload's kind, decode its text and judge whether a reader
     can use it.  Adds kind, n_bytes, ok, reason and text."""
@@ -42,13 +52,8 @@ def scan_payloads(fetches: DataFrame) -> DataFrame:
     text = F.when(kind.isNull() | (kind != "xlsx"), utf8_text(F.col("content")))
     out = fetches.withColumns({"kind": kind, "n_bytes": F.length("content").cast("int"), "text": text})
     is_json = F.col("kind").isin("json", "geojson")
-    bad_json = is_json & F.try_parse_json(strip_comment_lines(decoded_text(F.col("content")))).isNull()
+    bad_json = is_json & json_body(strip_comment_lines(decoded_text(F.col("content")))).isNull()
     reason = (F.when(F.col("kind").isNull(), F.lit("unknown_format"))
               .when(F.col("n_bytes") == 0, F.lit("empty"))
               .when(bad_json, F.lit("invalid_json")))
     return out.withColumns({"ok": reason.isNull(), "reason": reason})
-
-
-def rejects_of(df: DataFrame, reason: Column, keys=("payload_id", "source_id")) -> DataFrame:
-    """Rows of ``df`` where ``reason`` is not null, as (keys, reason)."""
-    return df.filter(reason.isNotNull()).select(*keys, reason.alias("reason"))

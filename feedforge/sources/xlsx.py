@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from decimal import Decimal
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -32,10 +33,10 @@ def _col_index(ref: str) -> int:
 
 def number_text(v: str) -> str:
     """A stored number in its shortest decimal form (54, not 54.0)."""
-    f = float(v)
-    if f.is_integer() and abs(f) < 1e16:
-        return str(int(f))
-    return repr(f)
+    number = Decimal(v)
+    if number != number.to_integral_value():
+        number = Decimal(repr(float(v)))  # drops the digits that only binary rounding adds
+    return format(number.normalize() + 0, "f")
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -58,10 +59,13 @@ def read_sheet(data: bytes):
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
+    rows, number = [], 0
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
         cells = {}
+        place = -1
+        number = int(row.get("r") or number + 1)  # without a reference, the next row or cell
         for c in row.findall("m:c", _NS):
+            place = _col_index(c.get("r")) if c.get("r") else place + 1
             kind, v = c.get("t"), c.find("m:v", _NS)
             if kind == "s":
                 text = shared[int(v.text)] if v is not None else None
@@ -73,9 +77,9 @@ def read_sheet(data: bytes):
                 text = ("TRUE" if v.text == "1" else "FALSE") if v is not None else None
             else:
                 text = number_text(v.text) if v is not None and v.text else None
-            cells[_col_index(c.get("r"))] = text if text != "" else None
+            cells[place] = text if text != "" else None
         width = max(cells) + 1 if cells else 0
-        rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+        rows.append((number, [cells.get(i) for i in range(width)]))
     return rows
 
 

@@ -20,6 +20,8 @@ _KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_KEY} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = os.path.join(warehouse.replace("file:", ""), "feedforge-checkpoints")
         spark.conf.set(_KEY, root)
@@ -27,6 +29,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system the session reads."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

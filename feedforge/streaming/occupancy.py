@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from feedforge.functions.times import utc_date
 from feedforge.operators.cleaning import complete_counts, normalize_status
 from feedforge.operators.joins import small_side
+from feedforge.storage import path_exists
 from feedforge.streaming.state import stream_folder
 
 KEY = ("payload_id", "pos", "lot_id")
@@ -30,14 +31,6 @@ OUTPUT_COLUMNS = ("payload_id", "pos", "source_id", "lot_id", "fetched_at", "ing
                   "num_free", "num_occupied", "capacity")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).count()
-        return True
-    except Exception:
-        return False
-
-
 def clean_batch(batch: DataFrame, sources: DataFrame):
     """(kept, dropped) of one batch: the first-landed row per key of the
     rows whose source is known, normalized; and rows of unknown sources."""
@@ -61,7 +54,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sources:
                   out_dir: str, dropped_dir: str) -> None:
     kept, dropped = clean_batch(batch, sources)
     table = os.path.join(out_dir, "readings")
-    if _exists(spark, table):
+    if path_exists(spark, table):
         # Keys can only repeat within the same fetch, and fetches land in
         # time order: files holding only days before this batch's first fetch
         # day are skipped by the Parquet statistics of the pushed filter.
