@@ -93,24 +93,30 @@ def find_licences(text: str | None, templates=TEMPLATES, min_score: float = MIN_
         words = _WORD.findall(lower, start, end)
         if words:
             # A best passage never begins or ends with a sentence that shares less than this.
-            likely = sum(map(vocabulary.__contains__, words)) >= min_score / 2 * len(words)
+            shared = sum(map(vocabulary.__contains__, words))  # at least as many as shared bigrams
+            likely = shared >= min_score / 2 * len(words)
             if likely:
                 own = bigrams(words)
                 likely = len(own & known) >= min_score / 2 * (len(own) - 2)
-            sentences.append((start, end, words, likely))
+                shared = min(shared, len(own & known) + len(words) + 1 - len(own))
+            sentences.append((start, end, words, likely, shared))
         start = gap.end() if gap else end
     found = []
-    for first, (start, _, _, likely) in enumerate(sentences):
+    for first, (start, _, _, likely, _) in enumerate(sentences):
         if not likely:
             continue
         words: list[str] = []
-        for _, end, more, ends in sentences[first:first + int(largest) + 1]:
+        shared = 0
+        for _, end, more, ends, hits in sentences[first:first + int(largest) + 1]:
             words += more
+            shared += hits + 1
+            if shared < min_score / 2 * (len(words) - 1):
+                break  # a passage is better without such a beginning
+            if not ends:
+                continue
             own = bigrams(words)
             if len(own) > largest:
                 break
-            if not ends:
-                continue
             for template, name in sets:
                 if min_score / (2 - min_score) * len(own) <= len(template) <= (2 - min_score) / min_score * len(own):
                     score = dice(own, template)
