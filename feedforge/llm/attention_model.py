@@ -16,8 +16,8 @@ SCORED = 32  # tokens that a window scores
 INPUTS = 1024  # input classes: frequent ids, and the rest together
 OUTPUTS = 256
 WIDTH = 16
-_FAR = np.float32(-60)  # weighs nothing after the exponential
-_BATCH = 24  # windows at once, so that their tables stay in the processor's cache
+_FAR = np.float32(-30)  # weighs nothing after the exponential, yet products with it stay normal numbers
+_BATCH = 16  # windows at once, so that their tables stay in the processor's cache
 
 
 def start_parameters(shares: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
@@ -50,23 +50,37 @@ def _offsets() -> np.ndarray:
 _BACK = _offsets()
 
 
-def _forward(p: dict, read: np.ndarray):
-    """Attention over a batch of windows of input classes (-1: nothing there)."""
-    seen = p["embed"][read]
-    flat = seen.reshape(-1, WIDTH)
-    keys, values = (flat @ p["key"]).reshape(seen.shape), (flat @ p["value"]).reshape(seen.shape)
-    own = seen[:, CONTEXT:]
-    queries = own @ (p["query"] * np.float32(WIDTH ** -0.5))
-    weights = queries @ keys.transpose(0, 2, 1)
-    weights += np.where(_BACK < 0, _FAR, p["near"][::-1][_BACK])
-    if read.min() < 0:
-        weights += np.where(read < 0, _FAR, np.float32(0))[:, None]
+def _tables(p: dict) -> dict[str, np.ndarray]:
+    """What each input class brings to attention, worked out once for many windows.
+
+    One more column masks absent places in keys, sums the weights in values and adds
+    the bias to the scores.
+    """
+    one = np.ones((INPUTS + 1, 1), np.float32)
+    absent = np.zeros_like(one)
+    absent[-1] = _FAR
+    return {"embed": p["embed"], "keys": np.hstack([p["embed"] @ p["key"], absent]),
+            "values": np.hstack([p["embed"] @ p["value"], one]),
+            "queries": np.hstack([p["embed"] @ (p["query"] * np.float32(WIDTH ** -0.5)), one]),
+            "near": np.where(_BACK < 0, _FAR, p["near"][::-1][_BACK]), "output": np.vstack([p["output"], p["bias"]])}
+
+
+def _forward(t: dict, read: np.ndarray, room: np.ndarray | None = None):
+    """Attention over a batch of windows of input classes (-1: nothing there).
+
+    Gives the weights and their sums, the hidden states, and the output scores, which
+    are laid in ``room`` if given.
+    """
+    own = read[:, CONTEXT:]
+    weights = t["queries"][own] @ t["keys"][read].transpose(0, 2, 1)
+    weights += t["near"]
     np.exp(weights, out=weights)  # weights and scores stay small, so no maximum is taken off
-    weights /= weights.sum(-1, keepdims=True)
-    hidden = own + weights @ values
-    scores = hidden.reshape(-1, WIDTH) @ p["output"]
-    scores += p["bias"]
-    return seen, keys, values, queries, weights, hidden, scores
+    hidden = weights @ t["values"][read]
+    sums = hidden[..., -1:].copy()
+    hidden /= sums
+    hidden[..., :-1] += t["embed"][own]
+    scores = np.matmul(hidden.reshape(-1, WIDTH + 1), t["output"], out=None if room is None else room[:own.size])
+    return weights, sums, hidden, scores
 
 
 def log_probabilities(p: dict, inputs: np.ndarray, targets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -76,56 +90,64 @@ def log_probabilities(p: dict, inputs: np.ndarray, targets: np.ndarray, lengths:
     """
     result = np.zeros(len(inputs), np.float32)
     read, scored = windows(lengths)
-    padded = np.append(inputs, -1)
+    padded, tables, one = np.append(inputs, -1), _tables(p), np.ones(OUTPUTS, np.float32)
+    room = np.empty((_BATCH * SCORED, OUTPUTS), np.float32)
     for first in range(0, len(read), _BATCH):
-        *_, scores = _forward(p, padded[read[first:first + _BATCH]])
+        *_, scores = _forward(tables, padded[read[first:first + _BATCH]], room)
         places = scored[first:first + _BATCH].ravel()
         there = np.flatnonzero(places >= 0)
         own = scores[there, targets[places[there]]]
         np.exp(scores, out=scores)
-        result[places[there]] = own - np.log(scores.sum(-1)[there])
+        result[places[there]] = own - np.log((scores @ one)[there])
     return result
 
 
 def train(p: dict, batches: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.01) -> dict[str, np.ndarray]:
     """Fit by Adam on batches of windows: input classes, and target classes (-1: none)."""
-    p = {name: value.copy() for name, value in p.items()}
-    mean = {name: np.zeros_like(v) for name, v in p.items()}
-    square = {name: np.zeros_like(v) for name, v in p.items()}
+    flat = np.concatenate([value.ravel() for value in p.values()])
+    bounds = np.cumsum([value.size for value in p.values()])[:-1]
+    p = {name: part.reshape(value.shape) for (name, value), part in zip(p.items(), np.split(flat, bounds))}
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
+    room = None
     for step, (read, target) in enumerate(batches, 1):
-        for name, slope in _slopes(p, read, target).items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope * slope - square[name])
-            p[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+        if room is None or len(room) < target.size:
+            room = np.empty((target.size, OUTPUTS), np.float32)
+        slopes = _slopes(p, read, target, room)
+        slope = np.concatenate([slopes[name].ravel() for name in p])
+        mean += np.float32(0.1) * (slope - mean)
+        square += np.float32(0.01) * (slope * slope - square)
+        spread = np.sqrt(square / np.float32(1 - 0.99 ** step)) + np.float32(1e-8)
+        flat -= np.float32(rate / (1 - 0.9 ** step)) * mean / spread
     return p
 
 
-def _slopes(p: dict, read: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+def _slopes(p: dict, read: np.ndarray, target: np.ndarray, room: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Gradient of the mean loss over one batch."""
-    seen, keys, values, queries, weights, hidden, scores = _forward(p, read)
+    tables = _tables(p)
+    weights, sums, hidden, scores = _forward(tables, read, room)
+    weights /= sums
     flat = target.ravel()
-    there = flat >= 0
-    scores = np.exp(scores - scores.max(-1, keepdims=True))
-    scores /= scores.sum(-1, keepdims=True)
-    scores[np.flatnonzero(there), flat[there]] -= 1
-    scores *= (there / max(1, there.sum()))[:, None].astype(np.float32)
-    slopes = {"output": hidden.reshape(-1, WIDTH).T @ scores, "bias": scores.sum(0)}
-    of_hidden = (scores @ p["output"].T).reshape(hidden.shape)
-    of_weights = of_hidden @ values.transpose(0, 2, 1)
+    there = np.flatnonzero(flat >= 0)
+    each = np.zeros(flat.size, np.float32)
+    each[there] = 1 / max(1, len(there))
+    np.exp(scores, out=scores)
+    scores *= (each / (scores @ np.ones(OUTPUTS, np.float32)))[:, None]
+    scores[there, flat[there]] -= each[there]
+    of_output = hidden.reshape(-1, WIDTH + 1).T @ scores
+    of_hidden = (scores @ p["output"].T).reshape(*hidden.shape[:2], WIDTH)
+    of_weights = of_hidden @ tables["values"][read][..., :-1].transpose(0, 2, 1)
     of_values = weights.transpose(0, 2, 1) @ of_hidden
     of_scores = weights * (of_weights - (of_weights * weights).sum(-1, keepdims=True))
     by_place = of_scores.sum(0)
     near = np.bincount(_BACK[_BACK >= 0], by_place[_BACK >= 0], minlength=len(p["near"]))
-    slopes["near"] = near[::-1].astype(np.float32)
-    of_queries = of_scores @ keys * np.float32(WIDTH ** -0.5)
-    of_keys = of_scores.transpose(0, 2, 1) @ queries
+    of_queries = of_scores @ tables["keys"][read][..., :-1] * np.float32(WIDTH ** -0.5)
+    of_keys = of_scores.transpose(0, 2, 1) @ tables["queries"][read[:, CONTEXT:]][..., :-1]
+    seen = p["embed"][read]
     flat_seen, own = seen.reshape(-1, WIDTH), seen[:, CONTEXT:].reshape(-1, WIDTH)
-    slopes["key"] = flat_seen.T @ of_keys.reshape(-1, WIDTH)
-    slopes["value"] = flat_seen.T @ of_values.reshape(-1, WIDTH)
-    slopes["query"] = own.T @ of_queries.reshape(-1, WIDTH)
     of_seen = of_keys @ p["key"].T + of_values @ p["value"].T
     of_seen[:, CONTEXT:] += of_hidden + of_queries @ p["query"].T
-    read = np.where(read < 0, INPUTS, read).ravel()
-    slopes["embed"] = np.stack([np.bincount(read, column, minlength=INPUTS + 1)
-                                for column in of_seen.reshape(-1, WIDTH).T], 1).astype(np.float32)
-    return slopes
+    cells = (np.where(read < 0, INPUTS, read)[..., None] * WIDTH + np.arange(WIDTH)).ravel()
+    return {"embed": np.bincount(cells, of_seen.ravel(), minlength=p["embed"].size).astype(np.float32),
+            "query": own.T @ of_queries.reshape(-1, WIDTH), "key": flat_seen.T @ of_keys.reshape(-1, WIDTH),
+            "value": flat_seen.T @ of_values.reshape(-1, WIDTH), "near": near[::-1].astype(np.float32),
+            "output": of_output[:-1], "bias": of_output[-1]}
