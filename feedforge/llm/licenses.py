@@ -98,28 +98,30 @@ def find_licences(text: str | None, templates=TEMPLATES, min_score: float = MIN_
             if likely:
                 own = bigrams(words)
                 likely = len(own & known) >= min_score / 2 * (len(own) - 2)
-                shared = min(shared, len(own & known) + len(words) + 1 - len(own))
-            sentences.append((start, end, words, likely, shared))
+            sentences.append((start, end, words, likely))
         start = gap.end() if gap else end
     found = []
-    for first, (start, _, _, likely, _) in enumerate(sentences):
+    for first, (start, _, _, likely) in enumerate(sentences):
         if not likely:
             continue
-        words: list[str] = []
-        shared = 0
-        for _, end, more, ends, hits in sentences[first:first + int(largest) + 1]:
-            words += more
-            shared += hits + 1
-            if shared < min_score / 2 * (len(words) - 1):
-                break  # a passage is better without such a beginning
-            if not ends:
+        own: set[Bigram] = set()
+        shared, last = 0, ""
+        for _, end, more, ends in sentences[first:first + int(largest) + 1]:
+            for word in more:
+                if (last, word) not in own:
+                    own.add((last, word))
+                    shared += (last, word) in known
+                last = word
+            if len(own) >= largest or shared + 2 < min_score / 2 * len(own):
+                break  # too long, or better without such a beginning
+            whole = len(own) + 1
+            # No template shares more bigrams than it has itself.
+            if not ends or (shared + 1) * (2 - min_score) < min_score * whole:
                 continue
-            own = bigrams(words)
-            if len(own) > largest:
-                break
+            passage = own | {(last, "")}
             for template, name in sets:
-                if min_score / (2 - min_score) * len(own) <= len(template) <= (2 - min_score) / min_score * len(own):
-                    score = dice(own, template)
+                if min_score / (2 - min_score) * whole <= len(template) <= (2 - min_score) / min_score * whole:
+                    score = dice(passage, template)
                     if score >= min_score:
                         found.append((-score, start - end, start, end, name))
     taken: list[tuple[int, int]] = []
