@@ -1,7 +1,7 @@
-"""Secret scans: fixed patterns plus literals assigned to sensitive names.
+"""Secret scans: fixed patterns, private key blocks, and literals assigned to sensitive names.
 
-Besides three fixed patterns, lines of source or configuration syntax are read as
-name-literal pairs.  Names that stand for a literal pass it on to the names they
+Besides the patterns, source or configuration syntax is read as name-literal pairs, whose
+literals may begin on the next line and span lines.  Names that stand for a literal pass it on to the names they
 are assigned to, and a literal counts as a secret when one of its names is
 sensitive and its text looks like a credential.
 """
@@ -16,7 +16,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-KINDS = ("assign", "access", "hex", "literal")
+KINDS = ("assign", "access", "hex", "literal", "key")
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
@@ -24,11 +24,22 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
 
-# A line that assigns: a name, an operator, and terms joined by "+".
-_TERM = r"""(?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|[^\s"'#;,(){}\[\]+]++)"""
-_PAIR = re.compile(rf"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["'\]]*[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*+)""",
-                   re.ASCII)
-_TERMS = re.compile(_TERM, re.ASCII)
+# A private key in its armour; one without an end is cut after its last full line.
+_ARMOUR = r"\x20(?:[A-Z0-9]+\x20)*?PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+_KEY = re.compile(rf"""-----BEGIN{_ARMOUR}(?:(?:(?!-----BEGIN).)*?-----END{_ARMOUR}|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{{16,}}+)++)""", re.DOTALL)
+
+# A name and an operator, then terms joined by "+" or side by side.  A literal in plain
+# quotes ends before an empty line at the latest, as its quote may be a stray one.
+_INSIDE = r"\\.|\n(?![ \t\r]*\n)"
+_LITERAL = (r"""(?:[bBfFrRuU]{0,2}(?:\"{3}(?:[^\\]|\\.)*?\"{3}|'{3}(?:[^\\]|\\.)*?'{3}"""
+            rf"""|"(?:[^"\\\n]|{_INSIDE})*+"|'(?:[^'\\\n]|{_INSIDE})*+'|`[^`]*+`))""")
+_BARE = r"""[^\s"'#;,(){}\[\]+]++"""
+_NAME = re.compile(r"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["'\]]*[ \t]*(?::=|=>|=(?!=)|:(?![:/]))""", re.ASCII)
+_VALUE = re.compile(rf"""(?:[ \t]*+(?:[(\\][ \t]*+)?(?:\r?\n[ \t]*+)?{_LITERAL}(?![ \t]*:)|[ \t]*+{_BARE})"""
+                    rf"""(?:\s*+\+\s*+(?:{_LITERAL}|{_BARE})|\s++{_LITERAL}(?!\s*[:=]))*+""", re.ASCII | re.DOTALL)
+_TERMS = re.compile(f"{_LITERAL}|{_BARE}", re.ASCII | re.DOTALL)
+_QUOTE = re.compile(r"""[bBfFrRuU]{0,2}(\"{3}(?=.*\"{3}\Z)|'{3}(?=.*'{3}\Z)|["'`])""", re.DOTALL)
+_OPERATOR = re.compile("[=:]")
 _REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?", re.ASCII)
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.ASCII)
 
@@ -50,39 +61,51 @@ def sensitivity(name: str) -> float:
     return max((SENSITIVE.get(w, 0.0) for w in words + pairs), default=0.0)
 
 
-def plausibility(literal: str) -> float:
-    """0 to 1: how much a literal looks like a credential rather than a word."""
-    if len(literal) < 6 or re.search(r"\s", literal) or literal.lower() in PLACEHOLDERS or literal[0] in "<$%{":
+def plausibility(literal: str, named: bool = False) -> float:
+    """0 to 1: how much a literal looks like a credential rather than a word.
+
+    ``named`` literals are quoted and belong to a name that says credential outright, so
+    they may be phrases or hold a single kind of character.
+    """
+    if len(literal) < 6 or literal.lower() in PLACEHOLDERS or literal[0] in "<$%{":
+        return 0.0
+    if not named and re.search(r"\s", literal):
         return 0.0
     size = len(literal)
     bits = -sum(c / size * math.log2(c / size) for c in Counter(literal).values())
     kinds = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, bits / 3) * (1.0 if kinds >= 2 else 0.4)
+    return min(1.0, bits / 3) * (1.0 if named or kinds >= 2 else 0.4)
 
 
 def _assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name and look like credentials."""
-    reaches: dict[str, set[tuple[int, int]]] = {}
+    reaches: dict[str, set[tuple[int, int, bool]]] = {}
     secret = set()
-    start = 0
-    for line in text.split("\n"):
-        if "=" in line or ":" in line:
-            for pair in _PAIR.finditer(line):
-                spans = set()
-                for term in _TERMS.finditer(line, pair.start(2), pair.end(2)):
-                    value = term[0]
-                    named = _REFERENCE.fullmatch(value)
-                    if named and named[1] in reaches:
-                        spans |= reaches[named[1]]
-                    elif value[0] in "\"'":
-                        spans.add((start + term.start() + 1, start + term.end() - 1))
-                    else:
-                        spans.add((start + term.start(), start + term.end()))
-                reaches[pair[1]] = spans
-                weight = sensitivity(pair[1])
-                if weight:
-                    secret.update(s for s in spans if weight * plausibility(text[s[0]:s[1]]) >= MIN_SCORE)
-        start += len(line) + 1
+    place = 0
+    while operator := _OPERATOR.search(text, place):
+        # Names are looked for in every line, also within a literal that spans lines.
+        start = text.rfind("\n", place, operator.start()) + 1 or place
+        place = text.find("\n", operator.start())
+        place = len(text) if place < 0 else place
+        while start < place and (name := _NAME.search(text, start, place)):
+            value = _VALUE.match(text, name.end())
+            start = value.end() if value else name.end()
+            if not value:
+                continue
+            spans = set()
+            for term in _TERMS.finditer(text, value.start(), value.end()):
+                named = _REFERENCE.fullmatch(term[0])
+                if named and named[1] in reaches:
+                    spans |= reaches[named[1]]
+                elif quote := _QUOTE.match(term[0]):
+                    spans.add((term.start() + quote.end(), term.end() - len(quote[1]), True))
+                else:
+                    spans.add((term.start(), term.end(), False))
+            reaches[name[1]] = spans
+            weight = sensitivity(name[1])
+            if weight:
+                secret.update((s, e) for s, e, quoted in spans
+                              if weight * plausibility(text[s:e], quoted and weight == 1) >= MIN_SCORE)
     return sorted(secret)
 
 
@@ -93,6 +116,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int, int]]:
     found = [(m.start(), 0, m.end(), m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
+    if "PRIVATE KEY" in text:
+        found += [(m.start(), 4, m.end(), m.start()) for m in _KEY.finditer(text)]
     if "=" in text or ":" in text:
         base = sorted((s, e) for s, _, e, _ in found)
         found += [(s, 3, e, s) for s, e in _assigned_literals(text) if not any(a <= s and e <= b for a, b in base)]
