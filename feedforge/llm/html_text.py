@@ -28,6 +28,8 @@ ENDED_BY = {
     **{group: ({"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"table"}) for group in ("thead", "tbody", "tfoot")},
     "body": ({"head"}, {"html"}),
 }
+# All that may stand in a head; any other tag, and text, ends a head that has no end tag.
+IN_HEAD = frozenset("title meta link style script base noscript template".split())
 # Cells are padded up to this width, so that one long cell doesn't widen every row.
 CELL_WIDTH = 40
 
@@ -81,6 +83,8 @@ class _Renderer(HTMLParser):
         self.tables: list[list[list[str]]] = []
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         ended, scope = ENDED_BY.get(tag, ((), ()))
         if any(self.count[name] for name in ended):
             found = None
@@ -181,6 +185,8 @@ class _Renderer(HTMLParser):
                 page.end_line()
 
     def handle_data(self, data):
+        if self.hidden and self.open[-1][0] == "head" and data.strip(" \t\n\r\f"):
+            self._close(len(self.open) - 1)
         if self.hidden:
             return
         page = self.pages[-1]
