@@ -223,10 +223,13 @@ def datex_status(spark: SparkSession, tables_dir: str):
     from feedforge.sources.xml_feeds import DATEX_STATUS_SCHEMA, elements, parse_xml
 
     docs, rejects = parse_xml(fetches_of(spark, tables_dir, "xml"), DATEX_STATUS_SCHEMA)
-    statuses = F.concat(
-        F.coalesce(F.col("doc.payloadPublication.parkingFacilityStatus"), F.array()),
-        F.coalesce(F.col("doc.payloadPublication.parkingFacilityTableStatusPublication.parkingFacilityStatus"),
-                   F.array()))
+    joined = lambda arrays: F.coalesce(F.flatten(F.filter(arrays, lambda a: a.isNotNull())), F.array())
+    # Status elements stand in the publication or its extension, directly or in tables.
+    below = lambda parent: F.concat(
+        F.coalesce(parent["parkingFacilityStatus"], F.array()),
+        joined(parent["parkingFacilityTableStatusPublication"]["parkingFacilityStatus"]))
+    publication = F.col("doc.payloadPublication")
+    statuses = F.concat(below(publication), joined(F.transform(publication["genericPublicationExtension"], below)))
     with_ref = F.filter(statuses, lambda s: s["parkingFacilityReference"].isNotNull())
     rows = elements(docs, with_ref)
     el = F.col("el")

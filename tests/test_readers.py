@@ -136,6 +136,20 @@ def test_datex_status(spark, archive):
     assert [r.payload_id for r in rejects.collect()] == ["x2"]
 
 
+def test_datex_status_below_the_extension(spark):
+    status = '<parkingFacilityStatus><parkingFacilityReference id="{}"/></parkingFacilityStatus>'
+    table = "<parkingFacilityTableStatusPublication>{}</parkingFacilityTableStatusPublication>"
+    body = ("<d2LogicalModel><payloadPublication><genericPublicationExtension>"
+            + table.format(status.format("e1") + status.format("e2")) + table.format(status.format("e3"))
+            + "</genericPublicationExtension></payloadPublication></d2LogicalModel>")
+    none = "<d2LogicalModel><payloadPublication/></d2LogicalModel>"
+    archive = write_fetches([(name, "s", "c", "xml", "https://h.example.com/x", text.encode())
+                             for name, text in (("x1", body), ("x2", none))])
+    got, rejects = feeds.datex_status(spark, archive)
+    assert rows(got, "pos", "id", "status") == [(0, "e1", "unknown"), (1, "e2", "unknown"), (2, "e3", "unknown")]
+    assert rejects.count() == 0
+
+
 def test_rss_and_text_fields(spark, archive):
     got, _ = feeds.rss_readings(spark, archive)
     assert rows(got, "pos", "id", "name", "status", "num_free", "lot_timestamp") == [
