@@ -114,22 +114,24 @@ class Benchmark:
         done: set[tuple[int, int, int, int]] = set()
         for item, diagonal, spot in self._regions(codes):
             text = int(np.searchsorted(bounds, spot, "right")) - 1
-            region = (text, item, diagonal // _BAND, spot // int(self.lengths[item]))
+            length, begin = int(self.lengths[item]), int(bounds[text])
+            block = (spot - begin) // length
+            region = (text, item, diagonal // _BAND, block)
             if region in done or best.get((text, item), (1,))[0] == 0:
                 continue
             done.add(region)
-            found = self._verify(codes[bounds[text]:bounds[text + 1] - 1], item, diagonal - int(bounds[text]), spot - int(bounds[text]))
+            found = self._verify(codes[begin:bounds[text + 1] - 1], item, diagonal - begin, block * length)
             if found and found < best.get((text, item), (1 << 30,)):
                 best[text, item] = found
         for (text, item), (edits, start, end, place) in sorted(best.items()):
             yield text, self.ids[item], start, end, place, edits
 
-    def _verify(self, text: np.ndarray, item: int, diagonal: int, spot: int):
-        """Best alignment, near ``diagonal`` and ``spot``, of a stretch of the item to the
-        text: edits, start, end and place in the item, or None beyond the budget.
+    def _verify(self, text: np.ndarray, item: int, diagonal: int, block: int):
+        """Best alignment, near ``diagonal``, of a stretch of the item to the text: edits,
+        start, end and place in the item, or None beyond the budget.
 
-        All stretches that may cover the region are aligned side by side, one row of
-        the banded table at a time.
+        All stretches that reach into the text's block from ``block`` on, as long as a
+        stretch, are aligned side by side, one row of the banded table at a time.
         """
         length, budget, whole = int(self.lengths[item]), int(self.budgets[item]), self.texts[item]
         skip = max(0, -diagonal)
@@ -141,8 +143,8 @@ class Benchmark:
         if len(exact):
             place = skip + int(exact[0, 0])
             return 0, diagonal + place, diagonal + skip + int(exact[0, 1]), place
-        low = max(0, spot - diagonal - length - _BAND)
-        starts = np.arange(low, max(low, min(len(whole) - length, spot - diagonal + _BAND)) + 1)
+        low = max(0, block - diagonal - length - _BAND)
+        starts = np.arange(low, max(low, min(len(whole) - length, block - diagonal + length + _BAND)) + 1)
         starts = starts[starts + length <= len(whole)]
         if not len(starts):
             return None
