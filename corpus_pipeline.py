@@ -21,16 +21,9 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the least id.
-
-    Rows that repeat that id go as well.  Documents without an id stay only where no
-    document of their group has one.
-    """
-    groups = simhash.near_duplicates(docs, words=4, radius=4)
-    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["_first"]), "left_semi")
-    without_id = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return kept.withColumn("_without_id", without_id).dropDuplicates(["doc_id", "_without_id"]).drop("_without_id")
+    """One document of each near-duplicate group: the one with the least id, or any one
+    where none has an id."""
+    return simhash.first_of_groups(docs, words=4, radius=4)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

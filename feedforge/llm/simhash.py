@@ -198,3 +198,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = rooted.join(least, "root").select("code", "component_id")
     return marked.join(groups, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    words: int = 4, radius: int = 4) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: the one with the least id.
+
+    Rows without an id come last.  Rows are told apart by id and text, so an id that
+    stands for several texts doesn't tie their groups together.
+    """
+    rank = F.struct(F.col(id_column).isNull().alias("without"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    marked = materialize(docs.select(fingerprints(F.col(text_column), words).alias("code"), rank.alias("row")))
+    codes = materialize(marked.groupBy("code").agg(F.min("row").alias("row")))
+    roots = connect(link_codes(codes.select("code"), radius))
+    firsts = (codes.join(roots, codes.code == roots.node, "left").groupBy(F.coalesce("root", "code"))
+              .agg(F.min("row").alias("row")).select(F.col("row.id").alias("_id"), F.col("row.text").alias("_first")))
+    keyed = docs.withColumn("_text", F.xxhash64(text_column))
+    kept = keyed.join(firsts, keyed[id_column].eqNullSafe(firsts["_id"]) & (keyed["_text"] == firsts["_first"]), "left_semi")
+    return kept.dropDuplicates([id_column, "_text"]).drop("_text")

@@ -23,3 +23,12 @@ def test_stages(spark, tmp_path):
     assert kept == [[1, 1, 2, 3, 4, 5, 7], [1, 2, 5, 7], [1, 2, 7], [1, 2, 7]]
     assert key not in docs.filter("doc_id = 7").first().text
     assert sorted({r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}) == [1, 2, 7]
+
+
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    a, b, c = prose(80, 400), prose(81, 400), prose(82, 400)
+    rows = [(1, a), (2, b), (2, a), (None, c), (None, c + " one"), (None, c), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 3 and {(1, a), (2, b)} < set(kept)
+    assert [text[:len(c)] for i, text in kept if i is None] == [c]
