@@ -11,8 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedforge.llm import (attention, decontamination, html_text, licenses, packing, repetition, secrets, simhash,
-                           subwords, token_files, urls)
+from feedforge.llm import (attention, decontamination, html_text, infilling, licenses, packing, phrases, repetition, secrets,
+                           simhash, subwords, token_files, urls, warc)
 from feedforge.sources.tables import read_table
 from feedforge.storage import shared_root
 
@@ -72,3 +72,27 @@ def measure_repetition(spark: SparkSession, tables: str) -> DataFrame:
 def scan_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Licence passages in all documents."""
     return licenses.licence_passages(read_table(spark, tables, "documents"))
+
+
+def mine_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(read_table(spark, tables, "documents"))
+
+
+def infill_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as training text for infilling: its form, cuts, and the digests of the
+    new text and of the text restored from it."""
+    docs = read_table(spark, tables, "documents")
+    found = docs.select("doc_id", infilling.fill_in_middle(F.col("text"), F.col("doc_id")).alias("found")).select("doc_id", "found.*")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                        digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages as web archives and list the records that the archives hold."""
+    folder = f"{shared_root(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, tables, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id(F.col("refers_to")).alias("refers_to"))

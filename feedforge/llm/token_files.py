@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from feedforge.llm.files import open_folder
 from feedforge.llm.subwords import encoder
 
 _SKIPPABLE = 0x184D2A50
@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_folder(folder)
         store.create_dir(path, recursive=True)
         name, first, count, total = f"tokens-{uuid.uuid4().hex}.zst", None, 0, 0
         with store.open_output_stream(f"{path}/{name}", compression=None) as sink:
@@ -149,7 +149,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         before += file["n_tokens"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_folder(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_file(f"{path}/{row['file']}") as source:
