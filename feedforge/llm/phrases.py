@@ -5,8 +5,8 @@ texts whose memory does not grow with them:
 
 * hashed counters give every phrase an upper bound of its count; only phrases whose parts
   and whole reach the least count can be frequent (Park, Chen and Yu, 1995);
-* phrases that pass become candidates and are laid out as double-array tries of bounded
-  size, which are broadcast one after another;
+* texts propose the phrases that pass; those whose hashes add up to the least count become
+  candidates and are laid out as double-array tries of bounded size, which are broadcast;
 * each trie is walked from all word starts of a text at once, a byte at a time, and the
   accepting states are counted exactly.
 
@@ -35,12 +35,17 @@ TOP = 2000
 COVERED_PERCENT = 50
 
 # Hashed counters of the first pass (as a power of two), dealt out in slices for summing.
-COUNTER_BITS = 25
+# With few counters a word of text, more phrases are proposed, but results stay the same.
+COUNTER_BITS = 26
+_FULL = 255
 _SLICE_BITS = 17
-# Phrases in one trie; more are counted in further passes.
-TRIE_PHRASES = 1_000_000
+# Phrases are dealt to tries by a hash of their first word, so a word is looked up in one trie.
+_SLOT_BITS = 12
+TRIE_PHRASES = 250_000
+# Tries that a task holds; more are counted in further passes.
+TRIES_AT_ONCE = 8
 # Bytes of text searched at once within a task.
-_CHUNK = 2_000_000
+_CHUNK = 1_000_000
 
 _SPACE, _BREAK = 0x20, 0x0A
 # Lower-case A-Z, tabs as spaces, and every mark that ends a piece as a line feed.
@@ -67,7 +72,7 @@ class Words:
 
     def hashes(self, language: str, words: int) -> Iterator[np.ndarray]:
         """For 1 to ``words`` words: the hash of the phrase from each word on."""
-        powers, inverses = _powers(max(len(self.data), _CHUNK).bit_length())
+        powers, inverses = _powers(max(len(self.data), 2 * _CHUNK).bit_length())
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.data * powers[:len(self.data)], dtype=np.uint64)))
         word = (sums[self.ends] - sums[self.starts]) * inverses[self.starts]
         word = (word ^ (word >> np.uint64(29))) * np.uint64(_MIX[0])
@@ -125,16 +130,21 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 def _sketch(max_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, totals = np.zeros(1 << COUNTER_BITS, np.int32), {}
+        counters, totals = np.zeros(1 << COUNTER_BITS, np.uint16), {}
         for language, words in _chunks(batches):
             totals[language] = totals.get(language, 0) + len(words.starts)
             for n, hashes in enumerate(words.hashes(language, max_words)):
-                np.add.at(counters, _bucket(hashes[words.left[:len(hashes)] > n]), 1)
+                buckets = _bucket(hashes[words.left[:len(hashes)] > n])
+                # Few enough at a time that a counter can't overflow before it is cut to _FULL.
+                for first in range(0, len(buckets), 60_000):
+                    some = buckets[first:first + 60_000]
+                    np.add.at(counters, some, 1)
+                    counters[some] = np.minimum(counters[some], _FULL)
         rows = [(language, n, None, None) for language, n in totals.items()]
         pack = zstandard.ZstdCompressor(level=1).compress
         for part, counts in enumerate(counters.reshape(-1, 1 << _SLICE_BITS)):
             if counts.any():
-                rows.append((None, None, part, pack(np.minimum(counts, 255).astype(np.uint8).tobytes())))
+                rows.append((None, None, part, pack(counts.astype(np.uint8).tobytes())))
         for first in range(0, len(rows), 32):
             yield _batch(rows[first:first + 32], _SKETCH)
     return run
@@ -150,11 +160,14 @@ def _frequent_slices(min_count: int):
                 total = sums.setdefault(part, np.zeros(1 << _SLICE_BITS, np.uint32))
                 total += np.frombuffer(unpack(counts), np.uint8)
         for part, total in sums.items():
-            # A counter stands for 255 at most, so larger least counts are tested by that.
-            yield _batch([(part, np.packbits(total >= min(min_count, 255)).tobytes())], "slice int, marks binary")
+            yield _batch([(part, np.packbits(total >= min(min_count, _FULL)).tobytes())], "slice int, marks binary")
     return run
 
 
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+
+
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     kinds = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     fields = [field.split() for field in schema.split(",")]
@@ -166,22 +179,25 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 # ------------------------------------------------------------ candidates
 
 def _propose(marks, max_words: int):
-    """Every phrase whose own counter and those of all phrases inside it are marked."""
+    """Every phrase whose own counter and those of all phrases inside it are marked, with how
+    often its hash occurs in a chunk of text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words in _chunks(batches):
-            inner = np.ones(len(words.starts) + 1, bool)
+            inner, data = np.ones(len(words.starts) + 1, bool), words.data.tobytes()
             for n, hashes in enumerate(words.hashes(language, max_words)):
+                slots = _slot(hashes) if n == 0 else slots
                 bucket = _bucket(hashes)
                 safe = (marks.value[bucket >> 3] >> (7 - (bucket & 7))) & 1 == 1
                 # Both phrases one word shorter have passed.
                 inner = safe & inner[:-1] & inner[1:] & (words.left[:len(hashes)] > n)
                 places = np.flatnonzero(inner)
-                places = places[np.unique(hashes[places], return_index=True)[1]]
-                data = words.data.tobytes()
+                _, which, seen = np.unique(hashes[places], return_index=True, return_counts=True)
+                places = places[which]
                 phrases = [data[s:e].decode() for s, e in zip(words.starts[places], words.ends[places + n])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
-                     pa.array([n + 1] * len(phrases), pa.int32())], ["lang", "phrase", "words"])
+                     pa.array([n + 1] * len(phrases), pa.int32()), pa.array(slots[places], pa.int32()), pa.array(seen, pa.int64())],
+                    ["lang", "phrase", "words", "slot", "seen"])
     return run
 
 
@@ -190,76 +206,101 @@ def _propose(marks, max_words: int):
 class Trie:
     """A double-array trie of keys, each a language, a line feed and a phrase.
 
-    From state ``s``, byte ``b`` leads to ``base[s] + b`` if ``check`` of that state is ``s``.
-    ``place[s]`` is the key that ends there, or -1; ``ids`` has the keys' numbers.
+    From state ``s``, a byte of code ``c`` leads to ``base[s] + c`` if ``check`` of that state is
+    ``s``.  ``place[s]`` is the key that ends there, or -1; ``ids`` has the keys' numbers.
+    Frequent bytes have small ``codes``, so that children lie close together.
     """
 
     def __init__(self, keys: pa.LargeStringArray, ids: pa.Int64Array):
+        text = np.frombuffer(keys.buffers()[2] or b"", np.uint8)
+        self.codes = np.argsort(np.argsort(-np.bincount(text, minlength=256), kind="stable")).astype(np.uint8)
+        keys = pa.Array.from_buffers(pa.large_binary(), len(keys), [None, keys.buffers()[1], pa.py_buffer(self.codes[text])])
         order = pc.sort_indices(keys)
         keys, self.ids = keys.take(order), ids.take(order).to_numpy()
         lengths = pc.binary_length(keys).to_numpy()
         data = np.frombuffer(keys.buffers()[2] or b"", np.uint8)
         offsets = np.cumsum(lengths) - lengths
-        live, state, free = np.arange(len(keys)), np.zeros(len(keys), np.int64), 1
-        bases, levels = [], []
+        live, state, first = np.arange(len(keys)), np.zeros(len(keys), np.int64), 0
+        # Each level's states follow those of the level before.
+        base, check, place = [np.zeros(1, np.int32)], [np.full(1, -1, np.int32)], [np.full(1, -1, np.int32)]
         for depth in range(int(lengths.max(initial=0))):
             inside = lengths[live] > depth
             live, state = live[inside], state[inside]
             byte = data[offsets[live] + depth].astype(np.int64)
-            # Sorted keys with a common beginning stand together, children in byte order.
+            # Sorted keys with a common beginning stand together, children in order of code.
             parent = np.flatnonzero(np.diff(state, prepend=-1))
             last = np.append(parent[1:], len(state)) - 1
             room = byte[last] - byte[parent] + 1
-            start = free + np.cumsum(room) - room
-            free += int(room.sum())
-            base = start - byte[parent]
-            bases.append((state[parent], base))
-            child = np.repeat(base, np.diff(np.append(parent, len(state)))) + byte
-            levels.append((child, state, live, lengths[live] == depth + 1))
+            free = first + len(base[-1])
+            starts = free + np.cumsum(room) - room - byte[parent]
+            base[-1][state[parent] - first] = starts
+            child = np.repeat(starts, np.diff(np.append(parent, len(state)))) + byte
+            ends = lengths[live] == depth + 1
+            first = free
+            for level, value in ((base, 0), (check, -1), (place, -1)):
+                level.append(np.full(int(room.sum()), value, np.int32))
+            check[-1][child - first] = state
+            place[-1][child[ends] - first] = live[ends]
             state = child
-        self.base = np.zeros(free, np.int32)
         # Bytes may lead past the last state.
-        self.check = np.full(free + 256, -1, np.int32)
-        self.place = np.full(free, -1, np.int32)
-        for states, base in bases:
-            self.base[states] = base
-        for child, parents, rows, ends in levels:
-            self.check[child] = parents
-            self.place[child[ends]] = rows[ends]
-
-    def count(self, words: Words, language: str, counts: np.ndarray) -> None:
-        """Add to ``counts``, by state, how often each key of ``language`` occurs."""
+        check.append(np.full(256, -1, np.int32))
+        self.base, self.check, self.place = map(np.concatenate, (base, check, place))
+
+    def count(self, words: Words, language: str, starts: np.ndarray, counts: np.ndarray) -> None:
+        """Add to ``counts`` how often each key of ``language`` occurs at ``starts``."""
         root = 0
         for byte in f"{language}\n".encode():
-            after = self.base[root] + byte
+            after = self.base[root] + self.codes[byte]
             if self.check[after] != root:
                 return
             root = after
-        places = words.starts
-        state = np.full(len(places), root, np.int32)
+        places, codes = starts, self.codes[words.data]
+        state, accepted = np.full(len(places), root, np.int32), []
         while len(places):
-            byte = words.data[places]
-            after = self.base[state] + byte
+            after = self.base[state] + codes[places]
             alive = np.flatnonzero(self.check[after] == state)
             places, state = places[alive] + 1, after[alive]
             following = words.data[places]
-            ended = state[((following == _SPACE) | (following == _BREAK)) & (self.place[state] >= 0)]
-            if len(ended):
-                found = np.bincount(ended - (first := int(ended.min())))
-                counts[first:first + len(found)] += found
+            accepted.append(self.place[state[(following == _SPACE) | (following == _BREAK)]])
+        # Count key -1, of states where no key ends, and drop it.
+        counts += np.bincount(np.concatenate([*accepted, [-1]]) + 1, minlength=len(counts) + 1)[1:]
 
 
-def _count(trie):
+def _count(tries: list):
+    """Count the phrases of ``tries``, each with the first and last slot it holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = trie.value
-        counts = np.zeros(len(found.place), np.int64)
+        counts = [np.zeros(len(trie.value.ids), np.int64) for _, _, trie in tries]
         for language, words in _chunks(batches):
-            found.count(words, language, counts)
-        states = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found.ids[found.place[states]]), pa.array(counts[states])], ["id", "f"])
+            slots = _slot(next(words.hashes(language, 1)))
+            for (first, last, trie), found in zip(tries, counts):
+                trie.value.count(words, language, words.starts[(slots >= first) & (slots <= last)], found)
+        for (_, _, trie), found in zip(tries, counts):
+            places = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(trie.value.ids[places]), pa.array(found[places])], ["id", "f"])
     return run
 
 
+def _shares(slots: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Tries as first and last slot, part and number of parts: slots in a row with up to
+    ``TRIE_PHRASES`` phrases, or a part of a slot that holds more."""
+    shares, size = [], 0
+    for slot, count in sorted(slots):
+        if shares and shares[-1][3] == 1 and size + count <= TRIE_PHRASES:
+            shares[-1] = (shares[-1][0], slot, 0, 1)
+            size += count
+        else:
+            parts, size = math.ceil(count / TRIE_PHRASES), count
+            shares += [(slot, slot, part, parts) for part in range(parts)]
+    return shares
+
+
+def _trie(candidates: DataFrame, first: int, last: int, part: int, parts: int) -> Trie:
+    chosen = F.col("slot").between(first, last) & (F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part)
+    keys = candidates.filter(chosen).select("lang", "phrase", "id").toArrow().combine_chunks()
+    names = [keys[name].combine_chunks().cast(pa.large_string()) for name in ("lang", "phrase")]
+    return Trie(pc.binary_join_element_wise(*names, pa.scalar("\n", pa.large_string())), keys["id"].combine_chunks())
+
+
 def count_phrases(docs: DataFrame, folder: str, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
     """Words by language (``lang``, ``n``) and all phrases of up to ``max_words`` words that
     occur ``min_count`` times or more (``lang``, ``phrase``, ``words``, ``f``).
@@ -276,21 +317,25 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int, max_words: int)
         marks[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(row["marks"], np.uint8)
 
     sent = spark.sparkContext.broadcast(marks)
-    proposed = docs.mapInArrow(_propose(sent, max_words), "lang string, phrase string, words int").distinct()
+    proposed = docs.mapInArrow(_propose(sent, max_words), "lang string, phrase string, words int, slot int, seen long")
+    # Hashes seen less often in all can't belong to a frequent phrase.
+    proposed = proposed.groupBy("lang", "phrase", "words", "slot").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= min_count)
     proposed.select("*", F.monotonically_increasing_id().alias("id")).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
-
-    shards = max(1, math.ceil(candidates.count() / TRIE_PHRASES))
-    for shard in range(shards):
-        keys = candidates.filter(F.pmod(F.xxhash64("lang", "phrase"), F.lit(shards)) == shard).toArrow().combine_chunks()
-        parts = [keys[name].combine_chunks().cast(pa.large_string()) for name in ("lang", "phrase")]
-        keyed = pc.binary_join_element_wise(*parts, pa.scalar("\n", pa.large_string()))
-        trie = spark.sparkContext.broadcast(Trie(keyed, keys["id"].combine_chunks()))
-        counted = docs.mapInArrow(_count(trie), "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
-        counted.filter(F.col("f") >= min_count).write.parquet(f"{folder}/counts/shard={shard}")
-        trie.unpersist()
+    sent.destroy()
+
+    shares = _shares([tuple(row) for row in candidates.groupBy("slot").count().collect()])
+    for step in range(0, max(1, len(shares)), TRIES_AT_ONCE):
+        tries = [(first, last, spark.sparkContext.broadcast(_trie(candidates, first, last, part, parts)))
+                 for first, last, part, parts in shares[step:step + TRIES_AT_ONCE]]
+        counted = docs.mapInArrow(_count(tries), "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
+        counted.filter(F.col("f") >= min_count).write.parquet(f"{folder}/counts/step={step}")
+        for _, _, trie in tries:
+            trie.destroy()
     counts = spark.read.schema("id long, f long").parquet(f"{folder}/counts")
-    return totals, candidates.join(counts, "id").select("lang", "phrase", "words", "f")
+    # Scores read these counts several times.
+    candidates.join(counts, "id").select("lang", "phrase", "words", "f").write.parquet(f"{folder}/counted")
+    return totals, spark.read.parquet(f"{folder}/counted")
 
 
 # ------------------------------------------------------------ scores

@@ -64,10 +64,18 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     assert words == [("en", w.strip(".")) for w in text.split()] + [("fr", "deux"), ("fr", "mots")]
 
 
+def test_shares_hold_every_slot_within_bounds(monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 10)
+    assert phrases._shares([(3, 4), (1, 6), (7, 25), (8, 1), (9, 9), (12, 1)]) == [
+        (1, 3, 0, 1), (7, 7, 0, 3), (7, 7, 1, 3), (7, 7, 2, 3), (8, 9, 0, 1), (12, 12, 0, 1)]
+    assert phrases._shares([]) == []
+
+
 def test_trie_counts_only_its_keys():
     keys = ["en\na", "en\na b", "en\nab", "de\na", "en\nb a b"]
     trie = phrases.Trie(pa.array(keys, pa.large_string()), pa.array(range(5), pa.int64()))
-    counts = phrases.np.zeros(len(trie.place), int)
-    trie.count(phrases.Words(b"a b a b\na abc ab"), "en", counts)
-    trie.count(phrases.Words(b"a b"), "fr", counts)
-    assert {int(trie.ids[trie.place[s]]): int(counts[s]) for s in counts.nonzero()[0]} == {0: 3, 1: 2, 2: 1, 4: 1}
+    counts = phrases.np.zeros(5, int)
+    for language, text in (("en", b"a b a b\na abc ab"), ("fr", b"a b")):
+        words = phrases.Words(text)
+        trie.count(words, language, words.starts, counts)
+    assert {int(trie.ids[i]): int(counts[i]) for i in range(5)} == {0: 3, 1: 2, 2: 1, 3: 0, 4: 1}
