@@ -220,18 +220,10 @@ def import_paged_json_readings(spark: SparkSession, tables_dir: str, out_dir: st
 
 def datex_status(spark: SparkSession, tables_dir: str):
     """(readings, rejects) of DATEX II status publications."""
-    from feedforge.sources.xml_feeds import DATEX_STATUS_SCHEMA, elements, parse_xml
+    from feedforge.sources.xml_feeds import DATEX_STATUS_SCHEMA, datex_status_elements, elements, parse_xml
 
     docs, rejects = parse_xml(fetches_of(spark, tables_dir, "xml"), DATEX_STATUS_SCHEMA)
-    joined = lambda arrays: F.coalesce(F.flatten(F.filter(arrays, lambda a: a.isNotNull())), F.array())
-    # Status elements stand in the publication or its extension, directly or in tables.
-    below = lambda parent: F.concat(
-        F.coalesce(parent["parkingFacilityStatus"], F.array()),
-        joined(parent["parkingFacilityTableStatusPublication"]["parkingFacilityStatus"]))
-    publication = F.col("doc.payloadPublication")
-    statuses = F.concat(below(publication), joined(F.transform(publication["genericPublicationExtension"], below)))
-    with_ref = F.filter(statuses, lambda s: s["parkingFacilityReference"].isNotNull())
-    rows = elements(docs, with_ref)
+    rows = elements(docs, datex_status_elements(F.col("doc.payloadPublication")))
     el = F.col("el")
     raw_status = F.lower(F.trim(F.get(el["parkingFacilityStatus"], 0)))
     rows = rows.select(

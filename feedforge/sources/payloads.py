@@ -35,14 +35,20 @@ def payload_kind(fmt: Column) -> Column:
     return F.when(fmt.isin(*vocab.PAYLOAD_KINDS), fmt)
 
 
-def json_body(text: Column) -> Column:
-    """The text as one JSON value (Variant); null when it is anything else.
+_END = "feedforge-end-of-body"
 
-    The parser stops after the first value, so the text is read as a list, which must
-    then hold just one.
+
+def with_json(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: the text as one JSON value (Variant); null when it is anything else.
+
+    The parser stops after the first value, so the text is read as the first item of a list
+    whose second one marks its end.  The list has a projection of its own, which keeps Spark
+    from parsing the text once for each use.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END}"]')))
+    ends = F.try_variant_get("__listed", "$[1]", "string") == _END
+    return (df.withColumn("__listed", listed)
+            .withColumn(name, F.when(ends, F.try_variant_get("__listed", "$[0]", "variant"))).drop("__listed"))
 
 
 def scan_payloads(fetches: DataFrame) -> DataFrame:
@@ -52,8 +58,9 @@ def scan_payloads(fetches: DataFrame) -> DataFrame:
     text = F.when(kind.isNull() | (kind != "xlsx"), utf8_text(F.col("content")))
     out = fetches.withColumns({"kind": kind, "n_bytes": F.length("content").cast("int"), "text": text})
     is_json = F.col("kind").isin("json", "geojson")
-    bad_json = is_json & json_body(strip_comment_lines(decoded_text(F.col("content")))).isNull()
+    out = with_json(out, F.when(is_json, strip_comment_lines(decoded_text(F.col("content")))), "__body")
+    bad_json = is_json & F.col("__body").isNull()
     reason = (F.when(F.col("kind").isNull(), F.lit("unknown_format"))
               .when(F.col("n_bytes") == 0, F.lit("empty"))
               .when(bad_json, F.lit("invalid_json")))
-    return out.withColumns({"ok": reason.isNull(), "reason": reason})
+    return out.withColumns({"ok": reason.isNull(), "reason": reason}).drop("__body")

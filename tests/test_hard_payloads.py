@@ -9,7 +9,7 @@ from feedforge.operators.cleaning import complete_counts, height_cm
 from feedforge.operators.joins import overlay_attributes
 from feedforge.sources import html, xlsx
 from feedforge.sources.csv_feeds import read_csv_mapped
-from feedforge.sources.payloads import json_body
+from feedforge.sources.payloads import with_json
 from feedforge.storage import path_exists
 from feedforge.streaming.state import latest_version, write_version
 
@@ -41,7 +41,7 @@ def test_deep_and_unclosed_markup(spark):
 @pytest.mark.parametrize("text,valid", [('{"a":1}', True), ('{"a":1} rest', False), ('{"a":1},{"a":2}', False), ("", False),
                                         ("3", True), ("null", True), ('{"a":', False)])
 def test_json_is_one_whole_value(spark, text, valid):
-    body = spark.createDataFrame([(text,)], "t string").select(F.to_json(json_body(F.col("t"))).alias("b")).first().b
+    body = with_json(spark.createDataFrame([(text,)], "t string"), F.col("t"), "b").select(F.to_json("b").alias("b")).first().b
     assert (body is not None) == valid and (not valid or json.loads(body) == json.loads(text))
 
 
