@@ -75,6 +75,6 @@ def extract_coordinates(text: Column, style: str = "wkt"):
 
 
 def rounded_decimal(col: Column, places: int = 7) -> Column:
-    """Half-even rounding to ``places`` decimals, as decimal(10, places)."""
-    return F.bround(col.cast("decimal(20,10)"), places).cast(f"decimal(10,{places})")
-
+    """Half-even rounding to ``places`` decimals, as decimal(10, places); null when the value
+    does not fit, as with projected coordinates in place of degrees."""
+    return F.bround(col.try_cast("decimal(20,10)"), places).try_cast(f"decimal(10,{places})")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions import vocab
+from feedforge.functions.geo import rounded_decimal
 from feedforge.functions.text import map_values
 from feedforge.functions.times import with_parsed_time
 from feedforge.operators.cleaning import normalize_status
@@ -131,8 +132,8 @@ def keyed_sites(spark: SparkSession, tables_dir: str):
         map_values(typ, vocab.KEYED_JSON_SITE_TYPES).alias("type"),
         typ.alias("__typ"),
         vget(r, "$.stellplaetze", "int").alias("capacity"),
-        F.bround(vget(r, "$.position.lat", "decimal(38,18)"), 7).cast("decimal(10,7)").alias("lat"),
-        F.bround(vget(r, "$.position.lon", "decimal(38,18)"), 7).cast("decimal(10,7)").alias("lon"),
+        rounded_decimal(vget(r, "$.position.lat", "decimal(38,18)")).alias("lat"),
+        rounded_decimal(vget(r, "$.position.lon", "decimal(38,18)")).alias("lon"),
         vget(r, "$.dynamisch.kurzparker_frei", "int").alias("realtime_free_capacity"),
         vget(r, "$.dynamisch.zeit").alias("__zeit"))
     sites = _utc_time(sites, F.col("__zeit"), "realtime_data_updated_at").drop("__zeit")

@@ -54,30 +54,18 @@ def checked_realtime(spark: SparkSession, tables_dir: str):
     return quarantine(checked, keys=("payload_id", "source_id", "uid"))
 
 
-# Columns of the realtime status table: identity, time, status and the main counts.
-REALTIME_STATUS_COLUMNS = ("payload_id", "source_id", "uid", "realtime_data_updated_at",
-                           "realtime_opening_status", "realtime_capacity", "realtime_free_capacity")
-
-
-def import_realtime_status(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None,
-                           out_dir: str | None = None) -> DataFrame:
-    """Valid realtime records with a normalized opening status: identity,
-    time, status and the main counts.  Failing rows go to rejects with
-    payload, uid, field and reason; with ``out_dir`` the full accepted
-    records, sub-capacity counts unchanged, are written too."""
+def import_realtime_status(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Valid realtime records with a normalized opening status and all counts as they
+    came.  Failing rows go to rejects with payload, uid, field and reason."""
     accepted, rejects = checked_realtime(spark, tables_dir)
     if rejects_dir:
         rejects.write.mode("errorifexists").parquet(rejects_dir)
-    if out_dir:
-        accepted.select(*REALTIME_COLUMNS).write.mode("errorifexists").parquet(out_dir)
-    return accepted.select(*REALTIME_STATUS_COLUMNS)
+    return accepted.select(*REALTIME_COLUMNS)
 
 
 IMPORT_REALTIME_STATUS_SQL = """
-SELECT payload_id, source_id, uid, realtime_data_updated_at,
-  CASE WHEN upper(trim(realtime_opening_status)) IN ('OPEN','CLOSED','UNKNOWN')
-       THEN upper(trim(realtime_opening_status)) ELSE 'UNKNOWN' END AS realtime_opening_status,
-  realtime_capacity, realtime_free_capacity
+SELECT * REPLACE (CASE WHEN upper(trim(realtime_opening_status)) IN ('OPEN','CLOSED','UNKNOWN')
+                       THEN upper(trim(realtime_opening_status)) ELSE 'UNKNOWN' END AS realtime_opening_status)
 FROM (SELECT DISTINCT * FROM status_records)
 WHERE uid IS NOT NULL AND realtime_data_updated_at IS NOT NULL
   AND coalesce(realtime_capacity >= 0, true) AND coalesce(realtime_free_capacity >= 0, true)

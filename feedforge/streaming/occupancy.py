@@ -1,97 +1,58 @@
 """Streaming ingestion of readings as they land.
 
-Rows are read with a file stream source and processed in ``foreachBatch``:
-statuses normalized, counts completed, rows of unknown sources set aside,
-repeats within the batch reduced to the first-landed row, then appended to
-the output table unless an earlier batch already wrote that key.  The output
-is partitioned by source; within it files hold sorted runs of fetch days, so
-the key check reads only the files whose days the batch can touch.
-
-Replaying a batch after a failure writes nothing twice (the key check), and
-dropped rows are written per batch with overwrite, so the result does not
-depend on batch boundaries or restarts.
+Each micro-batch drops rows of unknown sources, keeps the first-landed row of each reading,
+cleans it and appends it.  A reading may land again in a later batch, or an earlier landing
+may arrive late, so the first landing of all is chosen when the table is read; the result
+does not depend on how rows are split into batches.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedforge.functions.times import utc_date
 from feedforge.operators.cleaning import complete_counts, normalize_status
-from feedforge.operators.joins import small_side
-from feedforge.storage import path_exists
-from feedforge.streaming.state import stream_folder
+from feedforge.streaming.commits import append_batch, committed, start_stream
 
 KEY = ("payload_id", "pos", "lot_id")
 OUTPUT_COLUMNS = ("payload_id", "pos", "source_id", "lot_id", "fetched_at", "ingested_at", "status",
                   "num_free", "num_occupied", "capacity")
+# The values as landed; of rows that land at the same time the least counts, nulls first.
+LANDING = ("ingested_at", "num_free", "num_occupied", "capacity", "status", "source_id", "fetched_at")
+READINGS = ("payload_id string, pos int, source_id string, lot_id string, fetched_at timestamp, ingested_at timestamp,"
+            " status string, num_free int, num_occupied int, capacity int, landing struct<ingested_at: timestamp,"
+            " num_free: int, num_occupied: int, capacity: int, status: string, source_id: string, fetched_at: timestamp>")
+
+
+def first_landed(rows: DataFrame) -> DataFrame:
+    """The row of each reading with the least ``landing``."""
+    values = [c for c in rows.columns if c not in KEY]
+    return (rows.groupBy(*KEY).agg(F.min_by(F.struct(*values), "landing").alias("r"))
+            .select(*KEY, *[f"r.{c}" for c in values]))
 
 
-def clean_batch(batch: DataFrame, sources: DataFrame):
-    """(kept, dropped) of one batch: the first-landed row per key of the
-    rows whose source is known, normalized; and rows of unknown sources."""
-    marked = batch.join(sources.withColumn("__known", F.lit(True)), "source_id", "left")
-    dropped = (marked.filter(F.col("__known").isNull()).drop("__known")
-               .withColumn("reason", F.lit("unknown_source")))
-    known = marked.filter(F.col("__known").isNotNull()).drop("__known")
-    # First landed wins; rows landing at the same instant are ordered by
-    # their values so the choice never depends on batch layout.
-    landing = F.struct("ingested_at", "status", "num_free", "num_occupied", "capacity", "fetched_at")
-    first = (known.groupBy(*KEY)
-             .agg(F.min_by(F.struct(*[c for c in OUTPUT_COLUMNS if c not in KEY]), landing)
-                  .alias("__r"))
-             .select(*KEY, "__r.*"))
-    first = complete_counts(first.withColumn("status", normalize_status(F.col("status"))))
-    first = first.withColumn("fetch_day", utc_date(F.col("fetched_at")))
-    return first.select(*OUTPUT_COLUMNS, "fetch_day"), dropped
+def clean_batch(batch: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings, dropped) of one batch: clean first-landed readings, and rows of unknown sources."""
+    sources = sources.select("source_id").distinct()
+    dropped = batch.join(sources, "source_id", "left_anti").withColumn("reason", F.lit("unknown_source"))
+    first = first_landed(batch.join(sources, "source_id", "left_semi").withColumn("landing", F.struct(*LANDING)))
+    clean = complete_counts(first.withColumn("status", normalize_status(F.col("status"))))
+    return clean.select(*OUTPUT_COLUMNS, "landing"), dropped
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sources: DataFrame,
-                  out_dir: str, dropped_dir: str) -> None:
-    kept, dropped = clean_batch(batch, sources)
-    table = os.path.join(out_dir, "readings")
-    if path_exists(spark, table):
-        # Keys can only repeat within the same fetch, and fetches land in
-        # time order: files holding only days before this batch's first fetch
-        # day are skipped by the Parquet statistics of the pushed filter.
-        first_day = kept.agg(F.min("fetch_day")).first()[0]
-        if first_day is not None:
-            existing = (spark.read.parquet(table).filter(F.col("fetch_day") >= F.lit(first_day))
-                        .select("source_id", "fetch_day", *KEY))
-            kept = kept.join(existing, ["source_id", "fetch_day", *KEY], "left_anti")
-    # Range partitioning samples the keys, so a source holding a large share
-    # of a day is split over several tasks; each file still covers a narrow,
-    # sorted run of days for the statistics-based skipping above.
-    (kept.repartitionByRange("source_id", "fetch_day", "payload_id")
-     .sortWithinPartitions("source_id", "fetch_day")
-     .write.mode("append").partitionBy("source_id").parquet(table))
-    (dropped.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").parquet(os.path.join(dropped_dir, f"batch_id={batch_id}")))
+def process_batch(batch: DataFrame, batch_id: int, sources: DataFrame, root: str) -> None:
+    readings, dropped = clean_batch(batch, sources)
+    append_batch(batch.sparkSession, root, batch_id, {"readings": readings, "dropped": dropped})
 
 
-def start_ingest(spark: SparkSession, source_path: str, schema: T.StructType, sources: DataFrame,
-                 out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                 available_now: bool = True):
-    """Start the ingestion stream; returns the StreamingQuery."""
-    reader = spark.readStream.schema(schema)
-    source_path, glob = stream_folder(source_path)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
-    dims = small_side(sources.select("source_id").distinct())
-    dropped_dir = os.path.join(out_dir, "dropped")
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, dims, out_dir, dropped_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def start_ingest(spark: SparkSession, source_path: str, schema: T.StructType, sources: DataFrame, root: str, **options):
+    """Start the ingestion stream; returns the StreamingQuery.  ``root`` holds the tables,
+    the commit log and the stream's checkpoint, which belong together."""
+    return start_stream(spark, source_path, schema, f"{root}/checkpoint",
+                        lambda batch, batch_id: process_batch(batch, batch_id, sources, root), **options)
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "readings")).select(*OUTPUT_COLUMNS)
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per reading, from its first landing so far."""
+    return first_landed(committed(spark, root, "readings", READINGS)).select(*OUTPUT_COLUMNS)

@@ -24,7 +24,7 @@ STATE_COLUMNS = KEYS + VALUES + ("n_records",)
 def batch_winners(batch: DataFrame) -> DataFrame:
     valid = batch.filter(F.col("uid").isNotNull() & F.col("realtime_data_updated_at").isNotNull())
     order = F.struct("realtime_data_updated_at", "payload_id", "realtime_free_capacity",
-                     "realtime_opening_status", "realtime_capacity")
+                     "realtime_capacity", "realtime_opening_status")
     best = valid.groupBy(*KEYS).agg(
         F.max_by(F.struct(*VALUES), order).alias("__r"),
         F.max(order).alias("__order"),

@@ -132,3 +132,8 @@ def test_known_zone_and_unknown_zone_text(spark):
     # Noon in Berlin in winter is 11:00 UTC; an unknown or missing zone is unreadable.
     noon_utc = int(dt.datetime(2024, 3, 4, 11, tzinfo=dt.timezone.utc).timestamp())
     assert [r.secs for r in parsed] == [noon_utc, noon_utc + 3600, None, None, None]
+
+
+def test_coordinates_out_of_range_give_null(spark):
+    df = spark.createDataFrame([("5496205.8",), ("1000",), ("-12.34567891",), ("1e99",), (None,)], "t string")
+    assert [str(r[0]) for r in df.select(geo.rounded_decimal(F.col("t"))).collect()] == ["None", "None", "-12.3456789", "None", "None"]

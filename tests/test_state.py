@@ -4,41 +4,39 @@ boundaries and restarts; merging state in steps equals merging at once."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedforge.plans import streams
 from feedforge.sources.tables import read_table
-from feedforge.streaming import occupancy as occ_stream
 from feedforge.streaming import status as status_stream
 from oracle import assert_same
 
 
-def _land_in_parts(spark, tables, table, parts):
+def _land_in_parts(spark, tables, table, parts, latest_first=False):
     """Write ``table`` as ``parts`` files ordered by landing time; return the folder."""
     folder = tempfile.mkdtemp(prefix=f"landed-{table}-")
     df = read_table(spark, tables, table)
-    order = "ingested_at" if table == "occupancy" else "realtime_data_updated_at"
-    ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(F.col(order).asc_nulls_first())))
+    order = F.col("ingested_at" if table == "occupancy" else "realtime_data_updated_at")
+    ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(
+        order.desc_nulls_last() if latest_first else order.asc_nulls_first(), F.rand(5))))
     for i in range(1, parts + 1):
         ranked.filter(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(
             os.path.join(folder, f"part{i:02d}"))
     return folder
 
 
-def test_ingest_stream_with_restart_equals_batch(spark):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_ingest_stream_with_restart_equals_batch(spark, latest_first):
+    """Repeats and ties are split over batches, and early landings may come last."""
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    landed = _land_in_parts(spark, tables, "occupancy", 4)
-    out, ck = tempfile.mkdtemp(prefix="ingest-out-"), tempfile.mkdtemp(prefix="ingest-ck-")
-    schema = read_table(spark, tables, "occupancy").schema
-    feeds = read_table(spark, tables, "feeds", ["source_id"])
-    # First run sees two of the four files, one per micro-batch, then stops.
-    q = occ_stream.start_ingest(spark, f"{landed}/part0[12]", schema, feeds, out, ck, max_files_per_trigger=1)
-    q.awaitTermination()
-    # The restart reads the remaining files from the same checkpoint.
-    q = occ_stream.start_ingest(spark, f"{landed}/part*", schema, feeds, out, ck, max_files_per_trigger=1)
-    q.awaitTermination()
-    assert_same(occ_stream.read_ingested(spark, out), streams.INGEST_OCCUPANCY_STREAM_SQL, tables)
+    landed = _land_in_parts(spark, tables, "occupancy", 4, latest_first)
+    root = tempfile.mkdtemp(prefix="ingest-")
+    # First run sees two of the four files, one per micro-batch, then stops; the second reads the rest.
+    streams.ingest_occupancy_stream(spark, tables, root, f"{landed}/part0[12]", max_files_per_trigger=1)
+    found = streams.ingest_occupancy_stream(spark, tables, root, f"{landed}/part*", max_files_per_trigger=1)
+    assert_same(found, streams.INGEST_OCCUPANCY_STREAM_SQL, tables)
 
 
 def test_latest_status_stream_equals_batch(spark):
