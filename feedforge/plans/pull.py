@@ -156,47 +156,6 @@ def apply_extractor(spark: SparkSession, tables_dir: str, fn=flat_json_extractor
     return run(fetches_of(spark, tables_dir, kind), fn, schema)
 
 
-# ------------------------------------------------------------ DATEX II facility tables
-
-def import_datex_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Static sites from DATEX II facility tables: name, total capacity,
-    position, record time, and capacities by kind of assigned spaces (the
-    last entry of a kind wins)."""
-    from feedforge.functions.geo import rounded_decimal
-    from feedforge.functions.numbers import parse_decimal, parse_int
-    from feedforge.operators.aggregation import pivot_last
-    from feedforge.sources.xml_feeds import DATEX_SITES_SCHEMA, elements, parse_xml
-
-    docs, _ = parse_xml(fetches_of(spark, tables_dir, "xml"), DATEX_SITES_SCHEMA)
-    facilities = F.concat(
-        F.coalesce(F.col("doc.payloadPublication.genericPublicationExtension.parkingFacilityTablePublication"
-                         ".parkingFacilityTable.parkingFacility"), F.array()),
-        F.coalesce(F.col("doc.payloadPublication.parkingFacilityTable.parkingFacility"), F.array()))
-    rows = elements(docs, facilities, "f")
-    sites = rows.select(
-        "payload_id", "source_id", "pos", F.col("f._id").alias("uid"),
-        F.trim(F.col("f.parkingFacilityName")).alias("name"),
-        parse_int(F.col("f.totalParkingCapacity")).alias("capacity"),
-        rounded_decimal(parse_decimal(F.col("f.facilityLocation.locationForDisplay.latitude"))).alias("lat"),
-        rounded_decimal(parse_decimal(F.col("f.facilityLocation.locationForDisplay.longitude"))).alias("lon"),
-        F.col("f.parkingFacilityRecordVersionTime").alias("__t"), F.col("f.assignedParkingSpaces").alias("__a"))
-    sites = _utc_time(sites, F.col("__t"), "static_data_updated_at").drop("__t")
-    spaces = sites.select("payload_id", "uid", F.posexplode("__a").alias("__i", "s"))
-    desc = F.col("s.descriptionOfAssignedParkingSpaces")
-    kind = (F.when(desc["personTypeForWhichSpacesAssigned"] == "disabled", "disabled")
-            .when(desc["personTypeForWhichSpacesAssigned"] == "women", "woman")
-            .when(desc["personTypeForWhichSpacesAssigned"] == "families", "family")
-            .when(desc["characteristicsOfVehiclesForWhichSpacesAssigned"]["fuelType"] == "battery", "charging")
-            .when(desc["characteristicsOfVehiclesForWhichSpacesAssigned"]["vehicleType"] == "lorry", "truck")
-            .when(desc["characteristicsOfVehiclesForWhichSpacesAssigned"]["vehicleType"] == "bus", "bus"))
-    entries = spaces.select("payload_id", "uid", "__i", kind.alias("kind"),
-                            parse_int(F.col("s.numberOfAssignedParkingSpaces")).alias("n"))
-    kinds = ("disabled", "woman", "family", "charging", "truck", "bus")
-    wide = pivot_last(entries, ["payload_id", "uid"], "kind", "n", ["__i"], kinds)
-    wide = wide.select("payload_id", "uid", *[F.col(k).alias(f"capacity_{k}") for k in kinds])
-    return sites.drop("__a").join(wide, ["payload_id", "uid"], "left")
-
-
 # ------------------------------------------------------------ WFS/GML and flat XML lists
 
 # WFS feature collection of parking garages (root wfs:FeatureCollection).
