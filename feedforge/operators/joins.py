@@ -78,11 +78,6 @@ def choose_catalog(stored: DataFrame, extracted: DataFrame, key: str = "source_i
     return stored.unionByName(extracted.join(covered, key, "left_anti"), allowMissingColumns=True)
 
 
-def suppress_covered(df: DataFrame, covered: DataFrame, keys) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` a preferred source does not also supply."""
-    return df.join(covered.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def overlay_attributes(layers, keys, fields, defaults: dict | None = None) -> DataFrame:
     """Layer attribute tables, later layers winning, over ``defaults``.
 
@@ -120,3 +115,17 @@ def overlay_attributes(layers, keys, fields, defaults: dict | None = None) -> Da
             value = F.when(F.array_contains("__supplied", f), F.col(f"__top_{f}")).otherwise(value)
         cols.append(value.alias(f))
     return out.select(*keys, *cols)
+
+
+def merge_layers(entries: DataFrame, keys, fields, order, defaults: dict | None = None) -> DataFrame:
+    """One row per key whose fields come from the uppermost entry that supplies each.
+
+    ``supplied`` names the fields an entry supplies; a supplied field wins even when it is null.
+    Entries rank by the columns ``order``, the greatest winning; a field that no entry supplies
+    has its default.  Any number of layers takes one aggregate that combines before the shuffle.
+    """
+    rank = F.struct(*order)
+    winner = lambda f: F.max_by(F.struct(F.col(f)), F.when(F.array_contains("supplied", f), F.struct(rank, F.col(f)))).alias(f)
+    merged = entries.groupBy(*keys).agg(*[winner(f) for f in fields])
+    default = lambda f: F.lit((defaults or {}).get(f))
+    return merged.select(*keys, *[F.when(F.col(f).isNull(), default(f)).otherwise(F.col(f)[f]).alias(f) for f in fields])

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.functions.numbers import parse_int
+from feedforge.functions.numbers import parse_decimal, parse_int
 from feedforge.functions.text import legacy_id, utrim
 from feedforge.operators.cleaning import complete_counts, derive_status as status_from_rules
+from feedforge.operators.nearby import distance, valid_position
 from feedforge.plans.feeds import _utc_time, fetches_of
-from feedforge.sources.html import html_page_text, html_records, html_table_rows
+from feedforge.sources.html import html_page_text, html_records, html_table_rows, text_blocks
+from feedforge.sources.payloads import PAYLOAD_COLUMNS, decoded_text
+from feedforge.sources.tables import read_table, spread
 
 # Header words of occupancy tables and the field each column feeds.
 TABLE_HEADERS = {"name": "Name", "capacity": "Kapazität", "free": "Frei", "status": "Status", "info": "Info"}
@@ -145,37 +148,66 @@ def pick_preferred(spark: SparkSession, tables_dir: str, pattern: str = r"/lots/
                        pick.alias("link"), F.when(pick.isNull(), F.lit("no_matching_link")).alias("error"))
 
 
-# Labels of lot detail pages and the field each one feeds.
-DETAIL_LABELS = {"Adresse": "address", "Kapazität": "capacity", "Breitengrad": "latitude",
-                 "Längengrad": "longitude"}
+def lot_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each lot's own page says: ``name``, ``capacity``, ``address``, ``latitude`` and
+    ``longitude``; empty texts, unreadable numbers and impossible positions are null."""
+    pages = read_table(spark, tables_dir, "detail_pages", PAYLOAD_COLUMNS)
+    pages = spread(pages, "payload_id").withColumn("blocks", text_blocks(decoded_text(F.col("content"))))
+    text = lambda column: F.when(utrim(column) != "", utrim(column))
 
+    def beside(label: str) -> Column:
+        place = F.array_position("blocks", label).cast("int")
+        return F.when(place > 0, text(F.get("blocks", place)))
+
+    found = pages.select("payload_id", "source_id", "crawl_id", "fetched_at", "url", text(F.get("blocks", F.lit(0))).alias("name"),
+                         parse_int(beside("Anzahl")).alias("capacity"), beside("Adresse").alias("address"),
+                         parse_decimal(beside("Breitengrad")).alias("latitude"), parse_decimal(beside("Längengrad")).alias("longitude"))
+    known = valid_position(F.col("latitude"), F.col("longitude"))
+    return found.withColumns({c: F.when(known, F.col(c)) for c in ("latitude", "longitude")})
 
-def join_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listed lots with address, capacity and position from each lot's own
-    detail page, matched by crawl and resolved link.  Lots whose detail page
-    was not fetched keep nulls."""
-    from feedforge.operators.aggregation import pivot_last
 
-    html = fetches_of(spark, tables_dir, "html")
+def join_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed lots with address, capacity and position from each lot's own detail page,
+    matched by crawl and resolved link.  Lots whose page was not fetched keep nulls."""
     listing = table_rows_with_header(spark, tables_dir).filter(F.col("link").isNotNull())
-    pages = html.select("payload_id", "crawl_id", "url")
-    listing = listing.join(pages, "payload_id").withColumn(
-        "detail_url", F.regexp_replace(_absolute(F.col("link"), F.col("url")), "^http:", "https:"))
-    text = html_page_text(html).join(pages, "payload_id")
-    lines = text.select("crawl_id", F.regexp_replace("url", "^http:", "https:").alias("detail_url"),
-                        F.posexplode(F.split("text", "\n")).alias("__n", "line"))
-    pairs = lines.filter(F.col("line").contains(":")).select(
-        "crawl_id", "detail_url", "__n", utrim(F.substring_index("line", ":", 1)).alias("label"),
-        utrim(F.expr("substring(line, instr(line, ':') + 1)")).alias("value"))
-    details = pivot_last(pairs, ["crawl_id", "detail_url"], "label", "value", ["__n"], tuple(DETAIL_LABELS))
-    details = details.select("crawl_id", "detail_url", *[F.col(k).alias(v) for k, v in DETAIL_LABELS.items()])
-    joined = listing.select("payload_id", "crawl_id", "source_id", "pos", "name", "detail_url").join(
-        details, ["crawl_id", "detail_url"], "left")
-    from feedforge.functions.numbers import parse_decimal
-    return joined.select("payload_id", "source_id", "pos", "name", "detail_url", "address",
-                         parse_int(F.col("capacity")).alias("capacity"),
-                         parse_decimal(F.col("latitude")).alias("latitude"),
-                         parse_decimal(F.col("longitude")).alias("longitude"))
+    pages = fetches_of(spark, tables_dir, "html").select("payload_id", "crawl_id", "url")
+    secure = lambda url: F.regexp_replace(url, "^http:", "https:").alias("detail_url")
+    listing = listing.join(pages, "payload_id").select("payload_id", "crawl_id", "source_id", "pos", "name", secure(_absolute(F.col("link"), F.col("url"))))
+    values = ("address", "capacity", "latitude", "longitude")
+    # A page fetched twice in a crawl counts once, as last fetched.
+    details = (lot_details(spark, tables_dir).groupBy("crawl_id", secure(F.col("url")))
+               .agg(F.max_by(F.struct(*values), F.struct("fetched_at", "payload_id")).alias("d")))
+    return listing.join(details, ["crawl_id", "detail_url"], "left").select(
+        "payload_id", "source_id", "pos", "name", "detail_url", *[f"d.{v}" for v in values])
+
+
+def find_outdated_lots(spark: SparkSession, tables_dir: str, metres: float = 50) -> DataFrame:
+    """Catalog lots whose own page now gives another capacity, address or position.
+
+    A page belongs to the lot of its source and name; names and IDs that a source lists twice
+    are ambiguous and left out.  Each lot's newest page counts, and what it lacks is no
+    difference.  ``changed`` lists what differs.
+    """
+    text = lambda name: F.when(F.trim(name) != "", F.trim(name))
+    known = valid_position(F.col("latitude"), F.col("longitude"))
+    lots = read_table(spark, tables_dir, "lot_catalog", ["source_id", "lot_id", "name", "capacity", "address", "latitude", "longitude"]).select(
+        "source_id", "lot_id", text("name").alias("name"), F.struct(
+            "capacity", text("address").alias("address"), F.when(known, F.col("latitude")).alias("latitude"),
+            F.when(known, F.col("longitude")).alias("longitude")).alias("old"))
+    once = lots
+    for key in ("name", "lot_id"):
+        repeated = lots.groupBy("source_id", key).count().filter("count > 1").select("source_id", key)
+        once = once.join(repeated, ["source_id", key], "left_anti")
+    values = ("payload_id", "capacity", "address", "latitude", "longitude")
+    newest = (lot_details(spark, tables_dir).groupBy("source_id", "name")
+              .agg(F.max_by(F.struct(*values), F.struct("fetched_at", "payload_id")).alias("new")))
+    both = once.join(newest, ["source_id", "name"])
+    other = lambda f: F.col(f"new.{f}").isNotNull() & ~F.col(f"new.{f}").eqNullSafe(F.col(f"old.{f}"))
+    moved = F.coalesce(distance(*[F.col(f"{side}.{c}") for side in ("old", "new") for c in ("latitude", "longitude")]) > metres, F.lit(True))
+    changed = F.concat_ws(",", F.when(other("capacity"), "capacity"), F.when(other("address"), "address"),
+                          F.when(F.col("new.latitude").isNotNull() & moved, "position"))
+    return both.withColumn("changed", changed).filter("changed <> ''").select(
+        "source_id", "lot_id", "new.payload_id", "changed", *[f"new.{v}" for v in values[1:]])
 
 
 def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
