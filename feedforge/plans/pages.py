@@ -150,7 +150,8 @@ def pick_preferred(spark: SparkSession, tables_dir: str, pattern: str = r"/lots/
 
 def lot_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each lot's own page says: ``name``, ``capacity``, ``address``, ``latitude`` and
-    ``longitude``; empty texts, unreadable numbers and impossible positions are null."""
+    ``longitude``, of which ``supplied`` lists those it has a place for; empty texts, unreadable
+    numbers and impossible positions are null."""
     pages = read_table(spark, tables_dir, "detail_pages", PAYLOAD_COLUMNS)
     pages = spread(pages, "payload_id").withColumn("blocks", text_blocks(decoded_text(F.col("content"))))
     text = lambda column: F.when(utrim(column) != "", utrim(column))
@@ -159,9 +160,11 @@ def lot_details(spark: SparkSession, tables_dir: str) -> DataFrame:
         place = F.array_position("blocks", label).cast("int")
         return F.when(place > 0, text(F.get("blocks", place)))
 
-    found = pages.select("payload_id", "source_id", "crawl_id", "fetched_at", "url", text(F.get("blocks", F.lit(0))).alias("name"),
-                         parse_int(beside("Anzahl")).alias("capacity"), beside("Adresse").alias("address"),
-                         parse_decimal(beside("Breitengrad")).alias("latitude"), parse_decimal(beside("Längengrad")).alias("longitude"))
+    labels = {"capacity": "Anzahl", "address": "Adresse", "latitude": "Breitengrad", "longitude": "Längengrad"}
+    supplied = F.array_compact(F.array(*[F.when(F.array_contains("blocks", label), F.lit(field)) for field, label in labels.items()]))
+    found = pages.select("payload_id", "source_id", "crawl_id", "fetched_at", "url", supplied.alias("supplied"), text(F.get("blocks", F.lit(0))).alias("name"),
+                         parse_int(beside(labels["capacity"])).alias("capacity"), beside(labels["address"]).alias("address"),
+                         *[parse_decimal(beside(labels[c])).alias(c) for c in ("latitude", "longitude")])
     known = valid_position(F.col("latitude"), F.col("longitude"))
     return found.withColumns({c: F.when(known, F.col(c)) for c in ("latitude", "longitude")})
 
