@@ -193,11 +193,9 @@ def _propose(marks, max_words: int):
                 places = np.flatnonzero(inner)
                 _, which, seen = np.unique(hashes[places], return_index=True, return_counts=True)
                 places = places[which]
-                phrases = [data[s:e].decode() for s, e in zip(words.starts[places], words.ends[places + n])]
+                keys = [f"{language}\n{data[s:e].decode()}" for s, e in zip(words.starts[places], words.ends[places + n])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
-                     pa.array([n + 1] * len(phrases), pa.int32()), pa.array(slots[places], pa.int32()), pa.array(seen, pa.int64())],
-                    ["lang", "phrase", "words", "slot", "seen"])
+                    [pa.array(keys, pa.string()), pa.array(slots[places], pa.int32()), pa.array(seen, pa.int64())], ["key", "slot", "seen"])
     return run
 
 
@@ -295,10 +293,9 @@ def _shares(slots: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
 
 
 def _trie(candidates: DataFrame, first: int, last: int, part: int, parts: int) -> Trie:
-    chosen = F.col("slot").between(first, last) & (F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part)
-    keys = candidates.filter(chosen).select("lang", "phrase", "id").toArrow().combine_chunks()
-    names = [keys[name].combine_chunks().cast(pa.large_string()) for name in ("lang", "phrase")]
-    return Trie(pc.binary_join_element_wise(*names, pa.scalar("\n", pa.large_string())), keys["id"].combine_chunks())
+    chosen = F.col("slot").between(first, last) & (F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+    keys = candidates.filter(chosen).select("key", "id").toArrow().combine_chunks()
+    return Trie(keys["key"].combine_chunks().cast(pa.large_string()), keys["id"].combine_chunks())
 
 
 def count_phrases(docs: DataFrame, folder: str, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
@@ -317,9 +314,9 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int, max_words: int)
         marks[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(row["marks"], np.uint8)
 
     sent = spark.sparkContext.broadcast(marks)
-    proposed = docs.mapInArrow(_propose(sent, max_words), "lang string, phrase string, words int, slot int, seen long")
+    proposed = docs.mapInArrow(_propose(sent, max_words), "key string, slot int, seen long")
     # Hashes seen less often in all can't belong to a frequent phrase.
-    proposed = proposed.groupBy("lang", "phrase", "words", "slot").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= min_count)
+    proposed = proposed.groupBy("key", "slot").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= min_count)
     proposed.select("*", F.monotonically_increasing_id().alias("id")).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     sent.destroy()
@@ -333,8 +330,12 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int, max_words: int)
         for _, _, trie in tries:
             trie.destroy()
     counts = spark.read.schema("id long, f long").parquet(f"{folder}/counts")
+    phrase = F.substring_index("key", "\n", -1)
+    counted = candidates.join(counts, "id").select(
+        F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"),
+        F.size(F.split(phrase, " ")).alias("words"), "f")
     # Scores read these counts several times.
-    candidates.join(counts, "id").select("lang", "phrase", "words", "f").write.parquet(f"{folder}/counted")
+    counted.write.parquet(f"{folder}/counted")
     return totals, spark.read.parquet(f"{folder}/counted")
 
 
