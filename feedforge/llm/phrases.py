@@ -341,11 +341,6 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int, max_words: int)
 
 # ------------------------------------------------------------ scores
 
-def _part(phrase, first: int, words):
-    """``words`` words of a phrase from word ``first`` on."""
-    return F.array_join(F.slice(F.split(phrase, " "), first + 1, words), " ")
-
-
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP,
                  covered_percent: int = COVERED_PERCENT) -> DataFrame:
     """The ``top`` phrases of each language by how much oftener their words stand together
@@ -365,10 +360,12 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     phrases = counted.filter("words > 1").withColumnRenamed("f", "a")
 
     part = lambda name, count: counted.select("lang", F.col("phrase").alias(name), F.col("f").alias(count))
-    cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
-    cuts = cuts.withColumns({"left": _part("phrase", 0, F.col("k")),
-                             "right": F.expr("array_join(slice(split(phrase, ' '), k + 1, words - k), ' ')")})
+    # A cut phrase travels as its two parts alone.
+    cuts = phrases.select("lang", "a", F.explode(F.expr(
+        "transform(sequence(1, words - 1), k -> struct(k, array_join(slice(split(phrase, ' '), 1, k), ' ') AS left,"
+        " array_join(slice(split(phrase, ' '), k + 1, words - k), ' ') AS right))")).alias("cut")).select("lang", "a", "cut.*")
     cuts = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
+    cuts = cuts.withColumn("phrase", F.concat_ws(" ", "left", "right"))
     whole = lambda name: F.col(name).cast("decimal(16,0)")
     # a is at most l and r, so the quotient is a million at most.
     cuts = cuts.withColumns({"top": whole("a") * whole("a") * F.lit(1_000_000).cast("decimal(7,0)"), "low": whole("l") * whole("r")})
