@@ -402,12 +402,9 @@ def test_import_csv_sites(spark, tables):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_realtime_status_full_records_keep_sub_capacities(spark, tables, tmp_path):
-    out = str(tmp_path / "accepted")
-    status = realtime.import_realtime_status(spark, tables, out_dir=out)
-    assert tuple(status.columns) == realtime.REALTIME_STATUS_COLUMNS
-    full = spark.read.parquet(out)
-    assert tuple(full.columns) == realtime.REALTIME_COLUMNS
+def test_realtime_status_keeps_sub_capacities(spark, tables):
+    full = realtime.import_realtime_status(spark, tables)
+    assert tuple(full.columns) == realtime.REALTIME_COLUMNS and len(full.columns) == 21
     source = pq.read_table(os.path.join(tables, "status_records.parquet")).to_pylist()
     passing = {tuple(r.values()) for r in source
                if r["uid"] is not None and r["realtime_data_updated_at"] is not None
@@ -417,4 +414,4 @@ def test_realtime_status_full_records_keep_sub_capacities(spark, tables, tmp_pat
     want = {tuple(row[names.index(c)] for c in plain) for row in passing}
     got = {tuple(r[c] for c in plain) for r in full.collect()}
     assert got == want
-    assert full.count() == status.count() == len(passing)
+    assert full.count() == len(passing)
