@@ -154,56 +154,3 @@ def apply_extractor(spark: SparkSession, tables_dir: str, fn=flat_json_extractor
     from feedforge.operators.extract import apply_extractor as run
 
     return run(fetches_of(spark, tables_dir, kind), fn, schema)
-
-
-# ------------------------------------------------------------ WFS/GML and flat XML lists
-
-# WFS feature collection of parking garages (root wfs:FeatureCollection).
-GML_SCHEMA = ("featureMember array<struct<parkhaus: struct<_id: string, id: string, name: string, art: string, "
-              "stellplaetze_gesamt: string, frei: string, status: string, situation: string, received: string, "
-              "strasse: string, hausnr: string, ort: string, "
-              "the_geom: struct<Point: struct<pos: string>>>>>, _corrupt_record string")
-# Flat list of garages (root parkhaeuser).
-FLAT_XML_SCHEMA = ("parkhaus array<struct<name: string, aktuell: string, gesamt: string, status: string, "
-                   "zeitstempel: string>>, _corrupt_record string")
-
-
-def import_xml_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings and lot details from WFS/GML feature collections (UTM
-    positions converted to WGS84, addresses composed from street, number and
-    town) and from flat XML garage lists (current count is occupied)."""
-    from feedforge.functions.geo import utm_to_wgs84
-    from feedforge.functions.numbers import parse_int
-    from feedforge.functions.text import slug_id
-    from feedforge.operators.cleaning import complete_counts
-    from feedforge.sources.xml_feeds import elements, parse_xml
-
-    xml = fetches_of(spark, tables_dir, "xml")
-    gml_docs, _ = parse_xml(xml, GML_SCHEMA)
-    gml = elements(gml_docs, F.col("doc.featureMember"), "m").select("payload_id", "source_id", "pos",
-                                                                    F.col("m.parkhaus").alias("p"))
-    pos_text = F.split(F.trim(F.col("p.the_geom.Point.pos")), r"\s+")
-    lat, lon = utm_to_wgs84(F.get(pos_text, 0).try_cast("double"), F.get(pos_text, 1).try_cast("double"))
-    status_word = F.lower(F.trim(F.col("p.situation")))
-    gml_rows = gml.select(
-        "payload_id", "source_id", "pos",
-        slug_id(F.col("source_id"), F.coalesce(F.col("p.name"), F.col("p.id"))).alias("id"),
-        F.col("p.name").alias("name"),
-        F.when(status_word.isin("frei", "besetzt"), "open").when(status_word == "störung", "error")
-        .otherwise("closed").alias("status"),
-        parse_int(F.col("p.frei")).alias("num_free"), F.lit(None).cast("int").alias("num_occupied"),
-        parse_int(F.col("p.stellplaetze_gesamt")).alias("capacity"),
-        F.concat_ws(", ", F.concat_ws(" ", F.col("p.strasse"), F.col("p.hausnr")), F.col("p.ort")).alias("address"),
-        lat.alias("latitude"), lon.alias("longitude"))
-    flat_docs, _ = parse_xml(xml, FLAT_XML_SCHEMA)
-    flat = elements(flat_docs, F.col("doc.parkhaus"), "p").select(
-        "payload_id", "source_id", "pos", slug_id(F.col("source_id"), F.col("p.name")).alias("id"),
-        F.col("p.name").alias("name"),
-        F.when(F.trim(F.col("p.status")) == "Offen", "open").when(F.trim(F.col("p.status")) == "Geschlossen",
-                                                                   "closed").otherwise("unknown").alias("status"),
-        F.lit(None).cast("int").alias("num_free"), parse_int(F.col("p.aktuell")).alias("num_occupied"),
-        parse_int(F.col("p.gesamt")).alias("capacity"), F.lit(None).cast("string").alias("address"),
-        F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"))
-    out = gml_rows.unionByName(flat).filter(F.col("name").isNotNull())
-    return complete_counts(out)
-

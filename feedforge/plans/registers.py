@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedforge.functions.geo import utm_to_wgs84
 from feedforge.functions.numbers import parse_decimal, parse_int
-from feedforge.functions.text import map_values
+from feedforge.functions.text import map_values, slug_id
+from feedforge.operators.cleaning import complete_counts
 from feedforge.plans.feeds import _utc_time, _write
 from feedforge.sources.json_feeds import parse_body, records_at, vget
 from feedforge.sources.payloads import PAYLOAD_COLUMNS
@@ -153,3 +154,66 @@ def import_station_inventories(spark: SparkSession, tables_dir: str, rejects_dir
     sites, rejects = station_sites(documents_of(spark, tables_dir, "json"))
     _write(rejects, rejects_dir)
     return sites
+
+
+# ------------------------------------------------------------ WFS/GML registers and flat garage lists
+
+def _projected() -> tuple[Column, Column]:
+    """WGS84 position of an element's ``pos``, easting and northing in UTM zone 32."""
+    parts = F.split(value_of("pos"), r"\s+")
+    return utm_to_wgs84(F.get(parts, 0).try_cast("double"), F.get(parts, 1).try_cast("double"))
+
+
+def _entrance() -> Column:
+    """The entrance, else street and house number, without leading spaces and commas."""
+    return F.regexp_replace(F.coalesce(value_of("einfahrt"), F.concat_ws(" ", value_of("strasse"), value_of("hausnr"))), "^[ ,]+", "")
+
+
+def import_xml_readings(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Readings with lot details from WFS registers and from flat garage lists, whose current
+    count is that of occupied spaces.  Malformed documents are rejected."""
+    rows, rejects = xml_elements(documents_of(spark, tables_dir, "xml"), ("featureMember", "parkhaus"), time="zeitstempel")
+    _write(rejects, rejects_dir)
+    member = F.col("name") == "featureMember"
+    word, (lat, lon) = F.lower(value_of("status")), _projected()
+    free = parse_int(value_of("frei"))
+    address = _entrance()
+    rows = rows.filter(member | (F.col("root") != "FeatureCollection")).select(
+        "payload_id", "source_id", "pos", slug_id(F.col("source_id"), value_of("name")).alias("id"), value_of("name").alias("name"),
+        F.when(member & free.isNull(), "nodata").when(word.isin("frei", "besetzt", "offen"), "open").when(word == "störung", "error")
+        .when(member | (word == "geschlossen"), "closed").otherwise("unknown").alias("status"),
+        free.alias("num_free"), parse_int(value_of("aktuell")).alias("num_occupied"),
+        parse_int(value_of("stellplaetze_gesamt", "gesamt")).alias("capacity"), F.when(address != "", address).alias("address"),
+        lat.alias("latitude"), lon.alias("longitude"), F.coalesce(value_of("received"), "time").alias("__time"))
+    # Times are written as "11.03.2024, 21:54" or "19.04.2024 20:14:53".
+    stated = F.regexp_replace(F.replace("__time", F.lit(","), F.lit("")), r"^(\d\d)\.(\d\d)\.(\d{4}) (\d\d:\d\d:\d\d)$", "$3-$2-$1T$4")
+    rows = _utc_time(rows, stated, "lot_timestamp").drop("__time")
+    return complete_counts(rows.filter("name IS NOT NULL"))
+
+
+def track_lot_history(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Each lot's details over time from archived WFS registers, a row for each version.
+
+    A new version begins when name, capacity, live coverage or position change.  Documents that
+    don't list a lot change nothing; of a lot listed twice in one the last entry counts.
+    """
+    rows, rejects = xml_elements(documents_of(spark, tables_dir, "xml"), ("featureMember",))
+    _write(rejects, rejects_dir)
+    lat, lon = _projected()
+    live = ~F.coalesce(value_of("situation") == "keine Auslastungsdaten", F.lit(False))
+    listed = rows.filter("root = 'FeatureCollection'").select(
+        "source_id", value_of("id").alias("uid"), "fetched_at", "payload_id", "pos", F.struct(
+            value_of("name").alias("name"), parse_int(value_of("stellplaetze_gesamt")).alias("capacity"), live.alias("live"),
+            value_of("pos").alias("place")).alias("details"), lat.alias("lat"), lon.alias("lon"), _entrance().alias("address"))
+    values = ("details", "lat", "lon", "address")
+    listed = (listed.groupBy("source_id", "uid", "fetched_at", "payload_id").agg(F.max_by(F.struct(*values), "pos").alias("r"))
+              .select("source_id", "uid", "fetched_at", "payload_id", "r.*"))
+    order = Window.partitionBy("source_id", "uid").orderBy("fetched_at", "payload_id")
+    begins = ~F.col("details").eqNullSafe(F.lag("details").over(order))
+    versions = listed.withColumn("begins", begins).withColumn("version", F.sum(F.col("begins").cast("int")).over(order).cast("int"))
+    place = F.struct("fetched_at", "payload_id")
+    versions = versions.groupBy("source_id", "uid", "version").agg(
+        F.min("fetched_at").alias("valid_from"), F.max_by(F.struct(*values), place).alias("last"))
+    following = F.lead("valid_from").over(Window.partitionBy("source_id", "uid").orderBy("version"))
+    return versions.select("source_id", "uid", "version", "valid_from", following.alias("valid_to"), "last.details.name", "last.details.capacity",
+                           "last.details.live", "last.lat", "last.lon", "last.address")

@@ -127,3 +127,50 @@ def test_station_inventories_equal_plain_parser(spark, tmp_path, table_set):
     assert {tuple(r) for r in found.collect()} == want and want
     rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
     assert {(r.payload_id, r.pos) for r in rejects} == rejected and all(r.reason for r in rejects)
+
+
+def plain_versions(documents):
+    """Versions of each lot of the WFS registers, by walking through its listings."""
+    listings, versions = {}, {}
+    for document in sorted(documents, key=lambda d: (d.fetched_at, d.payload_id)):
+        try:
+            root = ET.fromstring(document.content)
+        except ET.ParseError:
+            continue
+        if not root.tag.endswith("}FeatureCollection"):
+            continue
+        for member in (e for e in root if e.tag.endswith("}featureMember")):
+            values = {e.tag.split("}")[-1]: (e.text or "").strip() for e in member.iter()}
+            capacity = values.get("stellplaetze_gesamt")
+            details = (values["name"], capacity and int(capacity), values.get("situation") != "keine Auslastungsdaten", values.get("pos"))
+            address = values.get("einfahrt") or " ".join(values[k] for k in ("strasse", "hausnr") if k in values)
+            listings.setdefault((document.source_id, values["id"]), {})[document.payload_id] = (document.fetched_at, details, address.lstrip(" ,"))
+    for key, lot in listings.items():
+        found = versions.setdefault(key, [])
+        for at, details, address in lot.values():
+            if not found or found[-1][1] != details:
+                found.append([at, details, address])
+            found[-1][2] = address
+    return versions
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.1"])
+def test_lot_history_equals_a_walk_through_listings(spark, table_set):
+    versions = plain_versions(spark.read.parquet(f"{tables(table_set)}/feed_documents.parquet").filter("format = 'xml'").collect())
+    want = {(*key, i + 1): (v[0], lot[i + 1][0] if i + 1 < len(lot) else None, *v[1][:3], v[1][3] is not None, v[2])
+            for key, lot in versions.items() for i, v in enumerate(lot)}
+    found = {(r.source_id, r.uid, r.version): r for r in registers.track_lot_history(spark, tables(table_set)).collect()}
+    assert {k: (r.valid_from, r.valid_to, r.name, r.capacity, r.live, r.lat is not None, r.address) for k, r in found.items()} == want and want
+    assert all(r.lat is None or 45 < r.lat < 56 and 5 < r.lon < 16 for r in found.values())
+
+
+def test_readings_from_wfs_and_flat_lists(spark, tmp_path):
+    member = "<g:featureMember><p><name>P 1</name><stellplaetze_gesamt>9</stellplaetze_gesamt>{}</p></g:featureMember>"
+    wfs = f"<g:FeatureCollection xmlns:g='urn:g'>{member.format('<frei>4</frei><status>frei</status><einfahrt>, Am Markt 1</einfahrt><received>11.03.2024, 21:54</received><g:Point><g:pos>500000 5427936.5</g:pos></g:Point>')}{member.format('<strasse>Weg</strasse><hausnr>2</hausnr>')}</g:FeatureCollection>"
+    flat = "<l><zeitstempel>19.04.2024 20:14:53</zeitstempel><parkhaus><name>H</name><aktuell>3</aktuell><gesamt>5</gesamt><status>Geschlossen</status></parkhaus></l>"
+    rows = registers.import_xml_readings(spark, write_documents(spark, tmp_path, "xml", wfs, flat, "<l"), f"{tmp_path}/rejects").orderBy("payload_id", "pos").collect()
+    assert [(r.status, r.num_free, r.num_occupied, r.capacity, r.address, r.lot_timestamp) for r in rows] == [
+        ("open", 4, 5, 9, "Am Markt 1", dt.datetime(2024, 3, 11, 21, 54)), ("nodata", None, None, 9, "Weg 2", None),
+        ("closed", 2, 3, 5, None, dt.datetime(2024, 4, 19, 20, 14, 53))]
+    assert (rows[0].latitude, rows[0].longitude) == (pytest.approx(49.0, abs=.01), pytest.approx(9.0))
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 1
