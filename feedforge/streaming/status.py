@@ -45,7 +45,7 @@ def start_latest_status(spark: SparkSession, source_path: str, schema: T.StructT
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
     reader = spark.readStream.schema(schema)
-    source_path, glob = stream_folder(source_path)
+    source_path, glob = stream_folder(spark, source_path)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
