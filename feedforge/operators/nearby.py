@@ -6,11 +6,14 @@ surface and grid cells are cubes, so poles and the date line need no special car
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedforge.operators.components import connect
+
 EARTH_RADIUS = 6_371_000.0
 AXES = ("x", "y", "z")
 # Cells of the nearest-neighbour search as powers of two to an axis, from about 800 km to 200 m.
@@ -61,6 +64,53 @@ def near_any(df: DataFrame, others: DataFrame, metres: float, keys: tuple[str, .
     return own.join(around, match, "left_semi" if matched else "left_anti").drop(*[f"__own_{a}" for a in AXES])
 
 
+# Parts of a cell to an axis when groups are formed; cell numbers take 21 bits an axis.
+_PARTS = 8
+_SIDE = 1 << 21
+
+
+def with_neighbours(df: DataFrame, metres: float, name: str) -> DataFrame:
+    """Add the long column ``name``, equal for rows joined by a chain of positions that are at
+    most ``metres`` (12 or more) apart.  ``df`` has valid ``lat`` and ``lon``.
+
+    Cells are so small that all their points are neighbours; only cells are linked.  Whether two
+    cells have neighbours follows from the bounds of their parts, and positions are compared only
+    between parts for which the bounds leave it open, so crowded places don't give all pairs.
+    """
+    reach = 2 * math.sin(metres / EARTH_RADIUS / 2)
+    width = reach / math.sqrt(3) * (1 - 1e-6)
+    if 2 / width >= _SIDE:
+        raise ValueError("positions less than 12 m apart can't be told by cells")
+    near, far = (reach * reach * f for f in (1 + 1e-6, 1 - 1e-6))
+    number = lambda values, base: (values[0] * base + values[1]) * base + values[2]
+    cells = [F.floor((F.col(a) + 1) / width) for a in AXES]
+    parts = [F.floor((F.col(a) + 1) / width * _PARTS) - c * _PARTS for a, c in zip(AXES, cells)]
+    located = with_space(df.select("lat", "lon").distinct()).withColumns({"cell": number(cells, _SIDE), "part": number(parts, _PARTS)})
+    boxes = located.groupBy("cell", "part").agg(*[f(a).alias(f"{a}{i}") for a in AXES for i, f in enumerate((F.min, F.max))])
+    boxes = boxes.groupBy("cell").agg(F.collect_list(F.struct("part", *[f"{a}{i}" for a in AXES for i in (0, 1)])).alias("boxes"))
+
+    around = [number(d, _SIDE) for d in itertools.product(range(-2, 3), repeat=3)]
+    asked = boxes.select(F.col("cell").alias("a"), F.explode(F.array(*[F.col("cell") + d for d in around if d > 0])).alias("b"))
+    pairs = asked.join(boxes.select(F.col("cell").alias("b"), F.col("boxes").alias("theirs")), "b").join(
+        boxes.select(F.col("cell").alias("a"), F.col("boxes").alias("own")), "a")
+    gap = lambda p, q: sum(F.pow(F.greatest(p[f"{a}0"] - q[f"{a}1"], q[f"{a}0"] - p[f"{a}1"], F.lit(0.0)), 2) for a in AXES)
+    span = lambda p, q: sum(F.pow(F.greatest(p[f"{a}1"] - q[f"{a}0"], q[f"{a}1"] - p[f"{a}0"]), 2) for a in AXES)
+    certain = F.exists("own", lambda p: F.exists("theirs", lambda q: span(p, q) <= far))
+    unsure = F.flatten(F.transform("own", lambda p: F.transform(
+        F.filter("theirs", lambda q: gap(p, q) <= near), lambda q: F.struct(p["part"].alias("own"), q["part"].alias("theirs")))))
+    # A null stands for neighbours that need no comparison.
+    pairs = pairs.select("a", "b", F.explode(F.when(certain, F.array(F.lit(None))).otherwise(unsure)).alias("parts"))
+    side = lambda cell, part, suffix: located.select(
+        F.col("cell").alias(cell), F.col("part").alias(part), F.col("lat").alias(f"lat{suffix}"), F.col("lon").alias(f"lon{suffix}"))
+    first, second = side("a", "own", 1), side("b", "theirs", 2)
+    compared = pairs.filter("parts IS NOT NULL").select("a", "b", "parts.*").join(first, ["a", "own"])
+    apart = distance(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
+    compared = compared.join(second, (compared["b"] == second["b"]) & (compared["theirs"] == second["theirs"]) & (apart <= metres), "left_semi")
+    roots = connect(pairs.filter("parts IS NULL").select("a", "b").union(compared.select("a", "b")))
+    groups = located.join(roots, located["cell"] == roots["node"], "left").select("lat", "lon", F.coalesce("root", "cell").alias(name))
+    return df.join(groups, ["lat", "lon"])
+
+
 def _cell(level: int) -> Column:
     """Number of the cube that holds a point, of ``2 ** level`` to an axis."""
     side = 1 << level

@@ -385,12 +385,12 @@ def workbook_column(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", low).strip("_")
 
 
-def xlsx_rows(spark: SparkSession, tables_dir: str, headers=WORKBOOK_HEADERS):
-    """(rows, rejects) of workbooks: one row per sheet row after the header
-    whose first cell is not empty, columns found by exact header name."""
+def workbook_records(payloads: DataFrame, headers) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of workbooks: one row per sheet row after the header with its ``cells``,
+    columns found by exact header name; unreadable workbooks and missing headers are rejected."""
     from feedforge.sources.xlsx import workbook_rows
 
-    raw = workbook_rows(fetches_of(spark, tables_dir, "xlsx"))
+    raw = workbook_rows(payloads)
     missing = F.array_compact(F.array(*[
         F.when(F.coalesce(F.array_position("header", h), F.lit(0)) == 0, F.lit(h)) for h in headers]))
     raw = raw.withColumn("__missing", missing)
@@ -398,10 +398,16 @@ def xlsx_rows(spark: SparkSession, tables_dir: str, headers=WORKBOOK_HEADERS):
               .when(F.size("__missing") > 0, F.concat(F.lit("missing header: "), F.array_join("__missing", ", "))))
     rejects = (raw.filter(reason.isNotNull()).select("payload_id", "source_id", reason.alias("reason"))
                .dropDuplicates(["payload_id"]))
-    rows = raw.filter(reason.isNull() & F.col("row_num").isNotNull() & F.get("cells", 0).isNotNull())
     cols = [F.get(F.col("cells"), (F.array_position("header", h) - 1).cast("int")).alias(workbook_column(h))
             for h in headers]
-    return rows.select("payload_id", "source_id", "row_num", *cols), rejects
+    rows = raw.filter(reason.isNull() & F.col("row_num").isNotNull())
+    return rows.select("payload_id", "source_id", "row_num", "cells", *cols), rejects
+
+
+def xlsx_rows(spark: SparkSession, tables_dir: str, headers=WORKBOOK_HEADERS):
+    """(rows, rejects) of fetched workbooks, without rows whose first cell is empty."""
+    rows, rejects = workbook_records(fetches_of(spark, tables_dir, "xlsx"), headers)
+    return rows.filter(F.get("cells", 0).isNotNull()).drop("cells"), rejects
 
 
 def read_xlsx_mapped(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.operators.nearby import nearest, valid_position
+from feedforge.operators.components import with_group
+from feedforge.operators.nearby import nearest, valid_position, with_neighbours
 from feedforge.sources.tables import read_table
+from feedforge.storage import materialize
 
 
 def placed_lots(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -36,6 +38,20 @@ def suggest_alternatives(spark: SparkSession, tables_dir: str, count: int = 3) -
         F.col("point.num_free").alias("alt_free"), "distance_m")
 
 
+def group_parking_areas(spark: SparkSession, tables_dir: str, metres: float = 100) -> DataFrame:
+    """The parking area of every catalog lot, with the area's number of lots and total capacity.
+
+    Lots at most ``metres`` apart share an area, and so do all lots joined by a chain of such
+    neighbours.  An area goes by its first lot.
+    """
+    lots = materialize(with_neighbours(placed_lots(spark, tables_dir, "capacity"), metres, "area"))
+    areas = lots.groupBy("area").agg(F.min(F.struct("source_id", "lot_id")).alias("first"), F.count(F.lit(1)).alias("n_lots"),
+                                     F.sum(F.col("capacity").cast("long")).alias("area_capacity"))
+    return with_group(lots, areas, "area").select(
+        "source_id", "lot_id", F.col("first.source_id").alias("area_source_id"), F.col("first.lot_id").alias("area_lot_id"),
+        "n_lots", "area_capacity")
+
+
 def single_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """``source_id``, ``lot_id``, ``payload_id`` and ``columns`` of each fetch's reading of a lot.
 

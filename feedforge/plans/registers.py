@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedforge.functions.geo import utm_to_wgs84
+from feedforge.functions.geo import extract_coordinates, utm_to_wgs84
 from feedforge.functions.numbers import parse_decimal, parse_int
-from feedforge.functions.text import map_values, slug_id
+from feedforge.functions.text import map_values, slug_id, utrim
 from feedforge.operators.cleaning import complete_counts
-from feedforge.plans.feeds import _utc_time, _write
+from feedforge.operators.nearby import valid_position
+from feedforge.plans.feeds import _utc_time, _write, workbook_column, workbook_records
+from feedforge.sources.csv_feeds import column_name, read_csv_mapped
 from feedforge.sources.json_feeds import parse_body, records_at, vget
-from feedforge.sources.payloads import PAYLOAD_COLUMNS
+from feedforge.sources.payloads import PAYLOAD_COLUMNS, utf8_text
 from feedforge.sources.tables import read_table, spread
 from feedforge.sources.xml_elements import value_of, values_of, xml_elements
 
@@ -156,6 +158,74 @@ def import_station_inventories(spark: SparkSession, tables_dir: str, rejects_dir
     return sites
 
 
+# ------------------------------------------------------------ registers sent as files
+
+# Headers of ID, name, type, capacity and position in comma-separated files and in workbooks.
+FILE_HEADERS = ("id", "ort", "type", "Kapazität", "GEOM")
+UTM_HEADERS = ("AnlagenNr", "AnlageNamen", "Art_der_Anlage", "Anzahl_Stellplätze_gesamt", "POINT_X", "POINT_Y")
+# Type words of both and the site type each gives.
+FILE_TYPES = {"parkhaus": "CAR_PARK", "tiefgarage": "UNDERGROUND", "parkfläche": "OFF_STREET_PARKING_GROUND", "p+r": "OTHER"}
+UTM_TYPES = {"Parkhaus": "CAR_PARK", "Tiefgarage": "UNDERGROUND", "Parkplatz": "OFF_STREET_PARKING_GROUND", "Am Straßenrand": "ON_STREET"}
+REGISTER_COLUMNS = ("uid", "name", "type", "capacity", "lat", "lon")
+
+
+def _file_records(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, rejects) of comma-separated files with WKT points."""
+    readable = utf8_text(F.col("content")).isNotNull()
+    rows, rejects = read_csv_mapped(documents.filter(readable), FILE_HEADERS, ",")
+    refused = documents.filter(~readable).select("payload_id", "source_id", F.lit("not valid UTF-8").alias("reason"))
+    uid, name, kind, capacity, place = (F.col(column_name(h)) for h in FILE_HEADERS)
+    lat, lon = extract_coordinates(place)
+    kind = map_values(kind, FILE_TYPES)
+    fault = F.when(F.col("cut_off"), "record is cut off").when(kind.isNull(), "unmapped type")
+    return rows.select("payload_id", "source_id", "pos", uid.alias("uid"), name.alias("name"), kind.alias("type"),
+                       capacity.alias("stated"), lat.alias("lat"), lon.alias("lon"), fault.alias("fault")), rejects.unionByName(refused)
+
+
+def _utm_records(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, rejects) of workbooks with positions in UTM zone 32 north; empty sheet rows are no records."""
+    rows, rejects = workbook_records(documents, UTM_HEADERS)
+    rows = rows.filter(F.exists("cells", lambda c: c.isNotNull()))
+    uid, name, kind, capacity, east, north = (F.col(workbook_column(h)) for h in UTM_HEADERS)
+    east, north = parse_decimal(east), parse_decimal(north)
+    # Beyond these the projection would lead back to some other place on earth.
+    on_grid = east.between(0, 1_000_000) & north.between(0, 10_000_000) & ~((east == 0) & (north == 0))
+    lat, lon = (F.when(on_grid, degrees) for degrees in utm_to_wgs84(east, north))
+    pos = F.row_number().over(Window.partitionBy("payload_id").orderBy("row_num")) - 1
+    return rows.select("payload_id", "source_id", pos.alias("pos"), uid.alias("uid"), name.alias("name"), map_values(kind, UTM_TYPES).alias("type"),
+                       capacity.alias("stated"), lat.alias("lat"), lon.alias("lon"), F.lit(None).cast("string").alias("fault")), rejects
+
+
+def register_file_sites(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(sites, rejects) of registers sent as comma-separated files or as workbooks.
+
+    Documents that can't be read or lack a header are rejected whole, records singly with their
+    ID and first fault.
+    """
+    (files, refused), (sheets, unread) = (
+        read(documents_of(spark, tables_dir, kind)) for read, kind in ((_file_records, "csv"), (_utm_records, "xlsx")))
+    stated = utrim(F.col("stated"))
+    rows = files.unionByName(sheets).withColumn("capacity", parse_int(F.col("stated")))
+    unknown = stated.isNull() | stated.isin("", "-")
+    reason = (F.when(F.col("fault") == "record is cut off", F.col("fault"))
+              .when(F.coalesce(F.col("uid") == "", F.lit(True)), "missing ID").when(F.coalesce(F.col("name") == "", F.lit(True)), "missing name")
+              .when(F.col("fault").isNotNull(), F.col("fault"))
+              .when(~unknown & ~F.coalesce(F.col("capacity") >= 0, F.lit(False)), F.concat(F.lit("capacity is no whole number: "), "stated"))
+              .when(~valid_position(F.col("lat"), F.col("lon")), "no valid position"))
+    rows = rows.withColumn("reason", reason)
+    rejects = rows.filter("reason IS NOT NULL").select("payload_id", "source_id", "pos", "uid", "reason")
+    return (rows.filter("reason IS NULL").select("payload_id", "source_id", "pos", *REGISTER_COLUMNS),
+            rejects.unionByName(refused.unionByName(unread), allowMissingColumns=True))
+
+
+def import_register_files(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Static sites with WGS84 positions from the registers that cities send as files; rejected
+    documents and records are written to ``rejects_dir`` with their reason when given."""
+    sites, rejects = register_file_sites(spark, tables_dir)
+    _write(rejects, rejects_dir)
+    return sites
+
+
 # ------------------------------------------------------------ WFS/GML registers and flat garage lists
 
 def _projected() -> tuple[Column, Column]:

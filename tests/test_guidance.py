@@ -73,3 +73,52 @@ def test_alternatives_equal_all_pairs(spark, table_set):
                 want[(*key, rank)] = (*other, state[other][1].num_free, pytest.approx(far, abs=1e-3))
     found = {tuple(r)[:3]: tuple(r)[3:] for r in guidance.suggest_alternatives(spark, tables(table_set)).collect()}
     assert found == want and want
+
+
+def grouped(points, metres_apart):
+    """First index of every point's group, by joining all pairs."""
+    group = list(range(len(points)))
+
+    def find(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, p in enumerate(points):
+        for j in range(i):
+            if metres(p, points[j]) <= metres_apart:
+                a, b = sorted((find(i), find(j)))
+                group[b] = a
+    return [find(i) for i in range(len(points))]
+
+
+@pytest.mark.parametrize("size", [0, 500])
+def test_neighbours_equal_all_pairs(spark, size):
+    draw = random.Random(5)
+    points = scattered(4, size)[:size + size // 4]
+    # A long chain, a crowded block, and blocks whose nearest corners are about 100 m apart.
+    points += [(52 + i * .00089, 7.0) for i in range(size // 10)] + [(47 + draw.uniform(0, .0005), 8.0) for _ in range(size // 5)]
+    points += [(40 + k * .0014 + draw.uniform(0, .0005), 8 + draw.uniform(0, .0007)) for k in range(8) for _ in range(size // 20)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "id long, lat double, lon double")
+    rows = nearby.with_neighbours(df, 100, "area").collect()
+    first = {}
+    for r in sorted(rows):
+        first[r.area] = min(r.id, first.get(r.area, r.id))
+    assert {r.id: first[r.area] for r in rows} == dict(enumerate(grouped(points, 100))) and len(rows) == len(points)
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_parking_areas_equal_all_pairs(spark, table_set):
+    lots = defaultdict(list)
+    for r in spark.read.parquet(f"{tables(table_set)}/lot_catalog.parquet").collect():
+        lots[r.source_id, r.lot_id].append(r)
+    lots = {k: v[0] for k, v in sorted(lots.items()) if len(v) == 1 and None not in (v[0].latitude, v[0].longitude)
+            and (v[0].latitude, v[0].longitude) != (0, 0) and abs(v[0].latitude) <= 90 and abs(v[0].longitude) <= 180}
+    names, area = list(lots), defaultdict(list)
+    first = grouped([(r.latitude, r.longitude) for r in lots.values()], 100)
+    for i, r in zip(first, lots.values()):
+        area[i].append(r.capacity)
+    total = lambda counts: sum(c for c in counts if c is not None) if any(c is not None for c in counts) else None
+    want = {(*name, *names[i], len(area[i]), total(area[i])) for name, i in zip(names, first)}
+    found = guidance.group_parking_areas(spark, tables(table_set)).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) and len(area) < len(want)
