@@ -7,8 +7,10 @@ left out.  Blocks are set apart, list items are marked, and table cells are alig
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -32,6 +34,8 @@ ENDED_BY = {
 IN_HEAD = frozenset("title meta link style script base noscript template".split())
 # Cells are padded up to this width, so that one long cell doesn't widen every row.
 CELL_WIDTH = 40
+# Most columns that HTML lets a cell span.
+MAX_SPAN = 1000
 
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _GAP = re.compile(r"[\t\n\r\f]|  ")
@@ -75,27 +79,24 @@ class _Renderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []
-        self.count: Counter[str] = Counter()
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
         self.hidden = 0
         self.preformatted = 0
         self.pages = [_Lines()]
         self.lists: list[list] = []
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[tuple[str, int]]]] = []
+        self.spans: list[int] = []
 
     def handle_starttag(self, tag, attrs):
         if self.hidden and self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._close(len(self.open) - 1)
         ended, scope = ENDED_BY.get(tag, ((), ()))
-        if any(self.count[name] for name in ended):
-            found = None
-            for place in range(len(self.open) - 1, -1, -1):
-                if self.open[place][0] in ended:
-                    found = place
-                elif self.open[place][0] in scope:
-                    break
-            if found is not None:
-                self._close(found)
-        if tag in BLOCKS and self.count["p"]:
+        if any(self.places[name] for name in ended):
+            limit = self._last(scope)
+            found = [places[at] for name in ended if (at := bisect_right(places := self.places[name], limit)) < len(places)]
+            if found:
+                self._close(min(found))
+        if tag in BLOCKS and self.places["p"]:
             self._end("p", {"td", "th", "table"})
         values = dict(attrs)
         if tag in VOID:
@@ -107,8 +108,8 @@ class _Renderer(HTMLParser):
                     self.pages[-1].space()
             return
         concealed = tag in HIDDEN or "hidden" in values or bool(values.get("style") and _CONCEALED.search(values["style"]))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, concealed))
-        self.count[tag] += 1
         self.hidden += concealed
         if self.hidden:
             return
@@ -134,6 +135,8 @@ class _Renderer(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.pages.append(_Lines())
+            span = re.match(r"\s*([0-9]{1,4})", values.get("colspan") or "")
+            self.spans.append(min(max(int(span[1]), 1), MAX_SPAN) if span else 1)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
@@ -148,32 +151,31 @@ class _Renderer(HTMLParser):
 
     def _end(self, tag: str, scope) -> None:
         """End the innermost open ``tag`` unless an element of ``scope`` lies between."""
-        if self.count[tag]:
-            for place in range(len(self.open) - 1, -1, -1):
-                if self.open[place][0] == tag:
-                    self._close(place)
-                    return
-                if self.open[place][0] in scope:
-                    return
+        if self.places[tag] and self.places[tag][-1] > self._last(scope):
+            self._close(self.places[tag][-1])
+
+    def _last(self, tags) -> int:
+        """Place of the innermost open element among ``tags``, -1 without one."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
 
     def _close(self, place: int) -> None:
         """End the element at ``place`` and all those within it."""
         while len(self.open) > place:
             tag, concealed = self.open.pop()
-            self.count[tag] -= 1
+            self.places[tag].pop()
             shown = not self.hidden
             self.hidden -= concealed
             if not shown:
                 continue
             if tag in ("td", "th") and self.tables:
                 cell = self.pages.pop().text()
-                self.tables[-1][-1].append(_SPACE.sub(" ", cell))
+                self.tables[-1][-1].append((_SPACE.sub(" ", cell), self.spans.pop()))
                 continue
             page = self.pages[-1]
             if tag == "table" and self.tables:
                 page.end_line()
                 rows = self.tables.pop()
-                page.lines += ([""] if page.blank and page.lines and any(map(any, rows)) else []) + _aligned(rows)
+                page.lines += ([""] if page.blank and page.lines and any(text for row in rows for text, _ in row) else []) + _aligned(rows)
                 page.blank = False
             if tag in ("ul", "ol") and self.lists:
                 self.lists.pop()
@@ -205,15 +207,19 @@ class _Renderer(HTMLParser):
         return self.pages[0].text()
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """One line for each row that has text, its cells padded to their columns' width."""
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            if len(cell) <= CELL_WIDTH:
-                widths[i] = max(widths[i], len(cell))
-    lines = ("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
+def _aligned(rows: list[list[tuple[str, int]]]) -> list[str]:
+    """One line for each row that has text, its cells padded to the width of the columns they span."""
+    placed = [list(zip(row, accumulate((span for _, span in row), initial=0))) for row in rows]
+    # Only columns in which some cell begins take up room.
+    columns = sorted({start for row in placed for _, start in row})
+    cells = [[(text, bisect_left(columns, start), bisect_left(columns, start + span)) for (text, span), start in row] for row in placed]
+    widths = [0] * len(columns)
+    for row in cells:
+        for text, first, end in row:
+            if end == first + 1 and len(text) <= CELL_WIDTH:
+                widths[first] = max(widths[first], len(text))
+    edges = list(accumulate((width + 2 for width in widths), initial=0))
+    lines = ("  ".join(text.ljust(edges[end] - edges[first] - 2) for text, first, end in row).rstrip() for row in cells)
     return [line for line in lines if line]
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -78,9 +80,16 @@ def plausibility(literal: str, named: bool = False) -> float:
 
 
 def _assigned_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of the literals that reach a sensitive name and look like credentials."""
-    reaches: dict[str, set[tuple[int, int, bool]]] = {}
-    secret = set()
+    """Spans of the literals that reach a sensitive name and look like credentials.
+
+    All assignments are read first.  A name stands for its last value before its use, or for
+    every later one where it has none yet.  Then each sensitive name follows its values back to
+    their literals, the most sensitive first, so that every assignment is visited once.
+    """
+    values: list[tuple[list, list, list]] = []  # literals, earlier assignments and unknown names of each assignment
+    latest: dict[str, int] = {}
+    assigned: defaultdict[str, list[int]] = defaultdict(list)
+    sensitive: defaultdict[float, list[int | str]] = defaultdict(list)
     place = 0
     while operator := _OPERATOR.search(text, place):
         # Names are looked for in every line, also within a literal that spans lines.
@@ -92,20 +101,39 @@ def _assigned_literals(text: str) -> list[tuple[int, int]]:
             start = value.end() if value else name.end()
             if not value:
                 continue
-            spans = set()
+            literals, earlier, unknown = [], [], []
             for term in _TERMS.finditer(text, value.start(), value.end()):
                 named = _REFERENCE.fullmatch(term[0])
-                if named and named[1] in reaches:
-                    spans |= reaches[named[1]]
+                if named and named[1] in latest:
+                    earlier.append(latest[named[1]])
                 elif quote := _QUOTE.match(term[0]):
-                    spans.add((term.start() + quote.end(), term.end() - len(quote[1]), True))
+                    literals.append((term.start() + quote.end(), term.end() - len(quote[1]), True))
+                elif named:
+                    unknown.append((named[1], term.start(), term.end()))
                 else:
-                    spans.add((term.start(), term.end(), False))
-            reaches[name[1]] = spans
-            weight = sensitivity(name[1])
-            if weight:
-                secret.update((s, e) for s, e, quoted in spans
-                              if weight * plausibility(text[s:e], quoted and weight == 1) >= MIN_SCORE)
+                    literals.append((term.start(), term.end(), False))
+            latest[name[1]] = len(values)
+            assigned[name[1]].append(len(values))
+            if weight := sensitivity(name[1]):
+                sensitive[weight].append(len(values))
+            values.append((literals, earlier, unknown))
+    secret, seen = set(), set()
+    for weight in sorted(sensitive, reverse=True):
+        follow = sensitive[weight]
+        while follow:
+            source = follow.pop()
+            if source in seen:
+                continue
+            seen.add(source)
+            if isinstance(source, str):
+                follow += assigned[source]
+                continue
+            literals, earlier, unknown = values[source]
+            follow += earlier + [name for name, _, _ in unknown if name in assigned]
+            # A bare word that is never assigned is a literal itself.
+            for s, e, quoted in literals + [(s, e, False) for name, s, e in unknown if name not in assigned]:
+                if weight * plausibility(text[s:e], quoted and weight == 1) >= MIN_SCORE:
+                    secret.add((s, e))
     return sorted(secret)
 
 
@@ -120,7 +148,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int, int]]:
         found += [(m.start(), 4, m.end(), m.start()) for m in _KEY.finditer(text)]
     if "=" in text or ":" in text:
         base = sorted((s, e) for s, _, e, _ in found)
-        found += [(s, 3, e, s) for s, e in _assigned_literals(text) if not any(a <= s and e <= b for a, b in base)]
+        starts, reach = [s for s, _ in base], [0, *accumulate((e for _, e in base), max)]
+        found += [(s, 3, e, s) for s, e in _assigned_literals(text) if reach[bisect_right(starts, s)] < e]
     return sorted(found)
 
 

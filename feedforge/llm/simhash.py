@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from feedforge.llm.components import connect
+from feedforge.operators.components import connect, with_group
 from feedforge.storage import materialize
 
 BITS = 64
@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rooted = codes.join(roots, codes.code == roots.node, "left").select(
         "code", "first_id", F.coalesce("root", "code").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("code", "component_id")
+    groups = with_group(rooted, least, "root").select("code", "component_id")
     return marked.join(groups, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -212,7 +212,7 @@ def first_of_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     codes = materialize(marked.groupBy("code").agg(F.min("row").alias("row")))
     roots = connect(link_codes(codes.select("code"), radius))
     firsts = (codes.join(roots, codes.code == roots.node, "left").groupBy(F.coalesce("root", "code"))
-              .agg(F.min("row").alias("row")).select(F.col("row.id").alias("_id"), F.col("row.text").alias("_first")))
-    keyed = docs.withColumn("_text", F.xxhash64(text_column))
-    kept = keyed.join(firsts, keyed[id_column].eqNullSafe(firsts["_id"]) & (keyed["_text"] == firsts["_first"]), "left_semi")
-    return kept.dropDuplicates([id_column, "_text"]).drop("_text")
+              .agg(F.min("row").alias("row")).select("row.id", "row.text"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    kept = keyed.join(firsts, keyed["id"].eqNullSafe(firsts["id"]) & (keyed["text"] == firsts["text"]), "left_semi")
+    return kept.dropDuplicates(["id", "text"]).select("row.*")
