@@ -77,6 +77,8 @@ def with_neighbours(df: DataFrame, metres: float, name: str) -> DataFrame:
     cells have neighbours follows from the bounds of their parts, and positions are compared only
     between parts for which the bounds leave it open, so crowded places don't give all pairs.
     """
+    # A cell asks for many others, which Spark's size estimates leave out: without the hints it
+    # may broadcast a table many times larger than all positions.
     reach = 2 * math.sin(metres / EARTH_RADIUS / 2)
     width = reach / math.sqrt(3) * (1 - 1e-6)
     if 2 / width >= _SIDE:
@@ -91,8 +93,8 @@ def with_neighbours(df: DataFrame, metres: float, name: str) -> DataFrame:
 
     around = [number(d, _SIDE) for d in itertools.product(range(-2, 3), repeat=3)]
     asked = boxes.select(F.col("cell").alias("a"), F.explode(F.array(*[F.col("cell") + d for d in around if d > 0])).alias("b"))
-    pairs = asked.join(boxes.select(F.col("cell").alias("b"), F.col("boxes").alias("theirs")), "b").join(
-        boxes.select(F.col("cell").alias("a"), F.col("boxes").alias("own")), "a")
+    pairs = asked.join(boxes.select(F.col("cell").alias("b"), F.col("boxes").alias("theirs")).hint("merge"), "b").join(
+        boxes.select(F.col("cell").alias("a"), F.col("boxes").alias("own")).hint("merge"), "a")
     gap = lambda p, q: sum(F.pow(F.greatest(p[f"{a}0"] - q[f"{a}1"], q[f"{a}0"] - p[f"{a}1"], F.lit(0.0)), 2) for a in AXES)
     span = lambda p, q: sum(F.pow(F.greatest(p[f"{a}1"] - q[f"{a}0"], q[f"{a}1"] - p[f"{a}0"]), 2) for a in AXES)
     certain = F.exists("own", lambda p: F.exists("theirs", lambda q: span(p, q) <= far))
@@ -103,12 +105,12 @@ def with_neighbours(df: DataFrame, metres: float, name: str) -> DataFrame:
     side = lambda cell, part, suffix: located.select(
         F.col("cell").alias(cell), F.col("part").alias(part), F.col("lat").alias(f"lat{suffix}"), F.col("lon").alias(f"lon{suffix}"))
     first, second = side("a", "own", 1), side("b", "theirs", 2)
-    compared = pairs.filter("parts IS NOT NULL").select("a", "b", "parts.*").join(first, ["a", "own"])
+    compared = pairs.filter("parts IS NOT NULL").select("a", "b", "parts.*").join(first.hint("merge"), ["a", "own"])
     apart = distance(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
-    compared = compared.join(second, (compared["b"] == second["b"]) & (compared["theirs"] == second["theirs"]) & (apart <= metres), "left_semi")
+    compared = compared.join(second.hint("merge"), (compared["b"] == second["b"]) & (compared["theirs"] == second["theirs"]) & (apart <= metres), "left_semi")
     roots = connect(pairs.filter("parts IS NULL").select("a", "b").union(compared.select("a", "b")))
-    groups = located.join(roots, located["cell"] == roots["node"], "left").select("lat", "lon", F.coalesce("root", "cell").alias(name))
-    return df.join(groups, ["lat", "lon"])
+    groups = located.join(roots.hint("merge"), located["cell"] == roots["node"], "left").select("lat", "lon", F.coalesce("root", "cell").alias(name))
+    return df.join(groups.hint("merge"), ["lat", "lon"])
 
 
 def _cell(level: int) -> Column:

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedforge.operators import nearby
 from feedforge.plans import guidance
@@ -122,3 +123,17 @@ def test_parking_areas_equal_all_pairs(spark, table_set):
     want = {(*name, *names[i], len(area[i]), total(area[i])) for name, i in zip(names, first)}
     found = guidance.group_parking_areas(spark, tables(table_set)).collect()
     assert {tuple(r) for r in found} == want and len(found) == len(want) and len(area) < len(want)
+
+
+def test_linked_cells_are_not_broadcast(spark, monkeypatch):
+    """Each cell asks for dozens of others, so tables of links outgrow the positions by far."""
+    plans = []
+
+    def connected(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+    monkeypatch.setattr(nearby, "connect", connected)
+    lots = spark.createDataFrame([(50.0, 8.0), (50.0, 8.001), (50.1, 8.0)], "lat double, lon double")
+    nearby.with_neighbours(lots, 100, "area")
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
