@@ -167,8 +167,10 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, order: tuple[str, ...
             F.collect_list(F.struct("near", "far", F.col("box.cell").alias("cell"), (F.col("box.points") >= k).alias("full"))).alias("cells"))
         enough = F.least(F.get(F.array_sort(F.transform("cells", lambda c: c["far"])), k - 1),
                          F.array_min(F.transform("cells", lambda c: F.when(c["full"], c["far"]))))
-        kept = F.filter("cells", lambda c: F.coalesce(c["near"] <= enough + _SLACK, F.lit(True)))
-        reach = reach.select("lat", "lon", *AXES, F.explode(F.transform(kept, lambda c: c["cell"])).alias(f"cell{upper}"))
+        # The bound is a column before the cells are taken apart, so it is worked out once for all of them.
+        reach = reach.withColumn("enough", enough).select("lat", "lon", *AXES, "enough", F.explode("cells").alias("c"))
+        reach = reach.filter(F.coalesce(F.col("c.near") <= F.col("enough") + _SLACK, F.lit(True))).select(
+            "lat", "lon", *AXES, F.col("c.cell").alias(f"cell{upper}"))
         if level:
             open_cells = reach.join(cells(level, f"cell{upper}"), f"cell{upper}").drop(f"cell{upper}")
     found = reach.select("lat", "lon", f"cell{upper}").join(

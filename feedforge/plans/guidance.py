@@ -27,9 +27,9 @@ def suggest_alternatives(spark: SparkSession, tables_dir: str, count: int = 3) -
     A lot's newest reading counts.  Free lots of all sources are offered, however far away.
     """
     readings = read_table(spark, tables_dir, "occupancy", ["source_id", "lot_id", "fetched_at", "payload_id", "pos", "num_free", "status"])
-    now = readings.groupBy("source_id", "lot_id").agg(F.max_by(
-        F.struct("num_free", F.lower(F.trim("status")).alias("status")), F.struct("fetched_at", "payload_id", "pos", "num_free", "status")).alias("now"))
-    lots = placed_lots(spark, tables_dir).join(now, ["source_id", "lot_id"]).select("source_id", "lot_id", "lat", "lon", "now.*")
+    now = readings.groupBy("source_id", "lot_id").agg(F.max(F.struct("fetched_at", "payload_id", "pos", "num_free", "status")).alias("now"))
+    lots = placed_lots(spark, tables_dir).join(now, ["source_id", "lot_id"]).select(
+        "source_id", "lot_id", "lat", "lon", "now.num_free", F.lower(F.trim("now.status")).alias("status"))
     taken = lots.filter((F.col("status") == "closed") | (F.col("num_free") == 0))
     free = lots.filter((F.col("status") == "open") & (F.col("num_free") > 0)).drop("status")
     found = nearest(taken, free, count, order=("source_id", "lot_id"))

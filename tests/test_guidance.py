@@ -137,3 +137,10 @@ def test_linked_cells_are_not_broadcast(spark, monkeypatch):
     lots = spark.createDataFrame([(50.0, 8.0), (50.0, 8.001), (50.1, 8.0)], "lat double, lon double")
     nearby.with_neighbours(lots, 100, "area")
     assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_search_bound_is_worked_out_once(spark):
+    """Within a lambda the bound over all cells would be worked out again for each of them."""
+    points = spark.createDataFrame([(1, 50.0, 8.0)], "id long, lat double, lon double")
+    found = nearby.nearest(points.select("lat", "lon"), points, 3, ("id",))
+    assert "AS enough" in found._jdf.queryExecution().optimizedPlan().toString()
