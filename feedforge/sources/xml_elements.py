@@ -8,12 +8,13 @@ stay in Spark.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.sources.payloads import decoded_text
+from feedforge.sources.payloads import decoded_text, parts
 
 FOUND = "array<struct<name: string, root: string, time: string, values: array<struct<path: string, value: string>>>>"
 
@@ -52,11 +53,14 @@ def xml_elements(payloads: DataFrame, names, time: str | None = None) -> tuple[D
     wanted = frozenset(names)
 
     @F.pandas_udf(FOUND)
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: find_elements(text or "", wanted, time))
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in parts(batches):
+            yield texts.map(lambda text: find_elements(text or "", wanted, time))
 
     columns = [c for c in payloads.columns if c != "content"]
-    parsed = payloads.select(*columns, run(decoded_text(F.col("content"))).alias("found"))
+    # Else Spark would parse each document once more, to see whether it has any elements at all.
+    once = run.asNondeterministic()
+    parsed = payloads.select(*columns, once(decoded_text(F.col("content"))).alias("found"))
     rejects = parsed.filter("found IS NULL").select("payload_id", "source_id", F.lit("malformed_xml").alias("reason"))
     rows = parsed.select(*columns, F.posexplode("found").alias("pos", "e")).select(*columns, "pos", "e.*")
     return rows, rejects
