@@ -74,13 +74,15 @@ def forecast_occupancy(spark: SparkSession, tables_dir: str, model_dir: str | No
     """Learn from all readings but those of the last week, and forecast these.
 
     The model, and the mean absolute error of its forecasts and of always forecasting the mean
-    training share, are stored in ``model_dir`` (new; by default below the shared folder).
+    training share, are stored in ``model_dir`` (new; by default below the shared folder), and so
+    are the shares themselves: training, the errors and the result all read them.
     """
     model_dir = model_dir or f"{shared_root(spark)}/forecast-{uuid.uuid4().hex}"
     readings = read_table(spark, tables_dir, "occupancy")
     latest = readings.agg(F.max(F.unix_micros("fetched_at"))).first()[0] or 0
     testing = F.unix_micros("fetched_at") > latest - 7 * 86_400_000_000
-    shares = occupied_shares(readings)
+    occupied_shares(readings).write.parquet(f"{model_dir}/shares")
+    shares = spark.read.parquet(f"{model_dir}/shares")
     train(shares.filter(~testing), f"{model_dir}/model")
     found = forecast(shares.filter(testing), f"{model_dir}/model").withColumnRenamed("share", "actual")
     mean = spark.read.parquet(f"{model_dir}/model/level=0").agg(F.coalesce(F.sum("total") / F.sum("n"), F.lit(0.5))).first()[0]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedforge.operators import nearby
-from feedforge.plans import guidance
+from feedforge.plans import forecast, guidance
 
 
 def tables(name):
@@ -144,3 +144,12 @@ def test_search_bound_is_worked_out_once(spark):
     points = spark.createDataFrame([(1, 50.0, 8.0)], "id long, lat double, lon double")
     found = nearby.nearest(points.select("lat", "lon"), points, 3, ("id",))
     assert "AS enough" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_forecast_works_out_shares_once(spark, tmp_path):
+    rows = [(f"p{day}", "s", "lot", f"2024-03-{day:02d} 08:00:00", 0, 5, 5, 10) for day in range(1, 21)]
+    columns = "payload_id string, source_id string, lot_id string, at string, pos int, num_free int, num_occupied int, capacity int"
+    readings = spark.createDataFrame(rows, columns).withColumn("fetched_at", F.to_timestamp("at")).drop("at")
+    readings.write.parquet(str(tmp_path / "occupancy.parquet"))
+    found = forecast.forecast_occupancy(spark, str(tmp_path), str(tmp_path / "model"))
+    assert found.count() == 7 and found.inputFiles() and not any("occupancy.parquet" in f for f in found.inputFiles())
