@@ -20,25 +20,28 @@ OUTPUT_COLUMNS = ("payload_id", "pos", "source_id", "lot_id", "fetched_at", "ing
                   "num_free", "num_occupied", "capacity")
 # The values as landed; of rows that land at the same time the least counts, nulls first.
 LANDING = ("ingested_at", "num_free", "num_occupied", "capacity", "status", "source_id", "fetched_at")
+# Those that cleaning changes; the table keeps them beside the clean ones.
+CHANGED = ("num_free", "num_occupied", "status")
 READINGS = ("payload_id string, pos int, source_id string, lot_id string, fetched_at timestamp, ingested_at timestamp,"
-            " status string, num_free int, num_occupied int, capacity int, landing struct<ingested_at: timestamp,"
-            " num_free: int, num_occupied: int, capacity: int, status: string, source_id: string, fetched_at: timestamp>")
+            " status string, num_free int, num_occupied int, capacity int,"
+            " landed struct<num_free: int, num_occupied: int, status: string>")
 
 
 def first_landed(rows: DataFrame) -> DataFrame:
-    """The row of each reading with the least ``landing``."""
-    values = [c for c in rows.columns if c not in KEY]
-    return (rows.groupBy(*KEY).agg(F.min_by(F.struct(*values), "landing").alias("r"))
-            .select(*KEY, *[f"r.{c}" for c in values]))
+    """Each reading's values as they first landed."""
+    return rows.groupBy(*KEY).agg(F.min(F.struct(*LANDING)).alias("r")).select(*KEY, "r.*")
+
+
+def clean(rows: DataFrame) -> DataFrame:
+    return complete_counts(rows.withColumn("status", normalize_status(F.col("status"))))
 
 
 def clean_batch(batch: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readings, dropped) of one batch: clean first-landed readings, and rows of unknown sources."""
     sources = sources.select("source_id").distinct()
     dropped = batch.join(sources, "source_id", "left_anti").withColumn("reason", F.lit("unknown_source"))
-    first = first_landed(batch.join(sources, "source_id", "left_semi").withColumn("landing", F.struct(*LANDING)))
-    clean = complete_counts(first.withColumn("status", normalize_status(F.col("status"))))
-    return clean.select(*OUTPUT_COLUMNS, "landing"), dropped
+    first = first_landed(batch.join(sources, "source_id", "left_semi"))
+    return clean(first.withColumn("landed", F.struct(*CHANGED))).select(*OUTPUT_COLUMNS, "landed"), dropped
 
 
 def process_batch(batch: DataFrame, batch_id: int, sources: DataFrame, root: str) -> None:
@@ -55,4 +58,5 @@ def start_ingest(spark: SparkSession, source_path: str, schema: T.StructType, so
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """One clean row per reading, from its first landing so far."""
-    return first_landed(committed(spark, root, "readings", READINGS)).select(*OUTPUT_COLUMNS)
+    rows = committed(spark, root, "readings", READINGS)
+    return clean(first_landed(rows.select(*[c for c in OUTPUT_COLUMNS if c not in CHANGED], "landed.*"))).select(*OUTPUT_COLUMNS)

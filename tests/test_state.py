@@ -1,6 +1,7 @@
 """Stateful jobs: the stream equals the batch result whatever the batch
 boundaries and restarts; merging state in steps equals merging at once."""
 
+import datetime
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedforge.plans import streams
 from feedforge.sources.tables import read_table
+from feedforge.streaming import occupancy
 from feedforge.streaming import status as status_stream
 from oracle import assert_same
 
@@ -60,3 +62,14 @@ def test_upsert_in_two_steps_equals_all_at_once(spark):
     merged = streams.merge_latest_readings(spark, state, rows.filter(F.unix_micros("ingested_at") > cut))
     result = merged.select(*streams.LATEST_KEYS, *streams.LATEST_VALUES, "n_fetches")
     assert_same(result, streams.UPSERT_LATEST_READINGS_SQL, tables)
+
+
+def test_landed_values_are_kept_only_where_cleaning_changes_them(spark):
+    at = datetime.datetime(2024, 3, 1, 8)
+    batch = spark.createDataFrame([("p", 0, "s", "lot", at, at, " OPEN ", None, 3, 10)],
+                                  "payload_id string, pos int, source_id string, lot_id string, fetched_at timestamp,"
+                                  " ingested_at timestamp, status string, num_free int, num_occupied int, capacity int")
+    readings, _ = occupancy.clean_batch(batch, spark.createDataFrame([("s",)], "source_id string"))
+    row = readings.first().asDict(recursive=True)
+    assert row.pop("landed") == {"num_free": None, "num_occupied": 3, "status": " OPEN "}
+    assert (row["status"], row["num_free"], row["num_occupied"]) == ("open", 7, 3)
