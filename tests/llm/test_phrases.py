@@ -51,6 +51,27 @@ def test_equal_to_plain_counting(spark, monkeypatch, max_words, top, trie_phrase
     assert {tuple(r) for r in found.collect()} == plain_collocations(rows, 5, max_words, top)
 
 
+def test_texts_are_read_twice_however_many_phrases_are_frequent(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 5)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame([("en", prose(3, 400))] * 10, "lang string, text string").mapInArrow(seen, "lang string, text string")
+    assert phrases.collocations(docs, min_count=5).count() > 100
+    assert read.value == 20
+
+
+def test_phrases_with_the_same_hash_are_counted_apart(monkeypatch):
+    monkeypatch.setattr(phrases.Words, "hashes", lambda self, language, words: (
+        phrases.np.zeros(len(self.starts) - n, phrases.np.uint64) for n in range(words)))
+    found = phrases._chunk_phrases(phrases.Words(b"a b a b\nc"), "en", phrases.np.full(1 << 23, 255, phrases.np.uint8), 2, 8)
+    assert dict(zip(found["key"].to_pylist(), found["f"].to_pylist())) == {"en\na": 2, "en\nb": 2, "en\nc": 1, "en\na b": 2, "en\nb a": 1}
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.collocations(spark.createDataFrame([("a", None, None, 1)], SCHEMA)).count() == 0
