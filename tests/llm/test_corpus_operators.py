@@ -193,6 +193,37 @@ def test_every_subword_of_training_texts_is_learned():
     assert targets[targets >= 0].tolist() == want
 
 
+def test_context_tells_rare_subwords_apart():
+    model, draw = attention.model, np.random.default_rng(1)
+    known = model.Vocabulary(np.arange(3000, 0, -1))
+    assert len(set(zip(known.row[255:3000].tolist(), known.column[255:3000].tolist()))) == 3000 - 255
+    # Two rare subwords follow two others, each its own.
+    pairs = np.array([[2000, 2500], [2001, 2501]])
+    texts = pairs[draw.integers(0, 2, (400, 32))].reshape(400, 64)
+    read, scored = model.windows(np.array([64]))
+    steps = [np.append(-1, text) for text in texts]
+    look = lambda text, places: np.where(places < 0, -2, text[places])
+    fitted = model.train(model.start_parameters(known), known, ((look(t, read), look(t, scored)) for t in steps))
+    right, wrong = (model.log_probabilities(fitted, known, np.array([-1, 2000, after]), np.array([2]))[2] for after in (2500, 2501))
+    assert right > wrong + 1
+
+
+def test_probabilities_of_all_subwords_sum_to_one_and_slopes_fit():
+    model, draw = attention.model, np.random.default_rng(2)
+    known = model.Vocabulary(draw.integers(0, 50, 700))
+    p = {name: (value + draw.normal(0, 0.1, value.shape)).astype(np.float32) for name, value in model.start_parameters(known).items()}
+    every = [model.log_probabilities(p, known, np.array([-1, 5, 600, i]), np.array([3]))[3] for i in range(700)]
+    assert abs(np.exp(every).sum() - 1) < 1e-3
+    text = np.append(-1, draw.integers(0, 700, 50))
+    read, scored = (np.where(places < 0, -2, text[places]) for places in model.windows(np.array([50])))
+    loss = lambda p: -float(model.log_probabilities(p, known, text, np.array([50])).astype(float).sum()) / 50
+    slopes = model._slopes(p, known, read, scored)
+    for name, slope in slopes.items():
+        step = slope.reshape(p[name].shape) / np.linalg.norm(slope) * np.float32(0.02)
+        change = (loss(p | {name: p[name] + step}) - loss(p | {name: p[name] - step})) / 0.04
+        assert change == pytest.approx(np.linalg.norm(slope), rel=0.05, abs=2e-3), name
+
+
 def test_held_out_texts_score_above_word_counts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     scores = attention.score(docs, subwords.tokenizer_path(subwords.WORD_FILE))
