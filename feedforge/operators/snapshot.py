@@ -1,10 +1,9 @@
 """Merging each fetch's readings with the lot catalog and source details.
 
-All per-fetch work (deduplication, failure isolation, count completion) runs
-on readings hash-partitioned by ``payload_id`` once: the distinct, the window
-over ``(payload_id, lot_id)`` and the per-fetch cut all reuse that
-partitioning, so readings cross the network once before the catalog join.
-A fetch is bounded in size, so no partition can grow with a hot source.
+Readings cross the network once.  Each source's fetches are dealt over a few places,
+and every place gets a copy of that source's catalog lots, so deduplication, the catalog
+merge, failure isolation and whatever is later grouped by ``place`` and fetch all reuse
+that partitioning.  Catalog texts are never sent along with single readings.
 """
 
 from __future__ import annotations
@@ -27,43 +26,58 @@ READING_COLUMNS = ("payload_id", "source_id", "fetched_at", "pos", "lot_id", "st
                    "num_free", "num_occupied", "capacity")
 
 
+# Readings for each catalog lot that is copied to a further place, so copies stay a fraction of the readings.
+READINGS_PER_COPY = 4
+
+
 class Snapshot(NamedTuple):
     lots: DataFrame       # one row per kept reading, with catalog fields and lot_index
     failures: DataFrame   # payload_id, source_id, reason, cut_pos
+    rows: DataFrame       # all distinct readings with those columns, ``kept`` and the failure's reason
 
 
-def isolate_failures(readings: DataFrame, bad_sources: DataFrame, mode: str = "prefix",
-                     shared: bool = False):
+def place_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Readings and copies of the catalog, partitioned by ``place``.
+
+    A place holds whole fetches of one source and all catalog lots of that source, whose
+    rows have ``__lot`` instead of a reading's columns.  A fetch with readings of several
+    sources lies with the least of them, where it finds the lots of the others, too.
+    """
+    count = max(1, readings.count() // (READINGS_PER_COPY * max(1, catalog.count())))
+    place = lambda home, part: F.xxhash64(home, F.pmod(part, F.lit(count)).cast("long")).alias("place")
+    fetches = readings.select("payload_id", "source_id").distinct().withColumn(
+        "__home", F.min("source_id").over(Window.partitionBy("payload_id")))
+    moved = small_side(fetches.filter(~F.col("source_id").eqNullSafe(F.col("__home")))
+                       .select(F.col("payload_id").alias("__moved"), "__home").distinct())
+    homes = small_side(fetches.filter("source_id IS NOT NULL").select("source_id", "__home").distinct())
+    placed = readings.join(moved, F.col("payload_id").eqNullSafe(F.col("__moved")), "left").select(
+        *readings.columns, place(F.coalesce("__home", "source_id"), F.xxhash64("payload_id")))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    copies = catalog.join(homes, "source_id").withColumn("__part", parts).select(
+        "source_id", "lot_id", "__lot", place(F.col("__home"), F.col("__part")))
+    return placed.unionByName(copies, allowMissingColumns=True).repartition("place")
+
+
+def isolate_failures(readings: DataFrame, bad_sources: DataFrame, mode: str = "prefix") -> DataFrame:
     """Confine fatal errors to their fetch.
 
     A fetch whose source is in ``bad_sources`` keeps no rows.  A fetch that
     reports one ID twice keeps, in ``prefix`` mode, the rows before the first
-    repeat; in ``payload`` mode it keeps none.  Returns (kept, failures).
-    With ``shared`` the marked readings are computed once and materialized,
-    so the kept rows and the failures do not each recompute them.
+    repeat; in ``payload`` mode it keeps none.  Adds ``kept``, ``reason`` and
+    ``cut_pos``, the place of the first repeat.
     """
-    w = Window.partitionBy("payload_id", "lot_id").orderBy("pos")
+    w = Window.partitionBy("place", "payload_id", "lot_id").orderBy("pos")
     ranked = readings.withColumn("__rank", F.row_number().over(w))
-    repeat = F.min(F.when(F.col("__rank") == 2, F.col("pos"))).over(Window.partitionBy("payload_id"))
-    marked = ranked.withColumn("__cut", repeat).drop("__rank")
+    repeat = F.min(F.when(F.col("__rank") == 2, F.col("pos"))).over(Window.partitionBy("place", "payload_id"))
+    marked = ranked.withColumn("cut_pos", repeat).drop("__rank")
     marked = marked.join(small_side(bad_sources.withColumn("__bad_source", F.lit(True))),
                          "source_id", "left")
-    if shared:
-        marked = materialize(marked)
-    bad_source = F.coalesce(F.col("__bad_source"), F.lit(False))
-    if mode == "payload":
-        keep = ~bad_source & F.col("__cut").isNull()
-    else:
-        keep = ~bad_source & (F.col("__cut").isNull() | (F.col("pos") < F.col("__cut")))
-    failures = (marked.filter(bad_source | F.col("__cut").isNotNull())
-                .groupBy("payload_id", "source_id")
-                .agg(F.max(bad_source).alias("__bs"), F.min("__cut").alias("cut_pos"))
-                .select("payload_id", "source_id",
-                        F.when(F.col("__bs"), F.lit("catalog_duplicate_id"))
-                        .otherwise(F.lit("reading_duplicate_id")).alias("reason"),
-                        "cut_pos"))
-    kept = marked.filter(keep).drop("__cut", "__bad_source")
-    return kept, failures
+    reason = (F.when(F.col("__bad_source"), F.lit("catalog_duplicate_id"))
+              .when(F.col("cut_pos").isNotNull(), F.lit("reading_duplicate_id")))
+    kept = F.col("__bad_source").isNull() & F.col("cut_pos").isNull()
+    if mode != "payload":
+        kept = F.col("__bad_source").isNull() & (F.col("cut_pos").isNull() | F.coalesce(F.col("pos") < F.col("cut_pos"), F.lit(False)))
+    return marked.withColumns({"reason": reason, "kept": kept}).drop("__bad_source")
 
 
 def build_snapshot(readings: DataFrame, lots: DataFrame, sources: DataFrame,
@@ -79,43 +93,42 @@ def build_snapshot(readings: DataFrame, lots: DataFrame, sources: DataFrame,
     are completed from the live capacity before the merge, so a catalog
     capacity never fills in a count.  A non-null live capacity wins over the
     catalog's.  ``source_url`` is the first non-empty of the lot's, the
-    source's and the source's public URL.
+    source's and the source's public URL.  With ``shared`` the rows are
+    computed once and materialized, for jobs that read them in several branches.
     """
-    occ = readings.repartition("payload_id").dropDuplicates()
-    occ = occ.select(*READING_COLUMNS)
-
     dup_catalog = (lots.groupBy("source_id", "lot_id").count().filter("count > 1")
                    .select("source_id").distinct())
-    kept, failures = isolate_failures(occ, dup_catalog, mode, shared)
-
-    # The lot's place in its snapshot, numbered while the readings are still
-    # grouped by fetch (the catalog merge below keeps one row per reading).
-    kept = kept.withColumn(
-        "lot_index", (F.row_number().over(Window.partitionBy("payload_id").orderBy("pos")) - 1).cast("int"))
-    kept = complete_counts(kept.withColumn("status", normalize_status(F.col("status"))))
-    kept = kept.withColumn("counts_conflict",
-                           counts_conflict(F.col("capacity"), F.col("num_free"), F.col("num_occupied")))
-
-    catalog = lots.join(dup_catalog, "source_id", "left_anti").select(
-        "source_id", "lot_id", *CATALOG_FIELDS,
-        F.col("capacity").alias("__cat_capacity"),
-        F.col("source_url").alias("__lot_source_url"),
-        F.lit(True).alias("in_catalog"))
+    catalog = (lots.filter("source_id IS NOT NULL AND lot_id IS NOT NULL").join(dup_catalog, "source_id", "left_anti")
+               .select("source_id", "lot_id", F.struct(*CATALOG_FIELDS, "capacity", "source_url").alias("__lot")))
+
+    both = place_readings(readings, catalog).dropDuplicates().select("place", "__lot", *READING_COLUMNS)
+    # A lot's catalog row comes before its readings.
+    lot = Window.partitionBy("place", "source_id", "lot_id").orderBy(F.col("__lot").isNull())
+    merged = (both.withColumn("lot", F.first("__lot", ignorenulls=True).over(lot.rowsBetween(Window.unboundedPreceding, 0)))
+              .filter("__lot IS NULL").drop("__lot"))
+    marked = isolate_failures(merged, dup_catalog, mode)
+
+    # The lot's place in its snapshot.
+    order = Window.partitionBy("place", "payload_id", "kept").orderBy("pos")
+    marked = marked.withColumn("lot_index", (F.row_number().over(order) - 1).cast("int"))
+    marked = complete_counts(marked.withColumn("status", normalize_status(F.col("status"))))
     src = small_side(sources.select(
         "source_id", F.col("source_url").alias("__src_url"),
         F.col("public_url").alias("__src_public_url")))
-
-    merged = (kept.join(catalog, ["source_id", "lot_id"], "left")
-              .join(src, "source_id", "left"))
-    out = merged.select(
-        "payload_id", "pos", "source_id",
+    rows = marked.join(src, "source_id", "left").select(
+        "place", "payload_id", "pos", "source_id",
         F.col("lot_id").alias("id"),
         whole_seconds(F.col("fetched_at")).alias("timestamp"),
         "status", "num_free", "num_occupied",
-        F.coalesce(F.col("capacity"), F.col("__cat_capacity")).alias("capacity"),
-        *CATALOG_FIELDS,
-        F.coalesce(nullif_empty(F.col("__lot_source_url")), nullif_empty(F.col("__src_url")),
+        F.coalesce(F.col("capacity"), F.col("lot.capacity")).alias("capacity"),
+        *[F.col(f"lot.{name}").alias(name) for name in CATALOG_FIELDS],
+        F.coalesce(nullif_empty(F.col("lot.source_url")), nullif_empty(F.col("__src_url")),
                    nullif_empty(F.col("__src_public_url"))).alias("source_url"),
-        F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog"),
-        "counts_conflict", "lot_index")
-    return Snapshot(out, failures)
+        F.col("lot").isNotNull().alias("in_catalog"),
+        counts_conflict(F.col("capacity"), F.col("num_free"), F.col("num_occupied")).alias("counts_conflict"),
+        "lot_index", "kept", "reason", "cut_pos")
+    if shared:
+        rows = materialize(rows)
+    failures = (rows.filter("reason IS NOT NULL").groupBy("place", "payload_id", "source_id", "reason")
+                .agg(F.min("cut_pos").alias("cut_pos")).drop("place"))
+    return Snapshot(rows.filter("kept").drop("place", "kept", "reason", "cut_pos"), failures, rows)

@@ -12,35 +12,27 @@ from feedforge.operators.export import KEEP_NULLS, write_partitioned_text
 from feedforge.operators.joins import small_side
 from feedforge.plans.snapshots import snapshot_run
 from feedforge.sources.tables import read_table
-from feedforge.storage import materialize
 
 POOL_FIELDS = ("source_id", "name", "public_url", "source_url", "timezone", "attribution_license",
                "attribution_url", "attribution_contributor")
 
 
-def _snapshot_tables(spark: SparkSession, tables_dir: str, shared: bool = False):
-    """(pool rows per fetch, snapshot lots with lot_index, failed fetches).
-    With ``shared`` the snapshot is computed once and materialized, for jobs
-    that read the lots in several branches."""
-    snap = snapshot_run(spark, tables_dir, shared=shared)
-    feeds = read_table(spark, tables_dir, "feeds", list(POOL_FIELDS)).withColumn(
-        "timezone", F.coalesce(F.trim(F.col("timezone")), F.lit(DEFAULT_ZONE)))
-    lots = snap.lots
-    if shared:
-        lots = materialize(lots)
-    fetch_ids = (read_table(spark, tables_dir, "occupancy", ["payload_id", "source_id"]).distinct())
-    pool = fetch_ids.join(small_side(feeds), "source_id", "left")
-    return pool, lots, snap.failures
+def _pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sources' fields that a snapshot states."""
+    return small_side(read_table(spark, tables_dir, "feeds", list(POOL_FIELDS)).withColumn(
+        "timezone", F.coalesce(F.trim(F.col("timezone")), F.lit(DEFAULT_ZONE))))
 
 
 def audit_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings of every fetch's snapshot: the first structural violation
     (priority 0), else the completeness findings, with path and priority."""
     # Structural and completeness audits both read the lots: build them once.
-    pool, lots, failures = _snapshot_tables(spark, tables_dir, shared=True)
-    structural = structure_findings(pool, lots)
+    snap = snapshot_run(spark, tables_dir, shared=True)
+    fetches = read_table(spark, tables_dir, "occupancy", ["payload_id", "source_id"]).distinct()
+    pool = fetches.join(_pool(spark, tables_dir), "source_id", "left")
+    structural = structure_findings(pool, snap.lots)
     # A snapshot with a structural violation gets no completeness findings.
-    complete = completeness_findings(pool, lots, failures).join(
+    complete = completeness_findings(pool, snap.lots, snap.failures).join(
         structural.select("payload_id"), "payload_id", "left_anti")
     return structural.unionByName(complete)
 
@@ -72,16 +64,20 @@ def snapshot_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON document per fetch: the source, its lots in feed order with
     nulls kept and times without a zone suffix, and the error of a failed
     fetch (a failed fetch still gets a document)."""
-    pool, lots, failures = _snapshot_tables(spark, tables_dir)
+    rows = snapshot_run(spark, tables_dir).rows
     lot_struct = F.struct(
         F.col("lot_index").alias("__i"), "id", "name", "type", "status", "num_free", "num_occupied", "capacity",
         "address", "latitude", "longitude", "has_live_capacity", "source_url",
         utc_iso(F.col("timestamp"), suffix="", micros=False).alias("timestamp"))
-    grouped = lots.groupBy("payload_id").agg(F.array_sort(F.collect_list(lot_struct)).alias("__lots"))
-    docs = (pool.join(grouped, "payload_id", "left")
-            .join(failures.select("payload_id", F.col("reason").alias("error")), "payload_id", "left"))
-    lots_json = F.transform(F.coalesce(F.col("__lots"), F.array().cast(grouped.schema["__lots"].dataType)),
-                            lambda s: s.dropFields("__i"))
+    # Readings already lie together by place and fetch, so all parts of a document come from one pass.
+    fetches = rows.groupBy("place", "payload_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("kept"), lot_struct))).alias("__lots"),
+        F.collect_set(F.struct("source_id")).alias("__sources"),
+        F.collect_set(F.when(F.col("reason").isNotNull(), F.struct("source_id", "reason"))).alias("__failures"))
+    docs = (fetches.select("payload_id", "__lots", "__failures", F.explode("__sources").alias("__source"))
+            .select("payload_id", "__lots", "__source.source_id", F.explode_outer("__failures").alias("__failure"))
+            .withColumn("error", F.col("__failure.reason")).join(_pool(spark, tables_dir), "source_id", "left"))
+    lots_json = F.transform("__lots", lambda s: s.dropFields("__i"))
     pool_json = F.struct(F.col("source_id").alias("id"), *[F.col(c) for c in POOL_FIELDS if c != "source_id"])
     doc = F.to_json(F.struct(pool_json.alias("pool"), lots_json.alias("lots"), F.col("error")), KEEP_NULLS)
     return docs.select("payload_id", "source_id", doc.alias("doc"))

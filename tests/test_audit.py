@@ -1,8 +1,12 @@
 """Snapshot audits on hand-made snapshots (the values are made up)."""
 
+import re
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from feedforge.operators.audit import completeness_findings, structure_findings
+from feedforge.operators.snapshot import build_snapshot
 
 POOL = ("payload_id string, source_id string, name string, public_url string, source_url string, "
         "timezone string, attribution_license string, attribution_url string, attribution_contributor string")
@@ -60,3 +64,31 @@ def test_free_and_capacity_missing(spark):
 
 def test_failed_fetch_is_reported(spark):
     assert findings(spark, [GOOD_POOL], [GOOD_LOT], [("p", "demo", "reading_duplicate_id")]) == [("errors", 0)]
+
+
+def test_readings_meet_their_lots_where_their_fetch_lies(spark):
+    readings = spark.createDataFrame(
+        [(p, s, datetime(2024, 3, 4), i, lot, "open", 1, None, None)
+         for p, fetch in enumerate([[("a", "x"), ("a", "y")], [("b", "x"), ("a", "y"), (None, "x")], [("b", "x"), ("b", "z"), ("b", "x")]] * 9)
+         for i, (s, lot) in enumerate(fetch)],
+        "payload_id long, source_id string, fetched_at timestamp, pos int, lot_id string, status string, num_free int,"
+        " num_occupied int, capacity int")
+    lots = spark.createDataFrame(
+        [(s, lot, f"{s} {lot}", None, None, 1.0, 2.0, True, 5, None) for s, lot in (("a", "x"), ("a", "y"), ("b", "x"))],
+        "source_id string, lot_id string, name string, type string, address string, latitude double, longitude double,"
+        " has_live_capacity boolean, capacity int, source_url string")
+    sources = spark.createDataFrame([("a", "u", "v")], "source_id string, source_url string, public_url string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = build_snapshot(readings.union(readings), lots, sources)
+        plan = found.lots._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r.payload_id, r.lot_index, r.name) for r in found.lots.collect())
+        failed = sorted((r.payload_id, r.reason, r.cut_pos) for r in found.failures.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Readings are not sent to a large catalog and back.
+    assert not re.search("SortMergeJoin.*LeftOuter", plan)
+    names = [["a x", "a y"], ["b x", "a y"], ["b x", None]] * 9
+    assert rows == [(p, i, name) for p, fetch in enumerate(names) for i, name in enumerate(fetch)]
+    assert failed == sorted((p, "reading_duplicate_id", 2) for p in range(27) for _ in range((0, 3, 1)[p % 3]))
