History of free counts (occupancy_time_series): readings are read and grouped once

Symptom: the job wrote 689 MB of shuffle data for 46 MB of readings and read the readings twice.
Evidence: linking hours by a join made Spark filter one side for missing keys, so the two sides could not share a shuffle; and with hours as spans nearly every reading was a span of its own.
Fix: only the first reading of a span looks beyond it, and a union takes the place of the join, so both parts use one shuffle; spans are weeks, which hold about 10,000 readings of a lot even at a fetch each minute.
Effect: at 1 GB of input CPU 841 -> 634 s, shuffle 7.95 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.48 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 1040 -> 872 MB; at 6 GB of input CPU 4422 -> 2822 s, shuffle 49.39 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 759 -> 519 s, shuffle 6.51 -> 3.09 GB, spill 1.09 -> 0.00 GB, read 0.93 -> 0.46 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 2499 -> 2953 MB.

@@ -3,12 +3,15 @@
 Windows are never partitioned by a key that can hold an unbounded share of
 the data.  ``previous_in_order`` windows over (key, time bucket) - a bucket
 of one key holds at most as many rows as the feed delivers in that span - and
-links buckets through a per-bucket summary whose size is the number of
-buckets, not the number of rows.
+links buckets through the first row of each, so that step grows with the
+number of buckets, not the number of rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,25 +22,24 @@ def previous_in_order(df: DataFrame, keys, order_cols, value: str, bucket: str,
     ``order_cols`` order (null for the first).
 
     ``bucket`` is a column that never decreases along ``order_cols`` within a
-    key (for example the hour of the fetch time); it bounds each window
-    partition.
+    key (for example the week of the fetch time); it bounds each window
+    partition.  Rows with a null key have a previous row only in their bucket.
     """
-    keys, order_cols = list(keys), list(order_cols)
-    part = keys + [bucket]
-    order = [F.col(c) for c in order_cols]
-    w = Window.partitionBy(*part).orderBy(*order)
+    keys = list(keys)
+    w = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = df.withColumns({
-        "__lag": F.lag(value).over(w),
+        out: F.lag(value).over(w),
         "__first": F.row_number().over(w) == 1,
+        "__last": F.last(value).over(whole),
     })
-    # Last value of each bucket, then the last value of the bucket before.
-    per_bucket = (local.groupBy(*part)
-                  .agg(F.max_by(F.col(value), F.struct(*order)).alias("__last")))
-    wb = Window.partitionBy(*keys).orderBy(bucket)
-    bridge = per_bucket.select(*part, F.lag("__last").over(wb).alias("__carry"))
-    joined = local.join(bridge, part, "left")
-    return (joined.withColumn(out, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
-            .drop("__lag", "__first", "__carry"))
+    # Only the first row of a bucket looks back beyond it.  A union, unlike a
+    # join, lets both parts read the same shuffle of ``df``.
+    inside = local.filter(~F.col("__first"))
+    firsts = local.filter(F.col("__first")).withColumn(out, F.when(
+        reduce(and_, [F.col(k).isNotNull() for k in keys]),
+        F.lag("__last").over(Window.partitionBy(*keys).orderBy(bucket))))
+    return inside.unionByName(firsts).drop("__first", "__last")
 
 
 def dedupe_ordered(df: DataFrame, keys, order: str, keep: str = "first") -> DataFrame:

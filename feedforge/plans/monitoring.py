@@ -136,10 +136,14 @@ def occupancy_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     once = (occ.groupBy("source_id", "lot_id", "payload_id")
             .agg(F.count(F.lit(1)).alias("__n"), F.min("fetched_at").alias("fetched_at"),
                  F.min("num_free").alias("num_free"))
-            .filter(F.col("__n") == 1).drop("__n")
-            .withColumn("__hour", F.floor(F.unix_seconds(F.col("fetched_at")) / 3600)))
-    with_prev = previous_in_order(once, ["source_id", "lot_id"], ["fetched_at", "payload_id"],
-                                  "num_free", "__hour", out="prev_free")
+            .filter(F.col("__n") == 1).drop("__n"))
+    # A lot has one row a fetch, so even a fetch each minute gives a week about
+    # 10,000 rows.  Rows without a source or lot are compared within the hour.
+    hour = F.floor(F.unix_seconds(F.col("fetched_at")) / 3600)
+    nameless = F.col("source_id").isNull() | F.col("lot_id").isNull()
+    spans = once.withColumn("__span", F.when(nameless, hour).otherwise(F.floor(hour / (7 * 24))))
+    with_prev = previous_in_order(spans, ["source_id", "lot_id"], ["fetched_at", "payload_id"],
+                                  "num_free", "__span", out="prev_free")
     return with_prev.select("source_id", "lot_id", "payload_id", "fetched_at", "num_free", "prev_free",
                             F.try_subtract("num_free", "prev_free").alias("delta"))
 

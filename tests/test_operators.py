@@ -15,6 +15,13 @@ def test_previous_in_order_crosses_buckets(spark):
     assert got == [("a", 1, None), ("a", 2, 10), ("a", 3, 12), ("a", 4, None), ("b", 1, None)]
 
 
+def test_previous_in_order_keeps_null_keys_within_their_bucket(spark):
+    rows = [(None, 1, 0, 10), (None, 2, 0, 12), (None, 3, 1, 7), ("a", 1, None, 4), ("a", 2, 0, 6)]
+    df = spark.createDataFrame(rows, "k string, t int, bucket int, v int")
+    got = {(r.k, r.t): r.prev for r in previous_in_order(df, ["k"], ["t"], "v", "bucket").collect()}
+    assert got == {(None, 1): None, (None, 2): 10, (None, 3): None, ("a", 1): None, ("a", 2): 4}
+
+
 def test_fold_cells_drops_incomplete_tail(spark):
     cells = spark.createDataFrame([("p", i, f"c{i}") for i in range(7)], "p string, pos int, v string")
     got = sorted((r.record, r.cells) for r in fold_cells(cells, ["p"], "pos", "v", 3).collect())
