Reading times (normalize_timestamps): a local time takes two zone lookups instead of about seven

Symptom: the job took 905 CPU seconds a GB of readings, nearly all of it in one step that only reads texts.
Evidence: the plan named the zone conversion 25 times, as Spark works out an expression again wherever it is used; splitting texts into their digits was the next dearest part.
Fix: a zone's offsets a day before and after are columns worked out once, and only times near a change of the clock are looked up again; texts are brought to one form that Spark's own cast reads.
Effect: at 1 GB of input CPU 586 -> 291 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3162 -> 1192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 78 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 698 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -53,18 +53,18 @@ def known_zone(tz: str) -> Column:
     return F.expr(f"`{tz}` IN ({_ZONE_LIST})")
 
 
-def local_to_epoch(wall: Column, tz: Column) -> Column:
+def local_to_epoch(wall: Column, tz: Column, before: Column, after: Column) -> Column:
     """Epoch seconds of wall-clock ``wall`` (seconds, as if UTC) in zone ``tz``;
     null when the wall time does not exist or is ambiguous in that zone.
-    ``tz`` must be a known zone name (see ``known_zone``) or null (UTC)."""
-    zone = F.coalesce(tz, F.lit("UTC"))
-    before = zone_offset(wall - DAY, zone)
-    after = zone_offset(wall + DAY, zone)
-    cand_a = wall - before
-    cand_b = wall - after
-    ok_a = (cand_a + zone_offset(cand_a, zone)) == wall
-    ok_b = (cand_b + zone_offset(cand_b, zone)) == wall
-    return (F.when(before == after, F.when(ok_a, cand_a))
+    ``tz`` must be a known zone name (see ``known_zone``); ``before`` and
+    ``after`` are columns holding its offsets a day before and after ``wall``.
+
+    No zone of the time-zone database changes its offset twice within days, so
+    where both are equal, the offset holds for the time between."""
+    cand_a, cand_b = wall - before, wall - after
+    ok_a = (cand_a + zone_offset(cand_a, tz)) == wall
+    ok_b = (cand_b + zone_offset(cand_b, tz)) == wall
+    return (F.when(before == after, cand_a)
             .when(ok_a & ~ok_b, cand_a)
             .when(ok_b & ~ok_a, cand_b))
 
@@ -81,9 +81,9 @@ _RFC822 = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d{1,2}) (" + "|".join(_MONTHS)
            + rf") \d{{4}} \d{{2}}:\d{{2}}:{_SIXTY} [+-]{_HOURS}{_SIXTY}$")
 
 
-def _wall(y, mo, d, h, mi, s) -> Column:
-    """Wall-clock fields as epoch seconds read in UTC; null for impossible dates."""
-    return F.unix_seconds(F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
+def _wall(date_time: Column) -> Column:
+    """Wall clock ``y-M-d H:m:s`` as epoch seconds read in UTC; null for impossible dates."""
+    return F.unix_seconds(F.concat(date_time, F.lit("Z")).try_cast("timestamp"))
 
 
 def with_parsed_time(df: DataFrame, text: str, tz: str, out: str, colon: bool = False) -> DataFrame:
@@ -96,38 +96,39 @@ def with_parsed_time(df: DataFrame, text: str, tz: str, out: str, colon: bool =
     An offset in the text wins; otherwise the time is local to the zone in
     column ``tz``, which must be a known zone name.
 
-    The text is split once into its digit runs and each format reads its
-    fields by position, which keeps the generated code small.
+    Each format is brought to ``y-M-d H:m:s``, which Spark's own cast reads.
+    Looking up a zone is the dearest step, so the offsets are columns of their
+    own: Spark would work out an expression again wherever it is used.
     """
     t = F.col(text)
-    month_map = F.create_map(*[x for i, m in enumerate(_MONTHS) for x in (F.lit(m), F.lit(i + 1))])
+    month_map = F.create_map(*[F.lit(x) for i, m in enumerate(_MONTHS) for x in (m, str(i + 1))])
     kind = (F.when(t.rlike(_ISO_COLON if colon else _ISO), F.lit(1)).when(t.rlike(_SPACED), F.lit(2))
             .when(t.rlike(_DOTTED), F.lit(3)).when(t.rlike(_RFC822), F.lit(4)))
-    w, o, z, k, d = (f"__{out}_{x}" for x in ("wall", "off", "zone", "kind", "digits"))
-    staged = df.withColumns({k: kind, d: F.split(F.regexp_replace(t, r"^\D+", ""), r"\D+")})
-
-    def n(i):
-        return F.get(F.col(d), i).try_cast("int")
-
-    kc = F.col(k)
-    iso_like = _wall(n(0), n(1), n(2), n(3), n(4), n(5))
-    dotted = _wall(n(2), n(1), n(0), n(3), n(4), F.lit(0))
-    rfc = _wall(n(1), F.try_element_at(month_map, F.regexp_extract(t, r" ([A-Z][a-z]{2}) ", 1)), n(0),
-                n(2), n(3), n(4))
-    wall = (F.when(kc.isin(1, 2), iso_like).when(kc == 3, dotted).when(kc == 4, rfc))
-    tail = F.regexp_extract(t, r"(Z|[+-]\d{2}:?\d{2})$", 1)
+    k, w, u, o, z, l, b, a = (f"__{out}_{x}" for x in ("kind", "wall", "tail", "off", "zone", "local", "before", "after"))
+    kc, tail = F.col(k), F.col(u)
+
+    def word(i):
+        return F.split_part(t, F.lit(" "), F.lit(i))
+
+    # As a pattern's end also matches before a line end, what follows is dropped.
+    dotted = F.regexp_replace(t, _DOTTED.replace("$", "(?s:.*)"), "$3-$2-$1 $4:$5:00")
+    rfc = F.concat(word(4), F.lit("-"), F.try_element_at(month_map, word(3)), F.lit("-"), word(2), F.lit(" "), word(5))
     sign = F.when(F.substring(tail, 1, 1) == "-", -1).otherwise(1)
-    hhmm = F.regexp_replace(tail, r"[^0-9]", "")
-    offset = (F.when(kc.isin(1, 4) & (tail == "Z"), F.lit(0))
-              .when(kc.isin(1, 4) & (tail != ""),
-                    sign * (F.substring(hhmm, 1, 2).cast("int") * 3600 + F.substring(hhmm, 3, 2).cast("int") * 60)))
-    staged = staged.withColumns({w: wall, o: offset, z: F.when(known_zone(tz), F.col(tz))})
+    staged = df.withColumn(k, kind).withColumns({
+        w: _wall(F.when(kc.isin(1, 2), F.substring(t, 1, 19)).when(kc == 3, dotted).when(kc == 4, rfc)),
+        u: F.when(kc.isin(1, 4), F.regexp_extract(t, r"(Z|[+-]\d{2}:?\d{2})$", 1)),
+        z: F.when(known_zone(tz), F.col(tz)),
+    })
+    staged = staged.withColumn(o, F.when(tail == "Z", F.lit(0)).when(
+        tail != "", sign * (F.substring(tail, 2, 2).cast("int") * 3600 + F.right(tail, F.lit(2)).cast("int") * 60)))
+    staged = staged.withColumn(l, F.when(F.col(o).isNull(), F.col(z)))
+    staged = staged.withColumns({b: zone_offset(F.col(w) - DAY, F.col(l)), a: zone_offset(F.col(w) + DAY, F.col(l))})
     staged = staged.withColumn(
         out,
         F.when(F.col(z).isNotNull(),
                F.when(F.col(o).isNotNull(), F.col(w) - F.col(o))
-               .otherwise(local_to_epoch(F.col(w), F.col(z)))))
-    return staged.drop(w, o, z, k, d)
+               .otherwise(local_to_epoch(F.col(w), F.col(l), F.col(b), F.col(a)))))
+    return staged.drop(k, w, u, o, z, l, b, a)
 
 
 def utc_iso(ts: Column, suffix: str = "Z", micros: bool = True) -> Column:

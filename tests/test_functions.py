@@ -115,6 +115,27 @@ def test_heights_and_durations(spark):
         (7200, False), (7776000, False), (3600, False), (None, True), (None, False)]
 
 
+def test_odd_time_texts(spark):
+    # Made-up texts: line ends, impossible clocks and dates, digits of other scripts, extreme offsets.
+    rows = [("5.3.2024 7:05\n", "UTC"), ("2024-03-05T10:00:00.25+0130\r\n", "UTC"), ("Tue, 5 Mar 2024 10:00:00 +1859", "UTC"),
+            ("0000-01-01 00:00:00", "UTC"), ("2024-03-05 24:00:00", "UTC"), ("29.2.2023 10:00", "UTC"),
+            ("Tue, 05 Foo 2024 10:00:00 +0100", "UTC"), ("\u0662024-03-05 10:00:00", "UTC"), ("", "UTC"), (None, "UTC"),
+            ("2024-03-05T10:00:00Z", None)]
+    df = spark.createDataFrame(rows, "t string, z string")
+    utc = [None if r.s is None else str(r.at) for r in times.with_parsed_time(df, "t", "z", "s").withColumn(
+        "at", F.timestamp_seconds("s").cast("string")).collect()]
+    assert utc == ["2024-03-05 07:05:00", "2024-03-05 08:30:00", "2024-03-04 15:01:00", "0000-01-01 00:00:00"] + [None] * 7
+
+
+def test_zone_is_looked_up_twice_for_most_times(spark):
+    df = spark.createDataFrame([("5.3.2024 7:05", "Europe/Berlin")], "t string, z string")
+    parsed = times.with_parsed_time(df.repartition(1), "t", "z", "s")
+    steps = [n for n in (line.count("from_utc_timestamp") for line in
+                         parsed._jdf.queryExecution().executedPlan().toString().splitlines()) if n]
+    # The last step looks up zones only around changes of the clock.
+    assert steps == [4, 2]
+
+
 def test_complete_counts_and_conflicts(spark):
     df = spark.createDataFrame([(100, 60, None), (100, None, 40), (100, 120, None), (None, 5, None)],
                                "capacity int, num_free int, num_occupied int")
