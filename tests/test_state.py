@@ -13,6 +13,7 @@ from feedforge.plans import streams
 from feedforge.sources.tables import read_table
 from feedforge.streaming import occupancy
 from feedforge.streaming import status as status_stream
+from feedforge.streaming.state import write_version
 from oracle import assert_same
 
 
@@ -64,6 +65,46 @@ def test_upsert_in_two_steps_equals_all_at_once(spark):
     assert_same(result, streams.UPSERT_LATEST_READINGS_SQL, tables)
 
 
+def _readings(spark, *readings):
+    """Readings (fetch, lot, hour, free places) of one source."""
+    at = lambda hour: datetime.datetime(2024, 3, 1, hour, tzinfo=datetime.timezone.utc)
+    return spark.createDataFrame(
+        [(p, "s", at(hour), at(hour), 0, lot, None, "open", free, None, 50) for p, lot, hour, free in readings],
+        "payload_id string, source_id string, fetched_at timestamp, ingested_at timestamp, pos int, lot_id string,"
+        " observed_text string, status string, num_free int, num_occupied int, capacity int")
+
+
+def _latest(merged):
+    return {r.lot_id: (r.payload_id, r.num_free, r.n_fetches) for r in merged.collect()}
+
+
+def test_upsert_keeps_each_counted_fetch_once(spark, tmp_path):
+    root = str(tmp_path)
+    streams.merge_latest_readings(spark, root, _readings(spark, ("p1", "a", 8, 5), ("p1", "a", 8, 5), ("p1", "b", 8, 1)))
+    more = _readings(spark, ("p1", "a", 8, 5), ("p2", "a", 9, None), ("p0", "b", 7, 9))
+    assert _latest(streams.merge_latest_readings(spark, root, more)) == {"a": ("p2", None, 2), "b": ("p1", 1, 2)}
+    added = [spark.read.parquet(f"{root}/seen/v={v}").count() for v in (0, 1)]
+    assert added == [2, 2]
+
+
+def test_upsert_without_lot_counts_no_fetches(spark, tmp_path):
+    rows = _readings(spark, ("p1", None, 8, 5), ("p2", None, 9, 6), ("p2", None, 9, 6), ("p1", "a", 8, 1))
+    assert _latest(streams.merge_latest_readings(spark, str(tmp_path), rows)) == {None: ("p2", 6, 0), "a": ("p1", 1, 1)}
+
+
+def test_upsert_after_a_stopped_merge_and_over_complete_versions(spark, tmp_path):
+    root = str(tmp_path)
+    first, second, third = (_readings(spark, (f"p{i}", "a", 8 + i, i)) for i in (1, 2, 3))
+    streams.merge_latest_readings(spark, root, first)
+    # Pairs of a merge that stopped before it wrote the latest readings.
+    write_version(second.select(*streams.LATEST_KEYS, "payload_id"), f"{root}/seen", 1)
+    assert _latest(streams.merge_latest_readings(spark, root, second)) == {"a": ("p2", 2, 2)}
+    # A version of pairs may also repeat all earlier ones.
+    write_version(first.union(second).select(*streams.LATEST_KEYS, "payload_id"), f"{root}/seen", 1)
+    again = first.union(second).union(third)
+    assert _latest(streams.merge_latest_readings(spark, root, again)) == {"a": ("p3", 3, 3)}
+
+
 def test_landed_values_are_kept_only_where_cleaning_changes_them(spark):
     at = datetime.datetime(2024, 3, 1, 8)
     batch = spark.createDataFrame([("p", 0, "s", "lot", at, at, " OPEN ", None, 3, 10)],
